@@ -96,11 +96,25 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], strict: bool,
                        .when(n_keys != F.lit(len(fields)), F.lit("extra_field"))
     reason = reason.when(bad_value, F.lit("bad_value"))
     out = parsed.withColumn("reject_reason", reason)
+    decoded = [F.col("reject_reason")]
     for name, _ in fields:
         value = F.when(F.col("reject_reason").isNull(), values[name]) if null_rejected \
             else values[name]
-        out = out.withColumn(prefix + name, value)
-    return out.drop("_body_text", "_body")
+        decoded.append(value.alias(prefix + name))
+    keep = [c for c in df.columns if c != "reject_reason" and c not in {prefix + n for n, _ in fields}]
+    return materialize(out, keep, decoded)
+
+
+def materialize(df: DataFrame, keep: list[str], computed: list[Column]) -> DataFrame:
+    """Select ``keep`` plus ``computed`` so that later filters cannot be pushed below them.
+
+    Catalyst pushes a filter on a projected column down by substituting the
+    column's expression; for a decoded field that would re-parse the JSON
+    once per field reference.  Emitting the computed columns through a
+    one-element ``inline`` makes them generator output, which a filter can
+    only be applied above, so every body is parsed exactly once.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*computed))))
 
 
 def encode_json(columns: list[Column]) -> Column:

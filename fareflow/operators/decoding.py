@@ -18,6 +18,12 @@ from fareflow.schemas import (GREEN_FIELDS, GREEN_WINDOW_FIELDS, RIDE_FIELDS, TR
                               VEHICLE_TYPE_MAX_CHARS)
 
 
+def _seal(df: DataFrame, inputs: list[str]) -> DataFrame:
+    """Make the decoded columns generator output so a later filter cannot re-run the decode."""
+    computed = [F.col(c) for c in df.columns if c not in inputs]
+    return jm.materialize(df, [c for c in df.columns if c in inputs], computed)
+
+
 def _extend_reason(df: DataFrame, condition, reason: str) -> DataFrame:
     return df.withColumn("reject_reason", F.coalesce(
         F.col("reject_reason"), F.when(condition, F.lit(reason))))
@@ -69,7 +75,7 @@ def decode_green_window(messages: DataFrame, require_time: bool = True) -> DataF
     out = out.withColumn("event_timestamp", parse_wallclock(F.col("lpep_pickup_datetime")))
     if require_time:
         out = _extend_reason(out, F.col("event_timestamp").isNull(), "bad_time")
-    return out
+    return _seal(out, messages.columns)
 
 
 def decode_green_strict(messages: DataFrame) -> DataFrame:
@@ -90,8 +96,9 @@ def decode_green_ingest(messages: DataFrame) -> DataFrame:
                          "bad_value")
     out = out.withColumn("pickup_ts", parse_wallclock(F.col("lpep_pickup_datetime"))) \
              .withColumn("dropoff_ts", parse_wallclock(F.col("lpep_dropoff_datetime")))
-    return _extend_reason(out, F.col("pickup_ts").isNull() | F.col("dropoff_ts").isNull(),
-                          "bad_time")
+    out = _extend_reason(out, F.col("pickup_ts").isNull() | F.col("dropoff_ts").isNull(),
+                         "bad_time")
+    return _seal(out, messages.columns)
 
 
 def decode_transactions(messages: DataFrame) -> DataFrame:
@@ -130,4 +137,4 @@ def decode_tolls(messages: DataFrame) -> DataFrame:
                .when(F.col("vehicle_id").isNull() | F.col("toll_plaza_id").isNull(), F.lit("bad_id"))
                .when(F.char_length(F.col("vehicle_type")) > VEHICLE_TYPE_MAX_CHARS,
                      F.lit("bad_type")))
-    return out.withColumn("reject_reason", reason)
+    return _seal(out.withColumn("reject_reason", reason), messages.columns)
