@@ -15,12 +15,12 @@ time (288 per day for 5 minutes), whatever the event volume.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.timefmt import micros_to_utc_wallclock, wallclock_to_micros
 from fareflow.operators.aggregates import exact_sum
-from fareflow.operators.windows import watermark_micros
 
 GAP_SECONDS = 300
 
@@ -33,9 +33,13 @@ def _partials(events: DataFrame, time_col: str, zone_col: str, amount: str,
     base = base.where(F.col("_us").isNotNull())
     base = base.withColumn("_bucket", ((F.col("_us") - F.pmod(F.col("_us"), F.lit(gap_us)))
                                        / F.lit(gap_us)).cast("bigint"))
-    return base.groupBy("_bucket", zone_col).agg(
+    partials = base.groupBy("_bucket", zone_col).agg(
         F.count(F.lit(1)).alias("_n"), exact_sum("_amount").alias("_sum"),
         F.min("_us").alias("_lo"), F.max("_us").alias("_hi"))
+    # Read by three branches (bucket spans, per-zone totals, the watermark).
+    # It holds one row per bucket and zone, so keeping it avoids decoding the
+    # input once per branch at a cost bounded by covered time, not volume.
+    return partials.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _session_ids(spans: DataFrame, gap_us: int, partition_cols: list[str]) -> DataFrame:
@@ -57,8 +61,15 @@ def _finish(df: DataFrame, zone_col: str, gap_us: int) -> DataFrame:
         (F.col("_last_us") + F.lit(gap_us)).alias("_end_us"))
 
 
-def _only_closed(df: DataFrame, events: DataFrame, time_col: str, delay_seconds: int) -> DataFrame:
-    return df.where(F.col("_end_us") <= watermark_micros(events, time_col, delay_seconds))
+def _only_closed(df: DataFrame, partials: DataFrame, delay_seconds: int) -> DataFrame:
+    """Keep sessions ending at or before the final watermark (latest event minus the delay).
+
+    The latest event is read from the per-bucket partials, so the input is
+    not scanned and decoded a second time.
+    """
+    latest = partials.agg(F.max("_hi").alias("_m"))
+    watermark = latest.select(F.col("_m") - F.lit(delay_seconds * 1_000_000)).scalar()
+    return df.where(F.col("_end_us") <= watermark)
 
 
 def stream_wide_sessions(events: DataFrame, time_col: str, zone_col: str = "PULocationID",
@@ -82,7 +93,7 @@ def stream_wide_sessions(events: DataFrame, time_col: str, zone_col: str = "PULo
                 .agg(F.sum("_n").alias("num_trips"), F.sum("_sum").alias("_total")))
     out = _finish(per_zone, zone_col, gap_us)
     if closed_only:
-        out = _only_closed(out, events, time_col, delay_seconds)
+        out = _only_closed(out, partials, delay_seconds)
     return out.drop("_end_us")
 
 
@@ -102,5 +113,5 @@ def zone_sessions(events: DataFrame, time_col: str, zone_col: str = "PULocationI
         F.sum("_n").alias("num_trips"), F.sum("_sum").alias("_total"))
     out = _finish(per_zone, zone_col, gap_us)
     if closed_only:
-        out = _only_closed(out, events, time_col, delay_seconds)
+        out = _only_closed(out, partials, delay_seconds)
     return out.drop("_end_us")
