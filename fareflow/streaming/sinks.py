@@ -1,0 +1,94 @@
+"""Idempotent sinks for ``foreachBatch``.
+
+Structured Streaming may hand the same micro-batch to ``foreachBatch`` twice
+(after a failure between writing and committing).  Both sinks here write a
+batch to a folder named by its batch id with mode ``overwrite``, so a
+redelivered batch replaces its own earlier copy and is never added twice.
+
+* ``AppendTable``: every row ever written, once.
+* ``KeyedTable``: one row per key; a later batch replaces the values of the
+  keys it carries (update-mode aggregates send whole new totals, so replacing
+  is right and adding would double count).
+
+``JdbcKeyedTable`` does the same against a database: rows go to a staging
+table from the executors, then one ``MERGE`` replaces the keyed rows.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+BATCH_COLUMN = "batch_id"
+
+
+class AppendTable:
+    """Append-only Parquet table written once per micro-batch."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path).drop(BATCH_COLUMN)
+
+
+class KeyedTable:
+    """Parquet table keyed by ``keys``; the latest batch holding a key wins."""
+
+    def __init__(self, path: str, keys: list[str]):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Current table: for each key, the row from the highest batch id.
+
+        A shuffle on the key; a key lives in few batches, so no group is large.
+        """
+        rows = spark.read.parquet(self.path)
+        latest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COLUMN).desc())
+        return (rows.withColumn("_rank", F.row_number().over(latest))
+                    .where(F.col("_rank") == 1).drop("_rank", BATCH_COLUMN))
+
+
+class JdbcKeyedTable:
+    """Database table keyed by ``keys``, updated by staging + ``MERGE`` per micro-batch.
+
+    ``connect`` is a zero-argument callable returning a DB-API-like object with
+    ``execute(sql)`` (for instance a JDBC connection wrapper); the MERGE runs in
+    one statement, so a redelivered batch just sets the same values again.
+    """
+
+    def __init__(self, url: str, table: str, keys: list[str], connect,
+                 properties: dict[str, str] | None = None):
+        self.url = url
+        self.table = table
+        self.keys = list(keys)
+        self.connect = connect
+        self.properties = dict(properties or {})
+
+    def merge_sql(self, columns: list[str], staging: str) -> str:
+        on = " AND ".join(f"t.{k} = s.{k}" for k in self.keys)
+        values = [c for c in columns if c not in self.keys]
+        update = ", ".join(f"{c} = s.{c}" for c in values)
+        insert_cols = ", ".join(columns)
+        insert_vals = ", ".join(f"s.{c}" for c in columns)
+        return (f"MERGE INTO {self.table} t USING {staging} s ON {on} "
+                f"WHEN MATCHED THEN UPDATE SET {update} "
+                f"WHEN NOT MATCHED THEN INSERT ({insert_cols}) VALUES ({insert_vals})")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        staging = f"{self.table}_staging"
+        batch.write.mode("overwrite").jdbc(self.url, staging, properties=self.properties)
+        conn = self.connect()
+        try:
+            conn.execute(self.merge_sql(batch.columns, staging))
+        finally:
+            conn.close()

@@ -1,0 +1,128 @@
+"""Streaming jobs over file streams of envelope rows: equal to batch, resumable, idempotent."""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+from pyspark.sql import functions as F
+
+from fareflow.plans import rides
+from fareflow.sources.topics import envelope_stream, read_capture
+from fareflow.streaming import jobs
+from fareflow.streaming.sinks import AppendTable, KeyedTable
+from oracle_compare import _norm
+
+
+def _rows(df):
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
+
+
+def _stage_batches(spark, data_dir, table, folder, pieces=3):
+    """Write the capture as ``pieces`` files in arrival order; return their paths."""
+    env = read_capture(spark, data_dir, table)
+    bounds = env.approxQuantile("offset", [i / pieces for i in range(1, pieces)], 0.0)
+    edges = [None] + bounds + [None]
+    paths = []
+    for i in range(pieces):
+        part = env
+        if edges[i] is not None:
+            part = part.where(F.col("offset") >= edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.col("offset") < edges[i + 1])
+        path = os.path.join(folder, f"piece-{i}")
+        part.coalesce(1).write.parquet(path)
+        paths.append(path)
+    return paths
+
+
+def _feed(paths, source):
+    """Move the Parquet files of ``paths`` into the stream's source folder."""
+    os.makedirs(source, exist_ok=True)
+    for p in paths:
+        for f in sorted(os.listdir(p)):
+            if f.endswith(".parquet"):
+                os.replace(os.path.join(p, f), os.path.join(source, f"{os.path.basename(p)}-{f}"))
+
+
+def test_hourly_revenue_stream_equals_batch_after_restart(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    pieces = _stage_batches(spark, data_dir, "ride_messages", os.path.join(scratch, "stage"))
+    source = os.path.join(scratch, "source")
+    sink = KeyedTable(os.path.join(scratch, "table"), ["window_start", "PULocationID"])
+    checkpoint = os.path.join(scratch, "checkpoint")
+
+    _feed(pieces[:2], source)
+    q = jobs.start_hourly_zone_revenue(envelope_stream(spark, source, max_files_per_trigger=1),
+                                       sink, checkpoint, available_now=True)
+    q.awaitTermination()
+    first_batches = q.lastProgress["batchId"]
+
+    _feed(pieces[2:], source)
+    q = jobs.start_hourly_zone_revenue(envelope_stream(spark, source, max_files_per_trigger=1),
+                                       sink, checkpoint, available_now=True)
+    q.awaitTermination()
+    assert q.lastProgress["batchId"] > first_batches
+
+    want = _rows(rides.hourly_zone_revenue(spark, data_dir))
+    assert _rows(sink.read(spark)) == want
+
+
+def test_redelivered_batch_replaces_itself(spark, scratch):
+    sink = KeyedTable(os.path.join(scratch, "table"), ["k"])
+    sink.write_batch(spark.createDataFrame([(1, 10), (2, 20)], "k int, total int"), 0)
+    sink.write_batch(spark.createDataFrame([(1, 15)], "k int, total int"), 1)
+    sink.write_batch(spark.createDataFrame([(1, 15)], "k int, total int"), 1)
+    assert sorted(tuple(r) for r in sink.read(spark).collect()) == [(1, 15), (2, 20)]
+
+    log = AppendTable(os.path.join(scratch, "log"))
+    batch = spark.createDataFrame([(1,), (2,)], "x int")
+    log.write_batch(batch, 0)
+    log.write_batch(batch, 0)
+    assert log.read(spark).count() == 2
+
+
+def test_ingest_stream_equals_batch(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    pieces = _stage_batches(spark, data_dir, "ride_messages", os.path.join(scratch, "stage"))
+    source = os.path.join(scratch, "source")
+    _feed(pieces, source)
+    table = AppendTable(os.path.join(scratch, "processed_events"))
+    rejects = AppendTable(os.path.join(scratch, "rejects"))
+    q = jobs.start_ingest_rides(envelope_stream(spark, source, max_files_per_trigger=1), table,
+                                os.path.join(scratch, "checkpoint"), rejects=rejects,
+                                available_now=True)
+    q.awaitTermination()
+    assert _rows(table.read(spark)) == _rows(rides.ingest_rides(spark, data_dir))
+    batch_rejects = rides.ingest_rides_with_rejects(spark, data_dir).where("reject_reason IS NOT NULL")
+    assert rejects.read(spark).count() == batch_rejects.count()
+
+
+def _green_body(seconds, zone):
+    t = dt.datetime(2024, 1, 1) + dt.timedelta(seconds=seconds)
+    return ('{"lpep_pickup_datetime": "%s", "PULocationID": %d, "tip_amount": 1.0, '
+            '"total_amount": 2.0}' % (t.strftime("%Y-%m-%d %H:%M:%S"), zone))
+
+
+def test_zone_sessions_stream_closes_on_watermark(spark, scratch):
+    from conftest import envelopes
+    source = os.path.join(scratch, "source")
+    batches = [[(0, 1)], [(400, 2)], [(401, 2)], [(200, 1)], [(10, 1)], [(9000, 9)]]
+    offset = 0
+    for i, batch in enumerate(batches):
+        rows = []
+        for seconds, zone in batch:
+            rows.append((0, offset, _green_body(seconds, zone), offset))
+            offset += 1
+        envelopes(spark, "green-trips", rows).coalesce(1).write.parquet(
+            os.path.join(scratch, f"b{i}"))
+        _feed([os.path.join(scratch, f"b{i}")], source)
+    sink = KeyedTable(os.path.join(scratch, "sessions"), ["window_start", "window_end", "PULocationID"])
+    q = jobs.start_zone_sessions(envelope_stream(spark, source, max_files_per_trigger=1), sink,
+                                 os.path.join(scratch, "checkpoint"), available_now=True)
+    q.awaitTermination()
+    base = dt.datetime(2024, 1, 1)
+    got = sorted((int((r.window_start - base).total_seconds()), int((r.window_end - base).total_seconds()),
+                  r.PULocationID, r.num_trips) for r in sink.read(spark).collect())
+    assert (0, 300, 1, 1) in got and (200, 500, 1, 1) in got and (400, 701, 2, 2) in got
+    assert all(r[2] != 9 for r in got)
