@@ -43,27 +43,25 @@ def _path(name: str) -> str:
     return f"$.{name}" if name.replace("_", "").isalnum() else "$['" + name.replace("'", "\\'") + "']"
 
 
-def _field_value(body: Column, name: str, kind: str, strict: bool):
-    """(value, present_not_null, readable) for one field of a parsed body."""
-    raw = F.variant_get(body, _path(name), "variant")
-    present = raw.isNotNull() & ~F.is_variant_null(raw)
+def _field_facts(raw: Column, kind: str, strict: bool, i: int) -> list[Column]:
+    """Columns ``_v{i}`` (value read) and ``_ok{i}`` (readable) of one extracted field.
+
+    ``raw`` is the field's sub-VARIANT (SQL NULL when the field is missing).
+    """
     type_name = F.schema_of_variant(raw)
     numeric = type_name.rlike(_NUMERIC_KIND)
     is_text = type_name == F.lit("STRING")
+    kind_ok = numeric if strict else (numeric | is_text)
     if kind == TEXT:
-        value = F.when(is_text, F.try_variant_get(body, _path(name), "string"))
-        return value, present, is_text
+        value = F.when(is_text, F.try_variant_get(raw, "$", "string"))
+        return [value.alias(f"_v{i}"), is_text.alias(f"_ok{i}")]
     if kind == DOUBLE:
-        value = F.try_variant_get(body, _path(name), "double")
-        kind_ok = numeric if strict else (numeric | is_text)
-        readable = kind_ok & value.isNotNull()
-        return F.when(readable, value), present, readable
-    exact = F.try_variant_get(body, _path(name), "decimal(38,9)")
-    whole = exact == F.floor(exact)
+        value = F.try_variant_get(raw, "$", "double")
+        return [value.alias(f"_v{i}"), (kind_ok & value.isNotNull()).alias(f"_ok{i}")]
+    exact = F.try_variant_get(raw, "$", "decimal(38,9)")
     value = exact.try_cast(_CAST_TYPE[kind])
-    kind_ok = numeric if strict else (numeric | is_text)
-    readable = kind_ok & whole & value.isNotNull()
-    return F.when(readable, value), present, readable
+    return [value.alias(f"_v{i}"),
+            (kind_ok & (exact == F.floor(exact)) & value.isNotNull()).alias(f"_ok{i}")]
 
 
 def decode_json(df: DataFrame, fields: list[tuple[str, str]], strict: bool,
@@ -74,35 +72,55 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], strict: bool,
     ``value_col`` holds the message bytes.  With ``null_rejected`` field values
     are NULL when the body is rejected; otherwise each field keeps whatever
     could be read from it.
+
+    The work is staged so every step runs once per message: parse the body,
+    extract each field's sub-VARIANT, derive its kind and value, then the
+    reason.  Each stage's columns are read several times by the next, which
+    keeps Catalyst from folding the stages (and their costs) together.
     """
     text = body_text(value_col)
     if not strict:
         text = strip_bom(text)
-    parsed = (df.withColumn("_body_text", text)
-                .withColumn("_body", F.try_parse_json(F.col("_body_text"))))
+    outputs = {prefix + n for n, _ in fields}
+    keep = [c for c in df.columns if c != "reject_reason" and c not in outputs]
+    staged = df.select(*keep, F.col(value_col).isNull().alias("_no_body"),
+                       text.alias("_body_text"))
+    staged = staged.select(*keep, "_no_body", "_body_text",
+                           F.try_parse_json(F.col("_body_text")).alias("_body"))
     body = F.col("_body")
-    is_object = body.isNotNull() & F.col("_body_text").rlike(r"^\s*\{")
-    values, bad_value, missing = {}, F.lit(False), F.lit(False)
-    for name, kind in fields:
-        value, present, readable = _field_value(body, name, kind, strict)
-        values[name] = value
-        bad_value = bad_value | (present & ~readable)
-        missing = missing | F.variant_get(body, _path(name), "variant").isNull()
-    reason = F.when(F.col(value_col).isNull(), F.lit("null_body")) \
-              .when(~is_object, F.lit("not_json"))
+    extracted = [F.variant_get(body, _path(name), "variant").alias(f"_raw{i}")
+                 for i, (name, _) in enumerate(fields)]
+    is_object = (body.isNotNull() & F.col("_body_text").rlike(r"^\s*\{")).alias("_is_object")
+    extras = [F.size(F.try_variant_get(body, "$", "map<string,variant>")).alias("_n_keys")] \
+        if strict else []
+    staged = staged.select(*keep, "_no_body", is_object, *extras, *extracted)
+    facts = []
+    for i, (_, kind) in enumerate(fields):
+        raw = F.col(f"_raw{i}")
+        facts += _field_facts(raw, kind, strict, i)
+        facts += [raw.isNull().alias(f"_missing{i}"),
+                  (raw.isNotNull() & ~F.is_variant_null(raw)).alias(f"_present{i}")]
+    staged = staged.select(*keep, "_no_body", "_is_object", *(["_n_keys"] if strict else []),
+                           *facts)
+    bad_value, missing = F.lit(False), F.lit(False)
+    for i in range(len(fields)):
+        bad_value = bad_value | (F.col(f"_present{i}") & ~F.coalesce(F.col(f"_ok{i}"), F.lit(False)))
+        missing = missing | F.col(f"_missing{i}")
+    reason = F.when(F.col("_no_body"), F.lit("null_body")) \
+              .when(~F.col("_is_object"), F.lit("not_json"))
     if strict:
-        n_keys = F.size(F.try_variant_get(body, "$", "map<string,variant>"))
         reason = reason.when(missing, F.lit("missing_field")) \
-                       .when(n_keys != F.lit(len(fields)), F.lit("extra_field"))
+                       .when(F.col("_n_keys") != F.lit(len(fields)), F.lit("extra_field"))
     reason = reason.when(bad_value, F.lit("bad_value"))
-    out = parsed.withColumn("reject_reason", reason)
+    facts_kept = [f"_v{i}" for i in range(len(fields))] + [f"_ok{i}" for i in range(len(fields))]
+    staged = staged.select(*keep, *facts_kept, reason.alias("reject_reason"))
     decoded = [F.col("reject_reason")]
-    for name, _ in fields:
-        value = F.when(F.col("reject_reason").isNull(), values[name]) if null_rejected \
-            else values[name]
+    for i, (name, _) in enumerate(fields):
+        value = F.when(F.col(f"_ok{i}"), F.col(f"_v{i}"))
+        if null_rejected:
+            value = F.when(F.col("reject_reason").isNull(), value)
         decoded.append(value.alias(prefix + name))
-    keep = [c for c in df.columns if c != "reject_reason" and c not in {prefix + n for n, _ in fields}]
-    return materialize(out, keep, decoded)
+    return materialize(staged, keep, decoded)
 
 
 def materialize(df: DataFrame, keep: list[str], computed: list[Column]) -> DataFrame:

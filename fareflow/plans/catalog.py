@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
     "millis_to_timestamp": rides.millis_to_timestamp,
     "decode_rides_strict": rides.decode_rides_strict,
     "ingest_rides": rides.ingest_rides,
+    "ingest_rides_rejects": rides.ingest_rides_rejects,
     "hourly_zone_revenue": rides.hourly_zone_revenue,
     "replay_hourly_revenue": rides.replay_hourly_revenue,
     "read_from_latest": rides.read_from_latest,
@@ -68,6 +69,8 @@ JOBS: dict[str, Job] = {
     "group_lag_summary": consumer_groups.group_lag_summary,
     "replay_from_earliest": consumer_groups.replay_from_earliest,
     "replay_shifted": consumer_groups.replay_shifted,
+    "earliest_positions": consumer_groups.earliest_positions,
+    "shifted_positions": consumer_groups.shifted_positions,
     "ingest_unconsumed_rides": consumer_groups.ingest_unconsumed_rides,
     # data quality
     "record_count_metric": quality.record_count_metric,

@@ -194,3 +194,11 @@ def replay_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     ``fareflow.streaming.jobs.replay_hourly_revenue``.
     """
     return hourly_zone_revenue(spark, data_dir)
+
+
+def ingest_rides_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of ride ingestion: each bad distinct message with its reason and body."""
+    env = _ride_envelopes(spark, data_dir)
+    bad = rejected(decode_rides(env))
+    return distinct_messages(bad.select("topic", "partition", "offset", "reject_reason",
+                                        F.col("value").cast("string").alias("value")))
