@@ -10,8 +10,9 @@ redelivered batch replaces its own earlier copy and is never added twice.
   keys it carries (update-mode aggregates send whole new totals, so replacing
   is right and adding would double count).
 
-``JdbcKeyedTable`` does the same against a database: rows go to a staging
-table from the executors, then one ``MERGE`` replaces the keyed rows.
+``JdbcAppendTable`` and ``JdbcKeyedTable`` do the same against a database:
+rows go to a staging table from the executors, then one transaction copies
+them (recording the batch id) or one ``MERGE`` replaces the keyed rows.
 """
 
 from __future__ import annotations
@@ -58,37 +59,150 @@ class KeyedTable:
                     .where(F.col("_rank") == 1).drop("_rank", BATCH_COLUMN))
 
 
+def _quote(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+class JdbcSession:
+    """One JDBC connection opened from the Spark driver, for DDL and set-based statements.
+
+    Bulk rows always move through Spark's JDBC writer on the executors; this
+    connection only runs ``CREATE``/``DROP``/``MERGE``/``INSERT ... SELECT``
+    statements, so no rows pass through the driver.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None):
+        jvm = spark.sparkContext._jvm
+        props = jvm.java.util.Properties()
+        for k, v in (properties or {}).items():
+            if k != "driver":
+                props.setProperty(k, v)
+        if properties and "driver" in properties:
+            jvm.java.lang.Class.forName(properties["driver"])
+        self._conn = jvm.java.sql.DriverManager.getConnection(url, props)
+
+    def execute(self, *statements: str) -> None:
+        """Run ``statements`` in one transaction."""
+        self._conn.setAutoCommit(False)
+        try:
+            stmt = self._conn.createStatement()
+            for sql in statements:
+                stmt.execute(sql)
+            self._conn.commit()
+        except Exception:
+            self._conn.rollback()
+            raise
+        finally:
+            self._conn.setAutoCommit(True)
+
+    def query_long(self, sql: str) -> int:
+        rs = self._conn.createStatement().executeQuery(sql)
+        rs.next()
+        return rs.getLong(1)
+
+    def try_execute(self, sql: str) -> bool:
+        """Run one statement; False if the database refuses it (e.g. dropping a missing table)."""
+        try:
+            self._conn.createStatement().execute(sql)
+            return True
+        except Exception:
+            return False
+
+    def close(self) -> None:
+        self._conn.close()
+
+
+def replace_table(spark: SparkSession, df: DataFrame, url: str, table: str,
+                  column_types: dict[str, str], keys: list[str] | None = None,
+                  properties: dict[str, str] | None = None) -> None:
+    """Drop and recreate ``table`` with typed columns (and a primary key), then load ``df``."""
+    cols = ", ".join(f"{_quote(c)} {column_types[c]}" for c in df.columns)
+    pk = f", PRIMARY KEY ({', '.join(_quote(k) for k in keys)})" if keys else ""
+    session = JdbcSession(spark, url, properties)
+    try:
+        session.try_execute(f"DROP TABLE {table}")
+        session.execute(f"CREATE TABLE {table} ({cols}{pk})")
+    finally:
+        session.close()
+    df.write.mode("append").option("batchsize", "10000").jdbc(url, table,
+                                                              properties=dict(properties or {}))
+
+
+class JdbcAppendTable:
+    """Append-only database table fed once per micro-batch.
+
+    Rows are written to a staging table by the executors; one transaction then
+    copies them into ``table`` and records ``(query, batch_id)`` in a progress
+    table, so a redelivered batch is recognised and skipped.
+    """
+
+    PROGRESS = "fareflow_batches"
+
+    def __init__(self, spark: SparkSession, url: str, table: str, query_name: str,
+                 properties: dict[str, str] | None = None):
+        self.spark, self.url, self.table = spark, url, table
+        self.query_name = query_name
+        self.properties = dict(properties or {})
+        session = JdbcSession(spark, url, self.properties)
+        try:
+            session.try_execute(f"CREATE TABLE {self.PROGRESS} (query_name VARCHAR(200) NOT NULL, "
+                                f"batch_id BIGINT NOT NULL, PRIMARY KEY (query_name, batch_id))")
+        finally:
+            session.close()
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        staging = f"{self.table}_staging"
+        batch.write.mode("overwrite").option("batchsize", "10000") \
+             .jdbc(self.url, staging, properties=self.properties)
+        cols = ", ".join(_quote(c) for c in batch.columns)
+        session = JdbcSession(self.spark, self.url, self.properties)
+        try:
+            done = session.query_long(
+                f"SELECT COUNT(*) FROM {self.PROGRESS} WHERE query_name = '{self.query_name}' "
+                f"AND batch_id = {int(batch_id)}")
+            if not done:
+                session.execute(
+                    f"INSERT INTO {self.table} ({cols}) SELECT {cols} FROM {staging}",
+                    f"INSERT INTO {self.PROGRESS} VALUES ('{self.query_name}', {int(batch_id)})")
+        finally:
+            session.close()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.jdbc(self.url, self.table, properties=self.properties)
+
+
 class JdbcKeyedTable:
-    """Database table keyed by ``keys``, updated by staging + ``MERGE`` per micro-batch.
+    """Database table keyed by ``keys``, updated by staging + one ``MERGE`` per micro-batch.
 
-    ``connect`` is a zero-argument callable returning a DB-API-like object with
-    ``execute(sql)`` (for instance a JDBC connection wrapper); the MERGE runs in
-    one statement, so a redelivered batch just sets the same values again.
+    The MERGE replaces the values of matched keys, so a redelivered batch sets
+    the same totals again instead of adding them.
     """
 
-    def __init__(self, url: str, table: str, keys: list[str], connect,
+    def __init__(self, spark: SparkSession, url: str, table: str, keys: list[str],
                  properties: dict[str, str] | None = None):
-        self.url = url
-        self.table = table
+        self.spark, self.url, self.table = spark, url, table
         self.keys = list(keys)
-        self.connect = connect
         self.properties = dict(properties or {})
 
     def merge_sql(self, columns: list[str], staging: str) -> str:
-        on = " AND ".join(f"t.{k} = s.{k}" for k in self.keys)
+        on = " AND ".join(f"t.{_quote(k)} = s.{_quote(k)}" for k in self.keys)
         values = [c for c in columns if c not in self.keys]
-        update = ", ".join(f"{c} = s.{c}" for c in values)
-        insert_cols = ", ".join(columns)
-        insert_vals = ", ".join(f"s.{c}" for c in columns)
+        update = ", ".join(f"{_quote(c)} = s.{_quote(c)}" for c in values)
+        insert_cols = ", ".join(_quote(c) for c in columns)
+        insert_vals = ", ".join(f"s.{_quote(c)}" for c in columns)
         return (f"MERGE INTO {self.table} t USING {staging} s ON {on} "
                 f"WHEN MATCHED THEN UPDATE SET {update} "
                 f"WHEN NOT MATCHED THEN INSERT ({insert_cols}) VALUES ({insert_vals})")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         staging = f"{self.table}_staging"
-        batch.write.mode("overwrite").jdbc(self.url, staging, properties=self.properties)
-        conn = self.connect()
+        batch.write.mode("overwrite").option("batchsize", "10000") \
+             .jdbc(self.url, staging, properties=self.properties)
+        session = JdbcSession(self.spark, self.url, self.properties)
         try:
-            conn.execute(self.merge_sql(batch.columns, staging))
+            session.execute(self.merge_sql(batch.columns, staging))
         finally:
-            conn.close()
+            session.close()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.jdbc(self.url, self.table, properties=self.properties)

@@ -126,3 +126,46 @@ def test_zone_sessions_stream_closes_on_watermark(spark, scratch):
                   r.PULocationID, r.num_trips) for r in sink.read(spark).collect())
     assert (0, 300, 1, 1) in got and (200, 500, 1, 1) in got and (400, 701, 2, 2) in got
     assert all(r[2] != 9 for r in got)
+
+
+DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+def test_jdbc_keyed_table_replaces_totals(spark):
+    from fareflow.streaming.sinks import JdbcKeyedTable, replace_table
+    url = "jdbc:derby:memory:fareflow_keyed;create=true"
+    empty = spark.createDataFrame([], "window_start timestamp_ntz, PULocationID int, num_trips bigint, "
+                                      "total_revenue double")
+    replace_table(spark, empty, url, "processed_events_aggregated",
+                  {"window_start": "TIMESTAMP", "PULocationID": "INT", "num_trips": "BIGINT",
+                   "total_revenue": "DOUBLE"}, keys=["window_start", "PULocationID"], properties=DERBY)
+    sink = JdbcKeyedTable(spark, url, "processed_events_aggregated", ["window_start", "PULocationID"],
+                          properties=DERBY)
+    t0 = dt.datetime(2024, 1, 1)
+    b0 = spark.createDataFrame([(t0, 1, 2, 10.0), (t0, 2, 1, 5.0)], empty.schema)
+    b1 = spark.createDataFrame([(t0, 1, 3, 12.5)], empty.schema)
+    sink.write_batch(b0, 0)
+    sink.write_batch(b1, 1)
+    sink.write_batch(b1, 1)
+    got = sorted((r.PULocationID, r.num_trips, r.total_revenue) for r in sink.read(spark).collect())
+    assert got == [(1, 3, 12.5), (2, 1, 5.0)]
+
+
+def test_jdbc_append_table_is_exactly_once(spark, data_root, scratch):
+    from fareflow.streaming.sinks import JdbcAppendTable, replace_table
+    data_dir = os.path.join(data_root, "sf0.001")
+    url = "jdbc:derby:memory:fareflow_append;create=true"
+    rows = rides.ingest_rides(spark, data_dir)
+    replace_table(spark, rows.limit(0), url, "processed_events",
+                  {"PULocationID": "INT", "DOLocationID": "INT", "trip_distance": "DOUBLE",
+                   "total_amount": "DOUBLE", "pickup_datetime": "TIMESTAMP"}, properties=DERBY)
+    sink = JdbcAppendTable(spark, url, "processed_events", "ingest_rides_test", properties=DERBY)
+    pieces = _stage_batches(spark, data_dir, "ride_messages", os.path.join(scratch, "stage"))
+    source = os.path.join(scratch, "source")
+    _feed(pieces, source)
+    q = jobs.start_ingest_rides(envelope_stream(spark, source, max_files_per_trigger=1), sink,
+                                os.path.join(scratch, "checkpoint"), available_now=True)
+    q.awaitTermination()
+    # a redelivered micro-batch: its id is already recorded, so nothing is added
+    sink.write_batch(rows.limit(5), q.lastProgress["batchId"])
+    assert _rows(sink.read(spark)) == _rows(rows)
