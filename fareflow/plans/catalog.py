@@ -30,6 +30,7 @@ JOBS: dict[str, Job] = {
     "hourly_zone_revenue": rides.hourly_zone_revenue,
     "replay_hourly_revenue": rides.replay_hourly_revenue,
     "read_from_latest": rides.read_from_latest,
+    "read_from_earliest": rides.read_from_earliest,
     # green trip file and the green-trips topic
     "green_trip_projection": green.green_trip_projection,
     "encode_green_trips": green.encode_green_trips,

@@ -21,6 +21,7 @@ from fareflow.schemas import YELLOW_PUBLISH_COLUMNS
 from fareflow.sources.files import read_table
 from fareflow.sources.topics import distinct_messages, published_after, read_capture
 from fareflow.sources.topics import raw_topic_source as _raw_topic_source
+from fareflow.sources.topics import read_from_earliest as _read_from_earliest
 
 YELLOW = "yellow_trip_file"
 RIDES = "ride_messages"
@@ -202,3 +203,8 @@ def ingest_rides_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = rejected(decode_rides(env))
     return distinct_messages(bad.select("topic", "partition", "offset", "reject_reason",
                                         F.col("value").cast("string").alias("value")))
+
+
+def read_from_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides topic from the earliest offset: the backlog and everything after it."""
+    return _read_from_earliest(spark, data_dir, "rides")

@@ -62,6 +62,14 @@ def raw_topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(msgs).select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
+def read_from_earliest(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """Every message of one topic from the first offset of each partition, body as text."""
+    env = read_capture(spark, data_dir, CAPTURE_TABLES[topic], MESSAGE_KEY + ["value", "timestamp"])
+    msgs = distinct_messages(env)
+    return msgs.select("partition", "offset", F.col("value").cast("string").alias("value"),
+                       "timestamp")
+
+
 def published_after(envelopes: DataFrame, start_time: Column) -> DataFrame:
     """Messages a reader starting at ``start_time`` at the end of the log receives.
 

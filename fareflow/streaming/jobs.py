@@ -115,16 +115,22 @@ def _green_instants(envelopes: DataFrame, dedupe: bool) -> DataFrame:
                                "total_amount"), dedupe)
 
 
-def hourly_zone_tips_stream(envelopes: DataFrame, dedupe: bool = False) -> DataFrame:
-    """Streaming plan of the tip total per closed hour and zone (append mode)."""
+def zone_tips_stream(envelopes: DataFrame, duration: str = "1 hour",
+                     dedupe: bool = False) -> DataFrame:
+    """Streaming plan of the tip total per closed window and zone (append mode)."""
     src = _green_instants(envelopes, dedupe)
-    out = (src.groupBy(F.window("event_instant", "1 hour").alias("w"), "PULocationID")
+    out = (src.groupBy(F.window("event_instant", duration).alias("w"), "PULocationID")
               .agg(exact_sum("tip_amount").cast("double").alias("total_tip")))
     return out.select(instant_to_utc_wallclock(F.col("w.start")).alias("window_start"),
                       instant_to_utc_wallclock(F.col("w.end")).alias("window_end"),
                       "PULocationID", "total_tip")
 
 
+def hourly_zone_tips_stream(envelopes: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Streaming plan of the tip total per closed hour and zone (append mode)."""
+    return zone_tips_stream(envelopes, "1 hour", dedupe)
+
+
 def start_hourly_zone_tips(envelopes: DataFrame, sink, checkpoint: str,
                            trigger: str | None = CHECKPOINT_INTERVAL,
                            available_now: bool = False, dedupe: bool = False,
@@ -134,6 +140,33 @@ def start_hourly_zone_tips(envelopes: DataFrame, sink, checkpoint: str,
                    trigger, available_now)
 
 
+def start_zone_tips(envelopes: DataFrame, sink, checkpoint: str, duration: str,
+                    trigger: str | None = CHECKPOINT_INTERVAL, available_now: bool = False,
+                    dedupe: bool = False, name: str = "zone_tips") -> StreamingQuery:
+    """The tip job with a window of ``duration`` instead of one hour."""
+    return _writer(zone_tips_stream(envelopes, duration, dedupe), name, "append", sink, checkpoint,
+                   trigger, available_now)
+
+
+def hourly_total_tips_stream(envelopes: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Streaming plan of the tip total per closed hour over all zones (append mode)."""
+    src = _green_instants(envelopes, dedupe)
+    out = (src.groupBy(F.window("event_instant", "1 hour").alias("w"))
+              .agg(exact_sum("tip_amount").alias("total_tip")))
+    return out.select(instant_to_utc_wallclock(F.col("w.start")).alias("window_start"),
+                      instant_to_utc_wallclock(F.col("w.end")).alias("window_end"),
+                      F.col("total_tip").cast("decimal(18,2)").alias("total_tip"))
+
+
+def start_hourly_total_tips(envelopes: DataFrame, sink, checkpoint: str,
+                            trigger: str | None = CHECKPOINT_INTERVAL,
+                            available_now: bool = False, dedupe: bool = False,
+                            name: str = "hourly_total_tips") -> StreamingQuery:
+    """Emit each closed hour's tip total once, upserted by window_start."""
+    return _writer(hourly_total_tips_stream(envelopes, dedupe), name, "append", sink, checkpoint,
+                   trigger, available_now)
+
+
 def zone_sessions_stream(envelopes: DataFrame, dedupe: bool = False) -> DataFrame:
     """Streaming plan of per-zone 5-minute-gap sessions (append mode)."""
     src = _green_instants(envelopes, dedupe)

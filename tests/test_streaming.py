@@ -169,3 +169,53 @@ def test_jdbc_append_table_is_exactly_once(spark, data_root, scratch):
     # a redelivered micro-batch: its id is already recorded, so nothing is added
     sink.write_batch(rows.limit(5), q.lastProgress["batchId"])
     assert _rows(sink.read(spark)) == _rows(rows)
+
+
+def test_publish_then_ingest_gives_back_the_file(spark, data_root, scratch):
+    from fareflow.operators.decoding import accepted, decode_rides_strict
+    from fareflow.sources.publish import append_to_topic_table
+    data_dir = os.path.join(data_root, "sf0.001")
+    bodies = rides.publish_rides(spark, data_dir)
+    path = os.path.join(scratch, "rides_topic")
+    env = append_to_topic_table(spark, bodies, path, "rides", num_partitions=3)
+    assert env.count() == bodies.count()
+    assert env.select("partition", "offset").distinct().count() == env.count()
+    back = accepted(decode_rides_strict(env)).select(
+        "PULocationID", "DOLocationID", "trip_distance", "total_amount", "tpep_pickup_datetime")
+    assert _rows(back) == _rows(rides.ride_projection(spark, data_dir))
+    again = append_to_topic_table(spark, bodies.limit(4), path, "rides", num_partitions=3)
+    ends = {r.partition: r.m for r in env.groupBy("partition").agg(F.max("offset").alias("m")).collect()}
+    fresh = again.where(F.col("offset") > F.lit(-1)).groupBy("partition").agg(F.max("offset").alias("m"))
+    assert all(r.m >= ends.get(r.partition, -1) for r in fresh.collect())
+    assert again.count() == bodies.count() + 4
+
+
+def _write_green_batches(spark, scratch, batches, source):
+    from conftest import envelopes
+    offset = 0
+    for i, batch in enumerate(batches):
+        rows = []
+        for seconds, zone in batch:
+            rows.append((0, offset, _green_body(seconds, zone), offset))
+            offset += 1
+        folder = os.path.join(scratch, f"b{i}")
+        envelopes(spark, "green-trips", rows).coalesce(1).write.parquet(folder)
+        _feed([folder], source)
+
+
+def test_tips_stream_counts_late_rows_only_while_their_window_is_open(spark, scratch):
+    # 20 is behind the watermark but its window is open; 30 comes in the batch
+    # right after the one that moves the watermark past 300 and still counts;
+    # 40 comes later and is dropped.  Every tip is 1.0, so the total is a count.
+    source = os.path.join(scratch, "source")
+    batches = [[(10, 1), (200, 1)], [(210, 1)], [(20, 1)], [(306, 1)], [(30, 1)], [(40, 1)],
+               [(320, 1)]]
+    _write_green_batches(spark, scratch, batches, source)
+    sink = KeyedTable(os.path.join(scratch, "tips"), ["window_start", "window_end", "PULocationID"])
+    q = jobs.start_zone_tips(envelope_stream(spark, source, max_files_per_trigger=1), sink,
+                             os.path.join(scratch, "checkpoint"), "5 minutes", available_now=True)
+    q.awaitTermination()
+    base = dt.datetime(2024, 1, 1)
+    got = [(int((r.window_start - base).total_seconds()), int((r.window_end - base).total_seconds()),
+            r.total_tip) for r in sink.read(spark).collect()]
+    assert got == [(0, 300, 5.0)]
