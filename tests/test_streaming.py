@@ -219,3 +219,17 @@ def test_tips_stream_counts_late_rows_only_while_their_window_is_open(spark, scr
     got = [(int((r.window_start - base).total_seconds()), int((r.window_end - base).total_seconds()),
             r.total_tip) for r in sink.read(spark).collect()]
     assert got == [(0, 300, 5.0)]
+
+
+def test_stream_wide_sessions_stream(spark, scratch):
+    source = os.path.join(scratch, "source")
+    batches = [[(0, 1), (240, 2)], [(480, 1), (780, 2)], [(1081, 1)], [(9000, 9)]]
+    _write_green_batches(spark, scratch, batches, source)
+    sink = KeyedTable(os.path.join(scratch, "sessions"), ["window_start", "window_end", "PULocationID"])
+    q = jobs.start_stream_wide_sessions(envelope_stream(spark, source, max_files_per_trigger=1), sink,
+                                        os.path.join(scratch, "checkpoint"), available_now=True)
+    q.awaitTermination()
+    base = dt.datetime(2024, 1, 1)
+    got = sorted((int((r.window_start - base).total_seconds()), int((r.window_end - base).total_seconds()),
+                  r.PULocationID, r.num_trips) for r in sink.read(spark).collect())
+    assert got == [(0, 1080, 1, 2), (0, 1080, 2, 2), (1081, 1381, 1, 1)]
