@@ -37,8 +37,9 @@ def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _per_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct message with its copy count and reason."""
-    return _verdicts(spark, data_dir).groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("reject_reason").alias("reject_reason"))
+    # Copies of a message share its reason, so grouping by it splits no message.
+    return _verdicts(spark, data_dir).groupBy("topic", "partition", "offset", "reject_reason") \
+        .agg(F.count(F.lit(1)).alias("copies"))
 
 
 def record_count_metric(spark: SparkSession, data_dir: str) -> DataFrame:

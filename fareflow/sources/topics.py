@@ -43,11 +43,15 @@ def read_all_captures(spark: SparkSession, data_dir: str,
 def distinct_messages(envelopes: DataFrame) -> DataFrame:
     """One row per ``(topic, partition, offset)``.
 
-    Copies of an envelope are identical, so any copy may stand for the
-    message.  Project away unneeded columns first: the dedupe shuffles every
-    column it is given.
+    Copies of an envelope are identical in every column, and so is anything
+    computed from them, so dropping exact duplicate rows keeps one row per
+    message.  Doing it as ``distinct()`` keeps every column a grouping key:
+    Spark runs a hash aggregate with a map-side combine, where deduplicating
+    on the key alone would carry text and byte columns through ``first()`` and
+    fall back to a sort-based aggregate.  Project away unneeded columns first:
+    the dedupe shuffles every column it is given.
     """
-    return envelopes.dropDuplicates(MESSAGE_KEY)
+    return envelopes.distinct()
 
 
 def as_text(envelopes: DataFrame) -> DataFrame:
