@@ -26,8 +26,22 @@ CAPTURE_TABLES = {
 
 def read_capture(spark: SparkSession, data_dir: str, table: str,
                  columns: list[str] | None = None) -> DataFrame:
-    """Envelope rows of one capture table (copies included)."""
-    return read_table(spark, data_dir, table, columns)
+    """Envelope rows of one capture table (copies included), spread over the cluster."""
+    return spread_scan(spark, read_table(spark, data_dir, table, columns))
+
+
+def spread_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    Decoding message bodies is CPU-bound and happens before the first
+    shuffle, so a capture stored as one unsplittable row group would be
+    decoded by a single task.  Large captures have many splits and are left
+    as they are (no shuffle is added).
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_all_captures(spark: SparkSession, data_dir: str,

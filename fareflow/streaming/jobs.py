@@ -87,6 +87,22 @@ def start_hourly_zone_revenue(envelopes: DataFrame, sink, checkpoint: str,
                    checkpoint, trigger, available_now)
 
 
+def replay_hourly_revenue(spark, envelopes: DataFrame, sink, checkpoint: str,
+                          available_now: bool = False,
+                          trigger: str | None = CHECKPOINT_INTERVAL) -> StreamingQuery:
+    """Rebuild the hourly zone revenue table from the earliest offsets.
+
+    ``checkpoint`` must be a new folder: a fresh checkpoint has no saved
+    positions, so every partition is read again from its first offset (on
+    Kafka pass ``startingOffsets=earliest``).  The sink moves to its next run,
+    so the rebuilt totals replace what the table held instead of adding to it.
+    """
+    rebuilt = sink.next_run(spark) if hasattr(sink, "next_run") else sink
+    return start_hourly_zone_revenue(envelopes, rebuilt, checkpoint, trigger=trigger,
+                                     available_now=available_now,
+                                     name="replay_hourly_zone_revenue")
+
+
 def five_minute_zone_revenue_stream(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
     """Streaming plan of the 5-minute trips and revenue per zone (update mode)."""
     good = accepted(decode_green_window(envelopes.select(*MESSAGE_KEY, "value")).drop("value"))

@@ -39,24 +39,41 @@ class AppendTable:
 
 
 class KeyedTable:
-    """Parquet table keyed by ``keys``; the latest batch holding a key wins."""
+    """Parquet table keyed by ``keys``; the latest write of a key wins.
 
-    def __init__(self, path: str, keys: list[str]):
+    Writes go to ``run=<r>/batch_id=<b>``.  Within one streaming query batch
+    ids increase; a rebuild from the start of the topic (a new checkpoint,
+    batch ids from 0 again) uses the next run number, so its totals replace
+    everything the earlier run wrote for the same keys.
+    """
+
+    def __init__(self, path: str, keys: list[str], run: int = 0):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.run = run
+
+    def next_run(self, spark: SparkSession) -> "KeyedTable":
+        """The same table, written by a new run that supersedes all earlier ones."""
+        try:
+            runs = spark.read.parquet(self.path).agg(F.max("run")).first()[0]
+        except Exception:
+            runs = None
+        return KeyedTable(self.path, self.keys, 0 if runs is None else int(runs) + 1)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
+        batch.write.mode("overwrite").parquet(
+            os.path.join(self.path, f"run={self.run}", f"{BATCH_COLUMN}={batch_id}"))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Current table: for each key, the row from the highest batch id.
+        """Current table: for each key, the row of the latest run and batch.
 
         A shuffle on the key; a key lives in few batches, so no group is large.
         """
         rows = spark.read.parquet(self.path)
-        latest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COLUMN).desc())
+        latest = Window.partitionBy(*self.keys).orderBy(F.col("run").desc(),
+                                                        F.col(BATCH_COLUMN).desc())
         return (rows.withColumn("_rank", F.row_number().over(latest))
-                    .where(F.col("_rank") == 1).drop("_rank", BATCH_COLUMN))
+                    .where(F.col("_rank") == 1).drop("_rank", "run", BATCH_COLUMN))
 
 
 def _quote(name: str) -> str:

@@ -233,3 +233,18 @@ def test_stream_wide_sessions_stream(spark, scratch):
     got = sorted((int((r.window_start - base).total_seconds()), int((r.window_end - base).total_seconds()),
                   r.PULocationID, r.num_trips) for r in sink.read(spark).collect())
     assert got == [(0, 1080, 1, 2), (0, 1080, 2, 2), (1081, 1381, 1, 1)]
+
+
+def test_replay_rebuilds_without_double_counting(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    pieces = _stage_batches(spark, data_dir, "ride_messages", os.path.join(scratch, "stage"))
+    source = os.path.join(scratch, "source")
+    _feed(pieces, source)
+    sink = KeyedTable(os.path.join(scratch, "table"), ["window_start", "PULocationID"])
+    q = jobs.start_hourly_zone_revenue(envelope_stream(spark, source, max_files_per_trigger=1),
+                                       sink, os.path.join(scratch, "checkpoint-1"), available_now=True)
+    q.awaitTermination()
+    q = jobs.replay_hourly_revenue(spark, envelope_stream(spark, source), sink,
+                                   os.path.join(scratch, "checkpoint-2"), available_now=True)
+    q.awaitTermination()
+    assert _rows(sink.read(spark)) == _rows(rides.hourly_zone_revenue(spark, data_dir))
