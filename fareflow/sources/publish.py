@@ -9,7 +9,9 @@ increase in publication order.  ``publish_to_kafka`` writes to a real topic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -25,14 +27,21 @@ def _end_offsets(spark: SparkSession, path: str, topic: str) -> DataFrame | None
                    .agg((F.max("offset") + 1).alias("_end"))
 
 
+class Published(NamedTuple):
+    """The topic's envelope rows after a publish, and how many messages were sent."""
+
+    topic_rows: DataFrame
+    sent: int
+
+
 def append_to_topic_table(spark: SparkSession, messages: DataFrame, path: str, topic: str,
                           num_partitions: int, order_col: str | None = None,
-                          key_col: str | None = None) -> DataFrame:
+                          key_col: str | None = None) -> Published:
     """Append ``messages`` (a ``value`` column, optionally a key) to the topic table at ``path``.
 
     ``order_col`` is a unique integer giving publication order (a sequence
     number); without one, the order of the input rows is used.  Returns the
-    envelope rows written.
+    topic's envelope rows and the number of messages sent.
     """
     df = messages
     if order_col is None:
@@ -52,8 +61,11 @@ def append_to_topic_table(spark: SparkSession, messages: DataFrame, path: str, t
                     F.lit(topic).alias("topic"), "partition",
                     (F.coalesce(F.col("_end"), F.lit(0)) + F.col("_n")).alias("offset"),
                     F.current_timestamp().alias("timestamp"))
-    out.write.mode("append").parquet(path)
-    return spark.read.parquet(path).where(F.col("topic") == topic)
+    # The count of messages sent is gathered while writing, not by a second job.
+    sent = Observation(f"published_{topic}")
+    out.observe(sent, F.count(F.lit(1)).alias("messages")).write.mode("append").parquet(path)
+    return Published(spark.read.parquet(path).where(F.col("topic") == topic),
+                     sent.get["messages"])
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str,

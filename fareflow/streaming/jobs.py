@@ -315,3 +315,10 @@ def start_ingest_tolls(envelopes: DataFrame, sink, checkpoint: str, rejects=None
                       "reject_reason", "text", *MESSAGE_KEY)
     split = _SplitSink(sink, rejects, ["timestamp", "vehicle_id", "vehicle_type", "toll_plaza_id"])
     return _writer(rows, name, "append", split, checkpoint, trigger, available_now)
+
+
+def start_console_tail(envelopes: DataFrame, num_rows: int = 20) -> StreamingQuery:
+    """Print every message body as text as it arrives (the key is not shown)."""
+    text = envelopes.select("partition", "offset", F.col("value").cast("string").alias("text"))
+    return (text.writeStream.format("console").option("truncate", "false")
+                .option("numRows", str(num_rows)).outputMode("append").start())

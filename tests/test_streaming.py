@@ -177,13 +177,13 @@ def test_publish_then_ingest_gives_back_the_file(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.001")
     bodies = rides.publish_rides(spark, data_dir)
     path = os.path.join(scratch, "rides_topic")
-    env = append_to_topic_table(spark, bodies, path, "rides", num_partitions=3)
-    assert env.count() == bodies.count()
+    env, sent = append_to_topic_table(spark, bodies, path, "rides", num_partitions=3)
+    assert env.count() == bodies.count() == sent
     assert env.select("partition", "offset").distinct().count() == env.count()
     back = accepted(decode_rides_strict(env)).select(
         "PULocationID", "DOLocationID", "trip_distance", "total_amount", "tpep_pickup_datetime")
     assert _rows(back) == _rows(rides.ride_projection(spark, data_dir))
-    again = append_to_topic_table(spark, bodies.limit(4), path, "rides", num_partitions=3)
+    again, _ = append_to_topic_table(spark, bodies.limit(4), path, "rides", num_partitions=3)
     ends = {r.partition: r.m for r in env.groupBy("partition").agg(F.max("offset").alias("m")).collect()}
     fresh = again.where(F.col("offset") > F.lit(-1)).groupBy("partition").agg(F.max("offset").alias("m"))
     assert all(r.m >= ends.get(r.partition, -1) for r in fresh.collect())
