@@ -1,9 +1,10 @@
 """Tumbling event-time windows over batch or streaming DataFrames.
 
-Batch jobs compute the window start with epoch arithmetic on TIMESTAMP_NTZ, so
-no session time zone is involved.  Streaming jobs use ``window()`` on an
-instant column with a watermark, which Spark requires for state expiry; both
-give the same windows because they are aligned to the epoch.
+Windows start with epoch arithmetic on TIMESTAMP_NTZ, so no session time
+zone is involved.  The streaming jobs (``fareflow.streaming.jobs``) use
+``window()`` on an instant column with a watermark, which Spark needs for
+state expiry; both give the same windows because both are aligned to the
+epoch.
 """
 
 from __future__ import annotations
@@ -12,9 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.functions.timefmt import (epoch_aligned_start, instant_to_utc_wallclock,
-                                        micros_to_utc_wallclock, wallclock_to_micros)
-from fareflow.operators.aggregates import money_sum, exact_sum
+from fareflow.functions.timefmt import epoch_aligned_start, wallclock_to_micros
+from fareflow.operators.aggregates import money_sum
 
 HOUR = 3600
 FIVE_MINUTES = 300
@@ -58,34 +58,3 @@ def closed_windows(events: DataFrame, time_col: str, seconds: int, keys: list[st
     watermark = totals.agg(F.max("_latest_us").alias("_m")) \
                       .select(F.col("_m") - F.lit(delay_seconds * 1_000_000)).scalar()
     return totals.where(wallclock_to_micros(F.col("window_end")) <= watermark).drop("_latest_us")
-
-
-def watermark_micros(events: DataFrame, time_col: str, delay_seconds: int = 5):
-    """Final watermark of a stream that has seen all of ``events``, as epoch microseconds.
-
-    A scalar subquery: Spark computes the one value once and uses it as a
-    constant, so nothing is joined or collected.
-    """
-    top = events.agg(F.max(wallclock_to_micros(F.col(time_col))).alias("m"))
-    return top.select(F.col("m") - F.lit(delay_seconds * 1_000_000)).scalar()
-
-
-def stream_window_totals(events: DataFrame, instant_col: str, duration: str, keys: list[str],
-                         aggs: list, watermark: str | None = WATERMARK_DELAY) -> DataFrame:
-    """Streaming tumbling-window aggregate on an instant column.
-
-    With ``watermark`` the state of a window is dropped once it closes (use
-    append mode to emit each window once); without it every window stays
-    updatable and late rows always count (use update mode).
-    """
-    src = events.withWatermark(instant_col, watermark) if watermark else events
-    win = F.window(F.col(instant_col), duration)
-    return (src.groupBy(win.alias("w"), *keys).agg(*aggs)
-               .withColumn("window_start", instant_to_utc_wallclock(F.col("w.start")))
-               .withColumn("window_end", instant_to_utc_wallclock(F.col("w.end")))
-               .drop("w"))
-
-
-__all__ = ["HOUR", "FIVE_MINUTES", "WATERMARK_DELAY", "with_window_start", "zone_revenue",
-           "closed_windows", "watermark_micros", "stream_window_totals", "money_sum", "exact_sum",
-           "micros_to_utc_wallclock"]

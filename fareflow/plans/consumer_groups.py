@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.functions.timefmt import millis_to_utc_wallclock
 from fareflow.operators import offsets as ops
 from fareflow.operators.decoding import accepted, decode_rides
+from fareflow.operators.projections import pass_through_projection
 from fareflow.sources.files import read_table
 from fareflow.sources.topics import distinct_messages, read_all_captures, read_capture
 
@@ -82,6 +82,4 @@ def ingest_unconsumed_rides(spark: SparkSession, data_dir: str,
     parts = ops.group_partitions(commits, env.select("topic", "partition", "offset"))
     fresh = ops.messages_from(env, ops.current_positions(parts)).drop("group_id")
     good = distinct_messages(accepted(decode_rides(fresh)).drop("value"))
-    return good.select("PULocationID", "DOLocationID", "trip_distance", "total_amount",
-                       millis_to_utc_wallclock(F.col("tpep_pickup_datetime"))
-                       .alias("pickup_datetime"))
+    return pass_through_projection(good)

@@ -15,7 +15,9 @@ from fareflow.operators.aggregates import grouped_amount_sum as _amount_sum
 from fareflow.operators.aggregates import grouped_trip_count as _trip_count
 from fareflow.operators.decoding import accepted, decode_rides, decode_rides_source, rejected
 from fareflow.operators.decoding import decode_rides_strict as _decode_strict
-from fareflow.operators.projections import encode_ride, fill_nulls_zero as _fill, ride_projection as _ride
+from fareflow.operators.projections import encode_ride, pass_through_projection
+from fareflow.operators.projections import fill_nulls_zero as _fill
+from fareflow.operators.projections import ride_projection as _ride
 from fareflow.operators.windows import HOUR, zone_revenue
 from fareflow.schemas import YELLOW_PUBLISH_COLUMNS
 from fareflow.sources.files import read_table
@@ -153,8 +155,7 @@ def ingest_rides_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ride messages as ``processed_events`` rows (every message counts as newly published)."""
-    return accepted(ingest_rides_with_rejects(spark, data_dir)).select(
-        "PULocationID", "DOLocationID", "trip_distance", "total_amount", "pickup_datetime")
+    return pass_through_projection(decoded_rides(spark, data_dir, only_accepted=True))
 
 
 def hourly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
