@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,10 +68,13 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in frames[1:]:
         env = env.unionByName(f)
     rows = env.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("rows"))
-    msgs = distinct_messages(env)
-    with_prev = previous_value(msgs, ["topic", "partition"], "offset", "value", "_prev")
-    repeat = F.col("value").isNotNull() & F.col("_prev").isNotNull() & \
-        (F.col("value") == F.col("_prev"))
+    # Bodies are compared by their SHA-256 digests: 32 bytes per message move
+    # through the dedupe and ordering shuffles instead of the whole body.
+    msgs = distinct_messages(env.select("topic", "partition", "offset",
+                                        F.sha2(F.col("value"), 256).alias("digest")))
+    with_prev = previous_value(msgs, ["topic", "partition"], "offset", "digest", "_prev")
+    repeat = F.col("digest").isNotNull() & F.col("_prev").isNotNull() & \
+        (F.col("digest") == F.col("_prev"))
     per = with_prev.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(repeat).alias("repeated_bodies"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"))
@@ -94,7 +98,9 @@ def lateness_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     Behind means more than 5 s before the largest event time among accepted
     messages with a smaller offset in the same partition.
     """
-    rides = _accepted_rides(spark, data_dir)
+    # Read by the per-chunk pass and by the chunk summary; kept so every body
+    # is decoded once.  One narrow row per message.
+    rides = _accepted_rides(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     labelled = running_max_before(rides, ["topic", "partition"], "offset",
                                   "tpep_pickup_datetime", "_prior_max")
     behind = F.coalesce(F.col("tpep_pickup_datetime")
