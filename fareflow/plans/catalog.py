@@ -43,6 +43,7 @@ JOBS: dict[str, Job] = {
     "parse_timestamp": green.parse_timestamp,
     "decode_green_trips_strict": green.decode_green_trips_strict,
     "ingest_green_trips": green.ingest_green_trips,
+    "ingest_green_trips_rejects": green.ingest_green_trips_rejects,
     "five_minute_zone_revenue": green.five_minute_zone_revenue,
     "hourly_zone_tips": green.hourly_zone_tips,
     "hourly_total_tips": green.hourly_total_tips,
@@ -53,6 +54,7 @@ JOBS: dict[str, Job] = {
     "decode_toll_lines": tolls.decode_toll_lines,
     "parse_ctime": tolls.parse_ctime,
     "ingest_tolls": tolls.ingest_tolls,
+    "ingest_tolls_rejects": tolls.ingest_tolls_rejects,
     "toll_top_rows": tolls.toll_top_rows,
     "encode_toll_lines": tolls.encode_toll_lines,
     # ATM requests and bank_branch

@@ -217,3 +217,10 @@ def sessions_by_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("PULocationID", "num_trips", "window_start", "window_end",
                          (F.col("window_end") - F.col("window_start")).alias("session_duration"),
                          "trip_rank")
+
+
+def ingest_green_trips_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of strict green ingestion: each bad distinct message with its reason and body."""
+    bad = rejected(decode_green_ingest(_green_envelopes(spark, data_dir)))
+    return distinct_messages(bad.select("topic", "partition", "offset", "reject_reason",
+                                        F.col("value").cast("string").alias("value")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.lines import toll_line
 from fareflow.functions.timefmt import parse_ctime as _parse_ctime
-from fareflow.operators.decoding import accepted, decode_tolls, split_toll_fields
+from fareflow.operators.decoding import accepted, decode_tolls, rejected, split_toll_fields
 from fareflow.operators.projections import toll_table_projection
 from fareflow.sources.topics import distinct_messages, read_capture
 
@@ -65,3 +65,10 @@ def encode_toll_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = ingest_tolls(spark, data_dir)
     return rows.select(toll_line(F.col("timestamp"), F.col("vehicle_id"), F.col("vehicle_type"),
                                  F.col("toll_plaza_id")).alias("line"))
+
+
+def ingest_tolls_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of toll ingestion: each bad distinct line with its reason and text."""
+    bad = rejected(decode_tolls(_toll_envelopes(spark, data_dir)))
+    return distinct_messages(bad.select("topic", "partition", "offset", "reject_reason",
+                                        F.col("value").cast("string").alias("value")))
