@@ -261,10 +261,15 @@ def ingest_rides_stream(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 class _SplitSink:
-    """Send good rows to ``sink`` and rejected rows (with their reason) to ``rejects``."""
+    """Send good rows to ``sink`` and rejected rows (with their reason) to ``rejects``.
 
-    def __init__(self, sink, rejects, columns: list[str]):
+    With ``commits`` (and ``group_id``), the next offset of every partition the
+    batch read is then appended to that commit log, after the rows are written.
+    """
+
+    def __init__(self, sink, rejects, columns: list[str], commits=None, group_id: str | None = None):
         self.sink, self.rejects, self.columns = sink, rejects, columns
+        self.commits, self.group_id = commits, group_id
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -273,6 +278,12 @@ class _SplitSink:
                                   .select(*self.columns), batch_id)
             if self.rejects is not None:
                 self.rejects.write_batch(batch.where(F.col("reject_reason").isNotNull()), batch_id)
+            if self.commits is not None:
+                positions = batch.groupBy("topic", "partition").agg(
+                    (F.max("offset") + 1).alias("committed_offset"))
+                self.commits.write_batch(positions.select(
+                    F.lit(self.group_id).alias("group_id"), "topic", "partition",
+                    "committed_offset", F.current_timestamp().alias("commit_time")), batch_id)
         finally:
             batch.unpersist()
 
@@ -290,6 +301,26 @@ def start_ingest_rides(envelopes: DataFrame, sink, checkpoint: str, rejects=None
                    trigger, available_now)
 
 
+def start_ingest_rides_from_positions(envelopes: DataFrame, positions: DataFrame, sink,
+                                      checkpoint: str, commits=None, group_id: str | None = None,
+                                      rejects=None, trigger: str | None = CHECKPOINT_INTERVAL,
+                                      available_now: bool = False, dedupe: bool = True,
+                                      name: str = "ingest_rides_from_positions") -> StreamingQuery:
+    """Ride ingestion resumed from a group's positions, committing new positions per batch.
+
+    ``positions`` is a static table ``(topic, partition, new_position)`` (see
+    ``fareflow.operators.offsets.current_positions``); the stream is joined to
+    it (a stream-static join) so only messages at or above each position are
+    read.  On Kafka the same positions go into ``startingOffsets`` instead.
+    """
+    fresh = envelopes.join(positions, on=["topic", "partition"], how="inner") \
+                     .where(F.col("offset") >= F.col("new_position"))
+    fresh = fresh.select(*[c for c in envelopes.columns])
+    split = _SplitSink(sink, rejects, PROCESSED_EVENTS_COLUMNS, commits, group_id)
+    return _writer(ingest_rides_stream(fresh, dedupe), name, "append", split, checkpoint,
+                   trigger, available_now)
+
+
 GREEN_TABLE_COLUMNS = ["lpep_pickup_datetime", "lpep_dropoff_datetime", "pickup_location_id",
                        "dropoff_location_id", "passenger_count", "trip_distance", "tip_amount",
                        "total_amount"]

@@ -248,3 +248,28 @@ def test_replay_rebuilds_without_double_counting(spark, data_root, scratch):
                                    os.path.join(scratch, "checkpoint-2"), available_now=True)
     q.awaitTermination()
     assert _rows(sink.read(spark)) == _rows(rides.hourly_zone_revenue(spark, data_dir))
+
+
+def test_ingestion_resumes_from_committed_positions(spark, data_root, scratch):
+    from fareflow.operators import offsets as ops
+    from fareflow.plans import consumer_groups
+    from fareflow.sources.files import read_table
+    data_dir = os.path.join(data_root, "sf0.001")
+    commits = read_table(spark, data_dir, "offset_commits").where(
+        (F.col("group_id") == "rides-passthrough") & (F.col("topic") == "rides"))
+    env = read_capture(spark, data_dir, "ride_messages")
+    positions = ops.current_positions(ops.group_partitions(commits, env)).drop("group_id")
+    pieces = _stage_batches(spark, data_dir, "ride_messages", os.path.join(scratch, "stage"))
+    source = os.path.join(scratch, "source")
+    _feed(pieces, source)
+    table = AppendTable(os.path.join(scratch, "processed_events"))
+    log = AppendTable(os.path.join(scratch, "commits"))
+    q = jobs.start_ingest_rides_from_positions(
+        envelope_stream(spark, source, max_files_per_trigger=1), positions, table,
+        os.path.join(scratch, "checkpoint"), commits=log, group_id="rides-passthrough",
+        available_now=True)
+    q.awaitTermination()
+    assert _rows(table.read(spark)) == _rows(consumer_groups.ingest_unconsumed_rides(spark, data_dir))
+    latest = ops.latest_positions(log.read(spark)).collect()
+    ends = {r.partition: r.m + 1 for r in env.groupBy("partition").agg(F.max("offset").alias("m")).collect()}
+    assert {r.partition: r.position for r in latest} == {p: ends[p] for p in {r.partition for r in latest}}
