@@ -1,0 +1,61 @@
+"""End-to-end publishing pipelines: files and requests into topics, with quarantine.
+
+Each pipeline writes: the messages to a topic kept as a capture table
+(``fareflow.sources.publish``) and the rows it cannot send to a reject table.
+It returns how many messages were sent.  The streaming ingestion pipelines
+are the runners in ``fareflow.streaming.jobs``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fareflow.operators.decoding import accepted, rejected
+from fareflow.operators.projections import encode_green_trip, encode_ride
+from fareflow.plans import bank, green, rides
+from fareflow.sources.publish import append_to_topic_table
+
+DEFAULT_PARTITIONS = 4
+
+
+def _write_rejects(df: DataFrame, path: str | None) -> None:
+    if path:
+        df.write.mode("append").parquet(path)
+
+
+def publish_rides_pipeline(spark: SparkSession, data_dir: str, topic_path: str,
+                           rejects_path: str | None = None,
+                           num_partitions: int = DEFAULT_PARTITIONS) -> int:
+    """Yellow trip file -> zero-filled ride messages on topic ``rides``; NULL pickups rejected."""
+    rows = rides.ride_projection_with_rejects(spark, data_dir)
+    _write_rejects(rejected(rows), rejects_path)
+    bodies = encode_ride(accepted(rows)).select("value")
+    return append_to_topic_table(spark, bodies, topic_path, "rides", num_partitions).sent
+
+
+def publish_green_trips_pipeline(spark: SparkSession, data_dir: str, topic_path: str,
+                                 rejects_path: str | None = None,
+                                 num_partitions: int = DEFAULT_PARTITIONS) -> int:
+    """Green trip file -> messages with text times on topic ``green-trips``; rows without times rejected."""
+    _write_rejects(green.publish_green_trips_rejects(spark, data_dir), rejects_path)
+    bodies = green.publish_green_trips(spark, data_dir)
+    return append_to_topic_table(spark, bodies, topic_path, "green-trips", num_partitions).sent
+
+
+def atm_round_trip_pipeline(spark: SparkSession, data_dir: str, topic_path: str,
+                            rejects_path: str | None = None,
+                            num_partitions: int = 2) -> DataFrame:
+    """ATM requests -> numbered transactions keyed by ATM on ``bank_branch`` -> read back as text.
+
+    Keyed by the ATM id, so each ATM's transactions stay in one partition and
+    in order.
+    """
+    _write_rejects(bank.atm_request_rejects(spark, data_dir), rejects_path)
+    tx = bank.encode_transactions(spark, data_dir).join(
+        bank.assign_transaction_ids(spark, data_dir).select("seq", "atm_id"), "seq")
+    published = append_to_topic_table(spark, tx.withColumn("key", F.col("atm_id").cast("string")),
+                                      topic_path, "bank_branch", num_partitions,
+                                      order_col="seq", key_col="key")
+    return published.topic_rows.select("partition", "offset", F.col("key").cast("string").alias("key"),
+                                       F.col("value").cast("string").alias("text"))

@@ -273,3 +273,21 @@ def test_ingestion_resumes_from_committed_positions(spark, data_root, scratch):
     latest = ops.latest_positions(log.read(spark)).collect()
     ends = {r.partition: r.m + 1 for r in env.groupBy("partition").agg(F.max("offset").alias("m")).collect()}
     assert {r.partition: r.position for r in latest} == {p: ends[p] for p in {r.partition for r in latest}}
+
+
+def test_publishing_pipelines(spark, data_root, scratch):
+    from fareflow.plans import bank, green, pipelines
+    data_dir = os.path.join(data_root, "sf0.001")
+    sent = pipelines.publish_green_trips_pipeline(spark, data_dir, os.path.join(scratch, "green"),
+                                                  os.path.join(scratch, "green_rejects"))
+    assert sent == green.publish_green_trips(spark, data_dir).count()
+    back = pipelines.atm_round_trip_pipeline(spark, data_dir, os.path.join(scratch, "bank"),
+                                             os.path.join(scratch, "bank_rejects"))
+    parsed = back.select(F.get_json_object("text", "$.atm_id").cast("int").alias("atm_id"),
+                         F.get_json_object("text", "$.trans_id").cast("long").alias("trans_id"))
+    want = bank.assign_transaction_ids(spark, data_dir).select("atm_id", "trans_id")
+    assert _rows(parsed) == _rows(want)
+    per_key = back.groupBy("key").agg(F.countDistinct("partition").alias("n")).collect()
+    assert all(r.n == 1 for r in per_key)
+    rejects = spark.read.parquet(os.path.join(scratch, "bank_rejects"))
+    assert rejects.count() == bank.atm_request_rejects(spark, data_dir).count()
