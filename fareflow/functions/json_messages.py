@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fareflow.schemas import BIGINT, DOUBLE, INT, TEXT
 
-BOM = "﻿"
+BOM = "\ufeff"  # byte-order mark
 _NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _CAST_TYPE = {INT: "int", BIGINT: "bigint", DOUBLE: "double", TEXT: "string"}
 

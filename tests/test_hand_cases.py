@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from conftest import BASE, envelopes
+from fareflow.functions.json_messages import BOM
 from fareflow.functions.lines import split_at_first
 from fareflow.functions.timefmt import format_ctime, parse_ctime, parse_wallclock
 from fareflow.operators import offsets as ops
@@ -89,7 +90,7 @@ def test_lenient_ride_decoding_reasons(spark):
         (0, 3, '{"PULocationID": 1, "tpep_pickup_datetime": null}', 1),
         (0, 4, '{"PULocationID": 1, "DOLocationID": 2', 1),
         (0, 5, None, 1),
-        (0, 6, '﻿{"PULocationID": 7, "tpep_pickup_datetime": 1}', 1),
+        (0, 6, BOM + '{"PULocationID": 7, "tpep_pickup_datetime": 1}', 1),
         (0, 7, '[1, 2]', 1),
         (0, 8, '{"pulocationid": 7, "tpep_pickup_datetime": 1}', 1),
         (0, 9, '{"PULocationID": true, "tpep_pickup_datetime": 1}', 1),
@@ -116,7 +117,7 @@ def test_strict_ride_decoding(spark):
         (0, 1, good[:-1] + ', "extra": 1}', 1),
         (0, 2, '{"PULocationID": 1, "DOLocationID": 2, "trip_distance": 1, "total_amount": "7.3",'
                ' "tpep_pickup_datetime": 5}', 1),
-        (0, 3, '﻿' + good, 1),
+        (0, 3, BOM + good, 1),
         (0, 4, '{"PULocationID": 1}', 1),
     ]
     got = {r.offset: (r.reject_reason, r.DOLocationID, r.total_amount)
@@ -146,7 +147,7 @@ def test_green_ingest_rules(spark):
         (0, 4, _green(pick="2024-01-01 00:00:07.25"), 1),
         (0, 5, _green(extra=', "store_and_fwd_flag": "N"'), 1),
         (0, 6, _green(pick=None), 1),
-        (0, 7, '﻿' + _green(), 1),
+        (0, 7, BOM + _green(), 1),
         (0, 8, _green(pc="null"), 1),
     ]
     got = {r.offset: r for r in decode_green_ingest(envelopes(spark, "green-trips", rows)).collect()}
@@ -164,7 +165,7 @@ def test_green_ingest_rules(spark):
 
 def test_green_window_decoding_ignores_other_fields(spark):
     rows = [(0, 0, _green(extra=', "store_and_fwd_flag": "N"'), 1),
-            (0, 1, '﻿' + _green(), 1),
+            (0, 1, BOM + _green(), 1),
             (0, 2, '{"lpep_pickup_datetime": "2024-01-01 00:00:09", "PULocationID": "12"}', 1)]
     got = {r.offset: r for r in decode_green_window(envelopes(spark, "green-trips", rows)).collect()}
     assert all(r.reject_reason is None for r in got.values())
