@@ -57,3 +57,14 @@ def test_trip_file_scan_reads_only_used_columns(spark, small):
 def test_aggregation_combines_before_the_shuffle(spark, small):
     plan = _plan(JOBS["hourly_zone_revenue"](spark, small))
     assert "partial_sum" in plan and "partial_count" in plan
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_single_partition_steps_only_see_aggregates(spark, small, name):
+    """Any step that gathers rows into one partition reads a pre-aggregated summary."""
+    lines = _plan(JOBS[name](spark, small)).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            child = lines[i + 1]
+            assert any(op in child for op in ("HashAggregate", "SortAggregate",
+                                              "ObjectHashAggregate", "TakeOrdered")), (name, child)
