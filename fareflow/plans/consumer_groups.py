@@ -78,7 +78,8 @@ def ingest_unconsumed_rides(spark: SparkSession, data_dir: str,
     """Ride ingestion resumed from ``group_id``'s committed positions: unread messages only."""
     commits = _commits(spark, data_dir).where((F.col("group_id") == group_id)
                                               & (F.col("topic") == RIDES_TOPIC))
-    env = read_capture(spark, data_dir, RIDES, ["topic", "partition", "offset", "value"])
+    env = read_capture(spark, data_dir, RIDES, ["topic", "partition", "offset", "value"],
+                       spread=True)
     parts = ops.group_partitions(commits, env.select("topic", "partition", "offset"))
     fresh = ops.messages_from(env, ops.current_positions(parts)).drop("group_id")
     good = distinct_messages(accepted(decode_rides(fresh)).drop("value"))

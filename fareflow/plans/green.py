@@ -114,7 +114,7 @@ def global_sessions_from_file(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- topic green-trips
 
 def _green_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_capture(spark, data_dir, GREEN_MESSAGES, ENVELOPE_COLUMNS)
+    return read_capture(spark, data_dir, GREEN_MESSAGES, ENVELOPE_COLUMNS, spread=True)
 
 
 def window_events(spark: SparkSession, data_dir: str) -> DataFrame:

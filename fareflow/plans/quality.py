@@ -27,7 +27,8 @@ def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per envelope row: topic, partition, offset and its reject reason (NULL if good)."""
     frames = []
     for topic, table in CAPTURE_TABLES.items():
-        env = read_capture(spark, data_dir, table, ["topic", "partition", "offset", "value"])
+        env = read_capture(spark, data_dir, table, ["topic", "partition", "offset", "value"],
+                           spread=True)
         dec = _DECODERS[topic](env)
         frames.append(dec.select("topic", "partition", "offset", "reject_reason"))
     out = frames[0]
@@ -86,7 +87,7 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _accepted_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     env = read_capture(spark, data_dir, "ride_messages",
-                       ["topic", "partition", "offset", "value", "timestamp"])
+                       ["topic", "partition", "offset", "value", "timestamp"], spread=True)
     good = accepted(decode_rides(env)).drop("value")
     return distinct_messages(good.select("topic", "partition", "offset", "timestamp",
                                          "tpep_pickup_datetime"))
@@ -118,7 +119,7 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = _accepted_rides(spark, data_dir).select(
         "topic", "timestamp", F.col("tpep_pickup_datetime").alias("pickup_ms"))
     genv = read_capture(spark, data_dir, "green_trip_messages",
-                        ["topic", "partition", "offset", "value", "timestamp"])
+                        ["topic", "partition", "offset", "value", "timestamp"], spread=True)
     green = distinct_messages(accepted(decode_green_window(genv)).select(
         "topic", "partition", "offset", "timestamp", "event_timestamp"))
     green = green.select("topic", "timestamp",

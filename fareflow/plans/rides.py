@@ -105,7 +105,7 @@ def hourly_zone_revenue_from_file(spark: SparkSession, data_dir: str) -> DataFra
 # ---------------------------------------------------------------- topic rides
 
 def _ride_envelopes(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    return read_capture(spark, data_dir, RIDES, ENVELOPE_COLUMNS + (extra or []))
+    return read_capture(spark, data_dir, RIDES, ENVELOPE_COLUMNS + (extra or []), spread=True)
 
 
 def decoded_rides(spark: SparkSession, data_dir: str, only_accepted: bool = False) -> DataFrame:

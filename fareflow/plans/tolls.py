@@ -17,7 +17,7 @@ TOP_ROWS = 10
 
 
 def _toll_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_capture(spark, data_dir, TOLLS, ENVELOPE_COLUMNS)
+    return read_capture(spark, data_dir, TOLLS, ENVELOPE_COLUMNS, spread=True)
 
 
 def decode_toll_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,14 @@ CAPTURE_TABLES = {
 
 
 def read_capture(spark: SparkSession, data_dir: str, table: str,
-                 columns: list[str] | None = None) -> DataFrame:
-    """Envelope rows of one capture table (copies included), spread over the cluster."""
-    return spread_scan(spark, read_table(spark, data_dir, table, columns))
+                 columns: list[str] | None = None, spread: bool = False) -> DataFrame:
+    """Envelope rows of one capture table (copies included).
+
+    ``spread`` is for readers that decode every body (CPU-bound work before
+    the first shuffle); see ``spread_scan``.
+    """
+    df = read_table(spark, data_dir, table, columns)
+    return spread_scan(spark, df) if spread else df
 
 
 def spread_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
