@@ -291,3 +291,18 @@ def test_publishing_pipelines(spark, data_root, scratch):
     assert all(r.n == 1 for r in per_key)
     rejects = spark.read.parquet(os.path.join(scratch, "bank_rejects"))
     assert rejects.count() == bank.atm_request_rejects(spark, data_dir).count()
+
+
+def test_command_line_stream_and_run(spark, data_root, scratch, capsys):
+    from fareflow.__main__ import main
+    data_dir = os.path.join(data_root, "sf0.001")
+    pieces = _stage_batches(spark, data_dir, "ride_messages", os.path.join(scratch, "stage"))
+    source = os.path.join(scratch, "source")
+    _feed(pieces, source)
+    table = os.path.join(scratch, "table")
+    assert main(["stream", "hourly_zone_revenue", source, table, os.path.join(scratch, "cp"),
+                 "--once", "--max-files", "1"]) == 0
+    got = KeyedTable(table, ["window_start", "PULocationID"]).read(spark)
+    assert _rows(got) == _rows(rides.hourly_zone_revenue(spark, data_dir))
+    assert main(["list"]) == 0
+    assert "hourly_zone_revenue" in capsys.readouterr().out
