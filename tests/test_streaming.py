@@ -306,3 +306,19 @@ def test_command_line_stream_and_run(spark, data_root, scratch, capsys):
     assert _rows(got) == _rows(rides.hourly_zone_revenue(spark, data_dir))
     assert main(["list"]) == 0
     assert "hourly_zone_revenue" in capsys.readouterr().out
+
+
+def test_window_closes_only_when_the_watermark_reaches_its_end(spark, scratch):
+    base = dt.datetime(2024, 1, 1)
+    for times, want in (([10, 304], []), ([10, 305], [(0, 300, 1.0)])):
+        run = os.path.join(scratch, f"run-{times[-1]}")
+        source = os.path.join(run, "source")
+        _write_green_batches(spark, run, [[(times[0], 1)], [(times[1], 1)]], source)
+        sink = KeyedTable(os.path.join(run, "tips"), ["window_start", "window_end", "PULocationID"])
+        q = jobs.start_zone_tips(envelope_stream(spark, source, max_files_per_trigger=1), sink,
+                                 os.path.join(run, "checkpoint"), "5 minutes", available_now=True)
+        q.awaitTermination()
+        rows = sink.read(spark).collect() if os.path.exists(sink.path) else []
+        got = [(int((r.window_start - base).total_seconds()),
+                int((r.window_end - base).total_seconds()), r.total_tip) for r in rows]
+        assert got == want
