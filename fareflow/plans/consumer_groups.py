@@ -27,20 +27,34 @@ def _parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.group_partitions(_commits(spark, data_dir), bounds_src)
 
 
-def _text_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def _text_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     env = read_all_captures(spark, data_dir, ["topic", "partition", "offset", "value"])
-    msgs = distinct_messages(env)
-    return msgs.select("topic", "partition", "offset", F.col("value").cast("string").alias("value"))
-
-
-def _replay(spark: SparkSession, data_dir: str, positions: DataFrame) -> DataFrame:
-    out = ops.messages_from(_text_messages(spark, data_dir), positions)
+    return env.select("topic", "partition", "offset", F.col("value").cast("string").alias("value"))
+
+
+def _replay(spark: SparkSession, data_dir: str, positions: DataFrame,
+            filter_first: bool) -> DataFrame:
+    """Messages each group reads from ``positions``, one row per group and message.
+
+    With ``filter_first`` the position filter runs before deduplication, so
+    only the messages still to be read move through the dedupe shuffle (right
+    when positions are near the log end).  Otherwise messages are deduplicated
+    once and then fanned out to the groups (right when every group reads
+    everything).  Copies of a message stay identical after the join, so both
+    orders give the same rows.
+    """
+    env = _text_envelopes(spark, data_dir)
+    if filter_first:
+        out = distinct_messages(ops.messages_from(env, positions))
+    else:
+        out = ops.messages_from(distinct_messages(env), positions)
     return out.select("group_id", "topic", "partition", "offset", "value")
 
 
 def unconsumed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every group, the messages of its topic at or above its committed positions."""
-    return _replay(spark, data_dir, ops.current_positions(_parts(spark, data_dir)))
+    return _replay(spark, data_dir, ops.current_positions(_parts(spark, data_dir)),
+                   filter_first=True)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +74,8 @@ def earliest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_from_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of each group's topic, as read again after rewinding to the log start."""
-    return _replay(spark, data_dir, ops.earliest_positions(_parts(spark, data_dir)))
+    return _replay(spark, data_dir, ops.earliest_positions(_parts(spark, data_dir)),
+                   filter_first=False)
 
 
 def shifted_positions(spark: SparkSession, data_dir: str, n: int = DEFAULT_SHIFT) -> DataFrame:
@@ -70,7 +85,8 @@ def shifted_positions(spark: SparkSession, data_dir: str, n: int = DEFAULT_SHIFT
 
 def replay_shifted(spark: SparkSession, data_dir: str, n: int = DEFAULT_SHIFT) -> DataFrame:
     """Messages each group reads after moving its positions by ``n`` (default -2)."""
-    return _replay(spark, data_dir, ops.shifted_positions(_parts(spark, data_dir), n))
+    return _replay(spark, data_dir, ops.shifted_positions(_parts(spark, data_dir), n),
+                   filter_first=True)
 
 
 def ingest_unconsumed_rides(spark: SparkSession, data_dir: str,
