@@ -92,3 +92,26 @@ def test_published_green_trips_ingest_as_the_backfill(spark, data_dir):
     bodies = green.publish_green_trips(spark, data_dir)
     ingested = green_table_projection(accepted(decode_green_ingest(_as_envelopes(spark, bodies, "value"))))
     assert _multiset(ingested) == _multiset(green.green_trips_backfill(spark, data_dir))
+
+
+def test_window_counts_add_up_to_the_messages(spark, data_dir):
+    hourly = rides.hourly_zone_revenue(spark, data_dir).agg(F.sum("num_trips")).first()[0] or 0
+    assert hourly == rides.ingest_rides(spark, data_dir).count()
+    five = green.five_minute_zone_revenue(spark, data_dir).agg(F.sum("num_trips")).first()[0] or 0
+    timed = green.green_trips_source(spark, data_dir).where(F.col("event_timestamp").isNotNull())
+    assert five == timed.count()
+
+
+@pytest.mark.parametrize("name", ["hourly_zone_revenue", "global_sessions_by_zone", "lateness_labels",
+                                  "per_key_ordered_read", "assign_transaction_ids"])
+def test_results_do_not_depend_on_partitioning(spark, data_dir, name):
+    from fareflow.plans.catalog import JOBS
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = _multiset(JOBS[name](spark, data_dir))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = _multiset(JOBS[name](spark, data_dir))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
