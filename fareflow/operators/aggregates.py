@@ -13,8 +13,12 @@ from pyspark.sql.types import DecimalType
 
 
 def exact_sum(column: str, scale: int = 2) -> Column:
-    """Sum of ``column`` kept to ``scale`` decimals (DECIMAL); NULLs skipped, all-NULL gives NULL."""
-    return F.sum(F.col(column).cast(DecimalType(18, scale)))
+    """Sum of ``column`` kept to ``scale`` decimals (DECIMAL); NULLs skipped, all-NULL gives NULL.
+
+    Values are taken as DECIMAL(38, scale), so even absurd amounts are summed
+    exactly instead of failing the cast.
+    """
+    return F.sum(F.col(column).cast(DecimalType(38, scale)))
 
 
 def money_sum(column: str, scale: int = 2) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from fareflow.functions import json_messages as jm
 from fareflow.functions.lines import split_fields, trimmed_integer
 from fareflow.functions.timefmt import millis_to_instant, parse_ctime, parse_wallclock
-from fareflow.schemas import (GREEN_FIELDS, GREEN_WINDOW_FIELDS, RIDE_FIELDS, TRANSACTION_FIELDS,
-                              VEHICLE_TYPE_MAX_CHARS)
+from fareflow.schemas import (GREEN_FIELDS, GREEN_WINDOW_FIELDS, MONEY, RIDE_FIELDS,
+                              TRANSACTION_FIELDS, VEHICLE_TYPE_MAX_CHARS)
 
 
 def _seal(df: DataFrame, inputs: list[str]) -> DataFrame:
@@ -83,17 +83,25 @@ def decode_green_strict(messages: DataFrame) -> DataFrame:
     return jm.decode_json(messages, GREEN_FIELDS, strict=True)
 
 
+def fits_green_table():
+    """True when passenger_count is a whole INT and the money columns fit DECIMAL(18,2)."""
+    pc = F.col("passenger_count")
+    ok = pc.isNull() | ((pc == F.floor(pc)) & pc.try_cast("int").isNotNull())
+    for c in ("trip_distance", "tip_amount", "total_amount"):
+        ok = ok & (F.col(c).isNull() | F.col(c).try_cast(MONEY).isNotNull())
+    return ok
+
+
 def decode_green_ingest(messages: DataFrame) -> DataFrame:
     """Strict green decoding plus the typed-table rules.
 
-    passenger_count must be whole (``bad_value``), and both times must be
+    passenger_count must be a whole INT and money must fit DECIMAL(18,2)
+    (``bad_value``), and both times must be
     exactly ``yyyy-MM-dd HH:mm:ss`` real dates (``bad_time``).  Adds
     ``pickup_ts`` and ``dropoff_ts``.
     """
     out = decode_green_strict(messages)
-    pc = F.col("passenger_count")
-    out = _extend_reason(out, pc.isNotNull() & ((pc != F.floor(pc)) | pc.try_cast("int").isNull()),
-                         "bad_value")
+    out = _extend_reason(out, ~fits_green_table(), "bad_value")
     out = out.withColumn("pickup_ts", parse_wallclock(F.col("lpep_pickup_datetime"))) \
              .withColumn("dropoff_ts", parse_wallclock(F.col("lpep_dropoff_datetime")))
     out = _extend_reason(out, F.col("pickup_ts").isNull() | F.col("dropoff_ts").isNull(),

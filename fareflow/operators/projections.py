@@ -89,19 +89,21 @@ def green_table_projection(green: DataFrame, keep: tuple[str, ...] = ()) -> Data
     """Strictly decoded green trips -> ``green_trips`` table rows.
 
     Zones are renamed, passenger_count becomes INT and money is kept to cents,
-    half up.  Expects ``pickup_ts`` and ``dropoff_ts`` from the ingest decoder;
+    half up.  The decoders reject values that do not fit these types, so the
+    casts only yield NULL on rows carried along as rejects.  Expects
+    ``pickup_ts`` and ``dropoff_ts`` from the ingest decoder;
     ``keep`` names extra columns to carry along (such as ``reject_reason``).
     """
     return green.select(
         *keep,
         truncate_to_second(F.col("pickup_ts")).alias("lpep_pickup_datetime"),
         truncate_to_second(F.col("dropoff_ts")).alias("lpep_dropoff_datetime"),
-        F.col("PULocationID").cast("int").alias("pickup_location_id"),
-        F.col("DOLocationID").cast("int").alias("dropoff_location_id"),
-        F.col("passenger_count").cast("int").alias("passenger_count"),
-        F.col("trip_distance").cast(MONEY).alias("trip_distance"),
-        F.col("tip_amount").cast(MONEY).alias("tip_amount"),
-        F.col("total_amount").cast(MONEY).alias("total_amount"),
+        F.col("PULocationID").try_cast("int").alias("pickup_location_id"),
+        F.col("DOLocationID").try_cast("int").alias("dropoff_location_id"),
+        F.col("passenger_count").try_cast("int").alias("passenger_count"),
+        F.col("trip_distance").try_cast(MONEY).alias("trip_distance"),
+        F.col("tip_amount").try_cast(MONEY).alias("tip_amount"),
+        F.col("total_amount").try_cast(MONEY).alias("total_amount"),
     )
 
 

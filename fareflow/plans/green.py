@@ -9,7 +9,7 @@ from fareflow.functions import json_messages as jm
 from fareflow.functions.timefmt import format_wallclock, parse_wallclock, truncate_to_second
 from fareflow.operators.aggregates import exact_sum, money_sum
 from fareflow.operators.decoding import (accepted, decode_green_ingest, decode_green_strict,
-                                         decode_green_window, rejected)
+                                         decode_green_window, fits_green_table, rejected)
 from fareflow.operators.projections import (encode_green_trip, fill_nulls_zero,
                                             green_table_projection, reject_null)
 from fareflow.operators.projections import green_trip_projection as _green_projection
@@ -85,14 +85,12 @@ def five_minute_zone_revenue_from_file(spark: SparkSession, data_dir: str) -> Da
 def green_trips_backfill_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ``green_trips`` rows from the file plus rejects, as publish + strict ingest give.
 
-    Times are cut to whole seconds, NULL numbers become 0 and a fractional
-    passenger count is rejected (``bad_value``).
+    Times are cut to whole seconds, NULL numbers become 0, and a fractional
+    passenger count or an amount beyond DECIMAL(18,2) is rejected (``bad_value``).
     """
     rows = _publishable_green(spark, data_dir)
-    pc = F.col("passenger_count")
-    not_whole = (pc != F.floor(pc)) | pc.try_cast("int").isNull()
     rows = rows.withColumn("reject_reason", F.coalesce(
-        F.col("reject_reason"), F.when(not_whole, F.lit("bad_value"))))
+        F.col("reject_reason"), F.when(~fits_green_table(), F.lit("bad_value"))))
     rows = rows.withColumn("pickup_ts", F.col("lpep_pickup_datetime")) \
                .withColumn("dropoff_ts", F.col("lpep_dropoff_datetime"))
     return green_table_projection(rows, keep=("reject_reason",))
