@@ -300,3 +300,15 @@ def test_unpositioned_partition_reads_from_start(spark):
 def test_accepted_keeps_only_good_rows(spark):
     rows = [(0, 0, '{"PULocationID": 1, "tpep_pickup_datetime": 1}', 1), (0, 1, "oops", 1)]
     assert accepted(decode_rides(envelopes(spark, "rides", rows))).count() == 1
+
+
+def test_absurd_amounts_neither_crash_nor_vanish(spark):
+    # amounts made up for the test: far beyond DECIMAL(18,2)
+    rides_env = envelopes(spark, "rides", [
+        (0, 0, '{"PULocationID": 1, "total_amount": 1e20, "tpep_pickup_datetime": 1704067200000}', 1),
+        (0, 1, '{"PULocationID": 1, "total_amount": 2.5, "tpep_pickup_datetime": 1704067200000}', 1)])
+    good = accepted(decode_rides(rides_env))
+    total = good.groupBy("PULocationID").agg(money_sum("total_amount").alias("s")).first().s
+    assert total == 1e20 + 2.5
+    green_env = envelopes(spark, "green-trips", [(0, 0, _green().replace("14.305", "1e20"), 1)])
+    assert decode_green_ingest(green_env).first().reject_reason == "bad_value"
