@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from fareflow.schemas import BIGINT, DOUBLE, INT, TEXT
 
 BOM = "\ufeff"  # byte-order mark
-_NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _CAST_TYPE = {INT: "int", BIGINT: "bigint", DOUBLE: "double", TEXT: "string"}
 
 
@@ -43,25 +42,34 @@ def _path(name: str) -> str:
     return f"$.{name}" if name.replace("_", "").isalnum() else "$['" + name.replace("'", "\\'") + "']"
 
 
+_INTEGRAL_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+_FRACTIONAL_KINDS = ["FLOAT", "DOUBLE"]
+
+
 def _field_facts(raw: Column, kind: str, strict: bool, i: int) -> list[Column]:
-    """Columns ``_v{i}`` (value read) and ``_ok{i}`` (readable) of one extracted field.
+    """Columns ``_v{i}`` (the value read, NULL if unreadable) and ``_k{i}`` (JSON kind allowed).
 
     ``raw`` is the field's sub-VARIANT (SQL NULL when the field is missing).
     """
     type_name = F.schema_of_variant(raw)
-    numeric = type_name.rlike(_NUMERIC_KIND)
+    integral = type_name.isin(*_INTEGRAL_KINDS)
+    numeric = integral | type_name.isin(*_FRACTIONAL_KINDS) | type_name.startswith("DECIMAL")
     is_text = type_name == F.lit("STRING")
     kind_ok = numeric if strict else (numeric | is_text)
     if kind == TEXT:
         value = F.when(is_text, F.try_variant_get(raw, "$", "string"))
-        return [value.alias(f"_v{i}"), is_text.alias(f"_ok{i}")]
+        return [value.alias(f"_v{i}"), is_text.alias(f"_k{i}")]
     if kind == DOUBLE:
-        value = F.try_variant_get(raw, "$", "double")
-        return [value.alias(f"_v{i}"), (kind_ok & value.isNotNull()).alias(f"_ok{i}")]
+        value = F.when(kind_ok, F.try_variant_get(raw, "$", "double"))
+        return [value.alias(f"_v{i}"), kind_ok.alias(f"_k{i}")]
+    # Whole numbers: a JSON integer is read directly (range checked by the cast);
+    # decimals, doubles and numeric text go through an exact decimal so that
+    # 132.0 is accepted and 1.5 is not.
+    target = _CAST_TYPE[kind]
     exact = F.try_variant_get(raw, "$", "decimal(38,9)")
-    value = exact.try_cast(_CAST_TYPE[kind])
-    return [value.alias(f"_v{i}"),
-            (kind_ok & (exact == F.floor(exact)) & value.isNotNull()).alias(f"_ok{i}")]
+    value = (F.when(integral, F.try_variant_get(raw, "$", target))
+              .when(kind_ok, F.when(exact == F.floor(exact), exact.try_cast(target))))
+    return [value.alias(f"_v{i}"), kind_ok.alias(f"_k{i}")]
 
 
 def decode_json(df: DataFrame, fields: list[tuple[str, str]], strict: bool,
@@ -104,7 +112,8 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], strict: bool,
                            *facts)
     bad_value, missing = F.lit(False), F.lit(False)
     for i in range(len(fields)):
-        bad_value = bad_value | (F.col(f"_present{i}") & ~F.coalesce(F.col(f"_ok{i}"), F.lit(False)))
+        readable = F.col(f"_k{i}") & F.col(f"_v{i}").isNotNull()
+        bad_value = bad_value | (F.col(f"_present{i}") & ~F.coalesce(readable, F.lit(False)))
         missing = missing | F.col(f"_missing{i}")
     reason = F.when(F.col("_no_body"), F.lit("null_body")) \
               .when(~F.col("_is_object"), F.lit("not_json"))
@@ -112,11 +121,11 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], strict: bool,
         reason = reason.when(missing, F.lit("missing_field")) \
                        .when(F.col("_n_keys") != F.lit(len(fields)), F.lit("extra_field"))
     reason = reason.when(bad_value, F.lit("bad_value"))
-    facts_kept = [f"_v{i}" for i in range(len(fields))] + [f"_ok{i}" for i in range(len(fields))]
+    facts_kept = [f"_v{i}" for i in range(len(fields))] + [f"_k{i}" for i in range(len(fields))]
     staged = staged.select(*keep, *facts_kept, reason.alias("reject_reason"))
     decoded = [F.col("reject_reason")]
     for i, (name, _) in enumerate(fields):
-        value = F.when(F.col(f"_ok{i}"), F.col(f"_v{i}"))
+        value = F.when(F.col(f"_k{i}"), F.col(f"_v{i}"))
         if null_rejected:
             value = F.when(F.col("reject_reason").isNull(), value)
         decoded.append(value.alias(prefix + name))
