@@ -81,4 +81,5 @@ JOBS: dict[str, Job] = {
     "redelivery_report": quality.redelivery_report,
     "lateness_labels": quality.lateness_labels,
     "late_arrival_profile": quality.late_arrival_profile,
+    "trip_file_quality": quality.trip_file_quality,
 }

@@ -11,6 +11,7 @@ from fareflow.functions.timefmt import (epoch_aligned_start, instant_to_utc_wall
 from fareflow.operators.decoding import (accepted, decode_green_ingest, decode_green_window,
                                          decode_rides, decode_tolls, decode_transactions)
 from fareflow.operators.ranking import previous_value, running_max_before
+from fareflow.sources.files import read_table
 from fareflow.sources.topics import CAPTURE_TABLES, distinct_messages, read_capture
 
 # Ingest rules applied per topic when counting accepted and rejected messages.
@@ -133,3 +134,35 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.count(F.lit(1)).alias("messages"),
                    F.count_if(F.col("_delay") > WATERMARK_SLACK_MS).alias("late"),
                    F.max("_delay").alias("max_delay_ms"))
+
+
+# Trip files and their pickup / dropoff columns.
+_TRIP_FILES = [
+    ("yellow", "yellow_trip_file", "tpep_pickup_datetime", "tpep_dropoff_datetime"),
+    ("green", "green_trip_file", "lpep_pickup_datetime", "lpep_dropoff_datetime"),
+]
+
+
+def trip_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip file: rows and the defects a publisher must handle before sending.
+
+    NULL pickup or dropoff (rows that cannot be published), NULL passenger
+    count (sent as 0), negative totals (refunds, kept), dropoff before pickup,
+    and exact repeated rows (copies beyond the first).  Repeats are counted
+    by grouping on every column with a map-side combine.
+    """
+    frames = []
+    for source, table, pickup, dropoff in _TRIP_FILES:
+        df = read_table(spark, data_dir, table)
+        counts = df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col(pickup).isNull()).alias("null_pickup"),
+            F.count_if(F.col(dropoff).isNull()).alias("null_dropoff"),
+            F.count_if(F.col("passenger_count").isNull()).alias("null_passenger_count"),
+            F.count_if(F.col("total_amount") < 0).alias("negative_total"),
+            F.count_if(F.col(dropoff) < F.col(pickup)).alias("dropoff_before_pickup"))
+        repeats = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")) \
+                    .select(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint")).scalar()
+        frames.append(counts.select(F.lit(source).alias("source"), "*",
+                                    repeats.alias("repeated_rows")))
+    return frames[0].unionByName(frames[1])
