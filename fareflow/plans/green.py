@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -210,7 +211,8 @@ def zone_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessions_by_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream-wide sessions per zone with their duration, ranked busiest first (ties share)."""
-    sessions = global_sessions_by_zone(spark, data_dir)
+    # Read twice (the rows and the rank summary); one row per session and zone.
+    sessions = global_sessions_by_zone(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     ranked = rank_by_value(sessions, "num_trips", "trip_rank")
     return ranked.select("PULocationID", "num_trips", "window_start", "window_end",
                          (F.col("window_end") - F.col("window_start")).alias("session_duration"),
