@@ -1,9 +1,11 @@
 """Idempotent sinks for ``foreachBatch``.
 
 Structured Streaming may hand the same micro-batch to ``foreachBatch`` twice
-(after a failure between writing and committing).  Both sinks here write a
-batch to a folder named by its batch id with mode ``overwrite``, so a
-redelivered batch replaces its own earlier copy and is never added twice.
+(after a failure between writing and committing); the second delivery holds
+the same rows.  The Parquet sinks never delete or overwrite anything: every
+delivery is written once to its own folder ``batch_id=<b>/attempt=<t>`` and
+readers take exactly one attempt per batch, so a batch delivered twice is
+counted once.
 
 * ``AppendTable``: every row ever written, once.
 * ``KeyedTable``: one row per key; a later batch replaces the values of the
@@ -18,33 +20,54 @@ them (recording the batch id) or one ``MERGE`` replaces the keyed rows.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
+
+
+def _attempt_folder(base: str, batch_id: int) -> str:
+    """A new folder for one delivery of ``batch_id`` (attempts sort by time)."""
+    return os.path.join(base, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={time.time_ns()}")
+
+
+def _one_attempt_per_batch(rows: DataFrame, batch_cols: list[str]) -> DataFrame:
+    """Rows of the latest attempt of every batch.
+
+    The choice is made on the small table of (batch, attempt) pairs and
+    applied with a semi-join on partition columns, so Spark can prune the
+    other attempts' files instead of reading them.
+    """
+    attempts = rows.select(*batch_cols, ATTEMPT_COLUMN).distinct() \
+                   .groupBy(*batch_cols).agg(F.max(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    return rows.join(attempts, on=batch_cols + [ATTEMPT_COLUMN], how="left_semi")
 
 
 class AppendTable:
-    """Append-only Parquet table written once per micro-batch."""
+    """Append-only Parquet table written once per micro-batch delivery."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
+        batch.write.mode("errorifexists").parquet(_attempt_folder(self.path, batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(BATCH_COLUMN)
+        rows = _one_attempt_per_batch(spark.read.parquet(self.path), [BATCH_COLUMN])
+        return rows.drop(BATCH_COLUMN, ATTEMPT_COLUMN)
 
 
 class KeyedTable:
     """Parquet table keyed by ``keys``; the latest write of a key wins.
 
-    Writes go to ``run=<r>/batch_id=<b>``.  Within one streaming query batch
-    ids increase; a rebuild from the start of the topic (a new checkpoint,
-    batch ids from 0 again) uses the next run number, so its totals replace
-    everything the earlier run wrote for the same keys.
+    Writes go to ``run=<r>/batch_id=<b>/attempt=<t>``.  Within one streaming
+    query batch ids increase; a rebuild from the start of the topic (a new
+    checkpoint, batch ids from 0 again) uses the next run number, so its totals
+    replace everything the earlier run wrote for the same keys.  Two attempts
+    of one batch hold the same rows, so whichever is read gives the same table.
     """
 
     def __init__(self, path: str, keys: list[str], run: int = 0):
@@ -61,19 +84,19 @@ class KeyedTable:
         return KeyedTable(self.path, self.keys, 0 if runs is None else int(runs) + 1)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(
-            os.path.join(self.path, f"run={self.run}", f"{BATCH_COLUMN}={batch_id}"))
+        batch.write.mode("errorifexists").parquet(
+            _attempt_folder(os.path.join(self.path, f"run={self.run}"), batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Current table: for each key, the row of the latest run and batch.
+        """Current table: for each key, the row of the latest run, batch and attempt.
 
         A shuffle on the key; a key lives in few batches, so no group is large.
         """
         rows = spark.read.parquet(self.path)
-        latest = Window.partitionBy(*self.keys).orderBy(F.col("run").desc(),
-                                                        F.col(BATCH_COLUMN).desc())
+        latest = Window.partitionBy(*self.keys).orderBy(
+            F.col("run").desc(), F.col(BATCH_COLUMN).desc(), F.col(ATTEMPT_COLUMN).desc())
         return (rows.withColumn("_rank", F.row_number().over(latest))
-                    .where(F.col("_rank") == 1).drop("_rank", "run", BATCH_COLUMN))
+                    .where(F.col("_rank") == 1).drop("_rank", "run", BATCH_COLUMN, ATTEMPT_COLUMN))
 
 
 def _quote(name: str) -> str:
