@@ -24,7 +24,7 @@ _DECODERS = {
 WATERMARK_SLACK_MS = 5000
 
 
-def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per envelope row: topic, partition, offset and its reject reason (NULL if good)."""
     frames = []
     for topic, table in CAPTURE_TABLES.items():
@@ -41,7 +41,7 @@ def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _per_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct message with its copy count and reason."""
     # Copies of a message share its reason, so grouping by it splits no message.
-    return _verdicts(spark, data_dir).groupBy("topic", "partition", "offset", "reject_reason") \
+    return _outcomes(spark, data_dir).groupBy("topic", "partition", "offset", "reject_reason") \
         .agg(F.count(F.lit(1)).alias("copies"))
 
 

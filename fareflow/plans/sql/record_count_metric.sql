@@ -6,7 +6,7 @@ WITH
 -- include _tolls
 ,
 -- include _bank
-, verdicts AS (
+, outcomes AS (
   SELECT topic, reason FROM ride_dec
   UNION ALL SELECT topic, reason FROM gs_dec
   UNION ALL SELECT topic, reason FROM toll_dec
@@ -21,5 +21,5 @@ envelopes AS (
 SELECT v.topic, e.rows_read, count(*) AS messages,
        count(*) FILTER (WHERE reason IS NULL) AS accepted,
        count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
-FROM verdicts v JOIN envelopes e USING (topic)
+FROM outcomes v JOIN envelopes e USING (topic)
 GROUP BY v.topic, e.rows_read

@@ -6,13 +6,13 @@ WITH
 -- include _tolls
 ,
 -- include _bank
-, verdicts AS (
+, outcomes AS (
   SELECT topic, reason FROM ride_dec
   UNION ALL SELECT topic, reason FROM gs_dec
   UNION ALL SELECT topic, reason FROM toll_dec
   UNION ALL SELECT topic, reason FROM bank_dec
 )
 SELECT topic, reason, count(*) AS messages
-FROM verdicts
+FROM outcomes
 WHERE reason IS NOT NULL
 GROUP BY ALL

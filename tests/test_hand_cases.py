@@ -132,6 +132,7 @@ def test_strict_ride_decoding(spark):
 # -- green decoding
 
 def _green(pick="2024-01-01 00:00:07", drop="2024-01-01 00:12:30", pc="1.0", extra=""):
+    """A green trip message body, made up for the tests."""
     p = "null" if pick is None else f'"{pick}"'
     return ('{"lpep_pickup_datetime": %s, "lpep_dropoff_datetime": "%s", "PULocationID": 74, '
             '"DOLocationID": 42, "passenger_count": %s, "trip_distance": 1.8, "tip_amount": 2.0, '
@@ -255,6 +256,7 @@ def test_split_keyed_line_at_first_colon(spark):
 # -- consumer groups: the lab walkthrough of two partitions
 
 def _walkthrough(spark):
+    """Two partitions of ATM messages and a group's commits, made up for the tests."""
     p0 = [100, 200, 201, 103, 104, 105, 106]
     p1 = [101, 102, 202, 203, 204]
     rows = [(0, i, '{"atm_id": %d, "trans_id": %d}' % (t // 100, t), i) for i, t in enumerate(p0)]

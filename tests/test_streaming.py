@@ -99,6 +99,7 @@ def test_ingest_stream_equals_batch(spark, data_root, scratch):
 
 
 def _green_body(seconds, zone):
+    """A green trip message body at ``seconds`` after 2024-01-01, made up for the tests."""
     t = dt.datetime(2024, 1, 1) + dt.timedelta(seconds=seconds)
     return ('{"lpep_pickup_datetime": "%s", "PULocationID": %d, "tip_amount": 1.0, '
             '"total_amount": 2.0}' % (t.strftime("%Y-%m-%d %H:%M:%S"), zone))
