@@ -20,9 +20,18 @@ def empty_dir(spark, data_root, tmp_path_factory):
     return folder
 
 
+# Reports with one row per input file whatever the file holds.
+PER_FILE_REPORTS = {"trip_file_quality"}
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_on_empty_tables(spark, data_root, empty_dir, name):
     full = JOBS[name](spark, os.path.join(data_root, "sf0.001"))
     empty = JOBS[name](spark, empty_dir)
     assert empty.columns == full.columns
-    assert empty.count() == 0
+    if name in PER_FILE_REPORTS:
+        rows = empty.collect()
+        assert len(rows) == full.count()
+        assert all(v == 0 for r in rows for k, v in r.asDict().items() if k != "source")
+    else:
+        assert empty.count() == 0
