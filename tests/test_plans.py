@@ -68,3 +68,15 @@ def test_single_partition_steps_only_see_aggregates(spark, small, name):
             child = lines[i + 1]
             assert any(op in child for op in ("HashAggregate", "SortAggregate",
                                               "ObjectHashAggregate", "TakeOrdered")), (name, child)
+
+
+@pytest.mark.parametrize("name,schema_name", [
+    ("ingest_rides", "PROCESSED_EVENTS"), ("ingest_unconsumed_rides", "PROCESSED_EVENTS"),
+    ("ingest_green_trips", "GREEN_TRIPS_TABLE"), ("green_trips_backfill", "GREEN_TRIPS_TABLE"),
+    ("ingest_tolls", "LIVE_TOLL_TABLE"), ("hourly_zone_revenue", "ZONE_REVENUE"),
+    ("five_minute_zone_revenue", "ZONE_REVENUE"), ("hourly_zone_revenue_from_file", "ZONE_REVENUE")])
+def test_typed_tables_have_their_declared_columns(spark, small, name, schema_name):
+    from fareflow import schemas
+    want = [(f.name, f.dataType) for f in getattr(schemas, schema_name).fields]
+    got = [(f.name, f.dataType) for f in JOBS[name](spark, small).schema.fields]
+    assert got == want
