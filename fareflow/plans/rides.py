@@ -1,5 +1,8 @@
 """Yellow taxi jobs: the trip file, the ``rides`` topic and its hourly revenue.
 
+Also the raw reader of all four topics (``raw_topic_source``), which the ride
+ingestion starts from.
+
 Every function takes ``(spark, data_dir)``, where ``data_dir`` holds the
 Parquet tables, and returns a lazy DataFrame.
 """
