@@ -1,4 +1,4 @@
-"""fareflow: taxi, toll and ATM event pipelines on Spark.
+"""fareflow: taxi, toll and ATM event jobs on Spark.
 
 The library turns monthly trip files and topic captures (the envelope rows a
 topic reader receives) into typed tables, windowed revenue and tip totals,

@@ -1,9 +1,8 @@
-"""End-to-end publishing pipelines: files and requests into topics, with quarantine.
+"""End-to-end publishing: trip files and ATM requests into topics, with quarantine.
 
-Each pipeline writes: the messages to a topic kept as a capture table
+Each function writes the messages to a topic kept as a capture table
 (``fareflow.sources.publish``) and the rows it cannot send to a reject table.
-It returns how many messages were sent.  The streaming ingestion pipelines
-are the runners in ``fareflow.streaming.jobs``.
+The streaming ingestion side is the runners in ``fareflow.streaming.jobs``.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ def _write_rejects(df: DataFrame, path: str | None) -> None:
         df.write.mode("append").parquet(path)
 
 
-def publish_rides_pipeline(spark: SparkSession, data_dir: str, topic_path: str,
+def publish_rides_to_topic(spark: SparkSession, data_dir: str, topic_path: str,
                            rejects_path: str | None = None,
                            num_partitions: int = DEFAULT_PARTITIONS) -> int:
     """Yellow trip file -> zero-filled ride messages on topic ``rides``; NULL pickups rejected."""
@@ -34,7 +33,7 @@ def publish_rides_pipeline(spark: SparkSession, data_dir: str, topic_path: str,
     return append_to_topic_table(spark, bodies, topic_path, "rides", num_partitions).sent
 
 
-def publish_green_trips_pipeline(spark: SparkSession, data_dir: str, topic_path: str,
+def publish_green_trips_to_topic(spark: SparkSession, data_dir: str, topic_path: str,
                                  rejects_path: str | None = None,
                                  num_partitions: int = DEFAULT_PARTITIONS) -> int:
     """Green trip file -> messages with text times on topic ``green-trips``; rows without times rejected."""
@@ -43,7 +42,7 @@ def publish_green_trips_pipeline(spark: SparkSession, data_dir: str, topic_path:
     return append_to_topic_table(spark, bodies, topic_path, "green-trips", num_partitions).sent
 
 
-def atm_round_trip_pipeline(spark: SparkSession, data_dir: str, topic_path: str,
+def atm_round_trip_to_topic(spark: SparkSession, data_dir: str, topic_path: str,
                             rejects_path: str | None = None,
                             num_partitions: int = 2) -> DataFrame:
     """ATM requests -> numbered transactions keyed by ATM on ``bank_branch`` -> read back as text.

@@ -276,13 +276,13 @@ def test_ingestion_resumes_from_committed_positions(spark, data_root, scratch):
     assert {r.partition: r.position for r in latest} == {p: ends[p] for p in {r.partition for r in latest}}
 
 
-def test_publishing_pipelines(spark, data_root, scratch):
-    from fareflow.plans import bank, green, pipelines
+def test_publishing_to_topics(spark, data_root, scratch):
+    from fareflow.plans import bank, green, publishing
     data_dir = os.path.join(data_root, "sf0.001")
-    sent = pipelines.publish_green_trips_pipeline(spark, data_dir, os.path.join(scratch, "green"),
+    sent = publishing.publish_green_trips_to_topic(spark, data_dir, os.path.join(scratch, "green"),
                                                   os.path.join(scratch, "green_rejects"))
     assert sent == green.publish_green_trips(spark, data_dir).count()
-    back = pipelines.atm_round_trip_pipeline(spark, data_dir, os.path.join(scratch, "bank"),
+    back = publishing.atm_round_trip_to_topic(spark, data_dir, os.path.join(scratch, "bank"),
                                              os.path.join(scratch, "bank_rejects"))
     parsed = back.select(F.get_json_object("text", "$.atm_id").cast("int").alias("atm_id"),
                          F.get_json_object("text", "$.trans_id").cast("long").alias("trans_id"))
