@@ -23,7 +23,8 @@ from fareflow.operators.projections import fill_nulls_zero as _fill
 from fareflow.operators.projections import ride_projection as _ride
 from fareflow.operators.windows import HOUR, zone_revenue
 from fareflow.schemas import YELLOW_PUBLISH_COLUMNS
-from fareflow.sources.files import read_table
+from fareflow.sources.files import parquet_scan as _scan
+from fareflow.sources.files import read_table, table_path
 from fareflow.sources.topics import distinct_messages, published_after, read_capture
 from fareflow.sources.topics import raw_topic_source as _raw_topic_source
 from fareflow.sources.topics import read_from_earliest as _read_from_earliest
@@ -37,7 +38,7 @@ ENVELOPE_COLUMNS = ["topic", "partition", "offset", "value"]
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five columns the ride publisher reads; no other column is scanned."""
-    return read_table(spark, data_dir, YELLOW, YELLOW_PUBLISH_COLUMNS)
+    return _scan(spark, table_path(data_dir, YELLOW), YELLOW_PUBLISH_COLUMNS)
 
 
 def fill_nulls_zero(spark: SparkSession, data_dir: str) -> DataFrame:
