@@ -314,3 +314,15 @@ def test_absurd_amounts_neither_crash_nor_vanish(spark):
     assert total == 1e20 + 2.5
     green_env = envelopes(spark, "green-trips", [(0, 0, _green().replace("14.305", "1e20"), 1)])
     assert decode_green_ingest(green_env).first().reject_reason == "bad_value"
+
+
+def test_redelivered_copy_counts_once_and_retry_counts_again(spark):
+    from fareflow.functions.timefmt import millis_to_utc_wallclock
+    from fareflow.sources.topics import distinct_messages
+    # one message, its redelivered envelope, and a producer retry at the next offset (made up)
+    body = '{"PULocationID": 7, "total_amount": 10.0, "tpep_pickup_datetime": 1704067200000}'
+    env = envelopes(spark, "rides", [(0, 5, body, 1), (0, 5, body, 1), (0, 6, body, 2)])
+    good = distinct_messages(accepted(decode_rides(env)).drop("value", "event_timestamp"))
+    events = good.withColumn("pickup", millis_to_utc_wallclock(F.col("tpep_pickup_datetime")))
+    row = zone_revenue(events, "pickup", HOUR).first()
+    assert (row.PULocationID, row.num_trips, row.total_revenue) == (7, 2, 20.0)
