@@ -55,7 +55,7 @@ def top_scores(queries: DataFrame, candidates: DataFrame, k: int = TOP, lists: i
         part = F.ceil(width / lists).cast("int")
         return (table.withColumn("list", F.explode(F.sequence(F.lit(0), F.lit(lists - 1))))
                 .withColumn("vector", F.slice("vector", F.col("list") * part + 1, part))
-                .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+                .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
 
     block = ["query_block", "candidate_block", "list"]
