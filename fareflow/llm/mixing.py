@@ -25,7 +25,7 @@ from fareflow.llm.tables import read_table, written
 TARGETS = {"good": 0.88, "poor": 0.12, "toxic": 0.0}
 #: Labelled documents the classifier is trained on, at most about so many.
 SAMPLE = 20_000
-FEATURES = 1 << 15
+FEATURES = 1 << 16
 #: The fit ends when all shares are this close to the best reachable, or after STEPS.
 TOLERANCE = 1e-4
 STEPS = 60
@@ -55,7 +55,8 @@ def domain_posteriors(documents: DataFrame, labels: DataFrame) -> DataFrame:
                                              equal.alias("posterior"))
     model = Pipeline(stages=[
         words, HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(regParam=0.001, maxIter=30, family="multinomial")]).fit(sample)
+        LogisticRegression(regParam=0.003, elasticNetParam=1.0, maxIter=20,
+                                                    family="multinomial")]).fit(sample)
     known = model.stages[-1].numClasses
     posterior = F.concat(vector_to_array("probability"),
                          F.array_repeat(F.lit(0.0), max(0, len(TARGETS) - known)))
@@ -63,27 +64,31 @@ def domain_posteriors(documents: DataFrame, labels: DataFrame) -> DataFrame:
         "doc_id", F.size("words").cast("bigint").alias("n_words"), posterior.alias("posterior"))
 
 
-def _rates(posteriors: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
-    """Rates after the given steps down the gradient, from 1 each and never below 0."""
-    rates = np.ones(len(posteriors))
-    for step in steps:
-        rates = np.maximum(0.0, rates - posteriors @ step)
-    return rates
+def _rates(posteriors: np.ndarray, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Rates after the given steps down the gradient, from 1 each and never below 0.
+
+    The second array is where the next gradient is taken: ahead of the rates by momentum.
+    """
+    rates = ahead = np.ones(len(posteriors))
+    for number, step in enumerate(steps):
+        before, rates = rates, np.maximum(0.0, ahead - posteriors @ step)
+        ahead = rates + number / (number + 3) * (rates - before)
+    return rates, ahead
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def fit_rates(documents: DataFrame, targets: list[float]) -> DataFrame:
+def fit_rates(documents: DataFrame, targets: list[float | None]) -> DataFrame:
     """``documents`` (doc_id, n_words, posterior) with the fitted rate of each.
 
     Over all documents, sum(rate * n_words * posterior) comes as close to ``targets``
-    times all words as rates from 0 up allow.  A rate states how often a document is to
+    times all words as rates from 0 up allow; a target of None is what the domain has now.  A rate states how often a document is to
     be used on average.  A document's rate follows from its posterior and the steps taken,
     so no rates are stored between steps.
     """
-    width, wanted = len(targets), np.array(targets, float)
+    width, wanted = len(targets), None
     total = documents.agg(F.sum("n_words")).head()[0] or 0
     steps: list[np.ndarray] = []
 
@@ -91,13 +96,16 @@ def fit_rates(documents: DataFrame, targets: list[float]) -> DataFrame:
         sums = np.zeros(width)
         for batch in batches:
             shares = _matrix(batch.column("posterior"), width)
-            sums += (_rates(shares, steps) * batch.column("n_words").to_numpy()) @ shares
+            sums += (_rates(shares, steps)[1] * batch.column("n_words").to_numpy()) @ shares
         yield pa.RecordBatch.from_arrays([pa.array(range(width), pa.int32()), pa.array(sums)], ["domain", "words"])
 
     last = None
     while total and len(steps) < STEPS:
         sums = documents.mapInArrow(summed, "domain int, words double").groupBy("domain").agg(F.sum("words"))
-        error = np.array([words for _, words in sorted(sums.collect())]) / total - wanted
+        shares = np.array([words for _, words in sorted(sums.collect())]) / total
+        if wanted is None:
+            wanted = np.array([share if target is None else target for share, target in zip(shares, targets)])
+        error = shares - wanted
         if np.abs(error).max() < TOLERANCE or last is not None and np.abs(error - last).max() < TOLERANCE / 10:
             break
         steps.append(error)
@@ -105,14 +113,17 @@ def fit_rates(documents: DataFrame, targets: list[float]) -> DataFrame:
 
     def rated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rates = _rates(_matrix(batch.column("posterior"), width), steps)
+            rates = _rates(_matrix(batch.column("posterior"), width), steps)[0]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates)], [*batch.schema.names, "rate"])
 
     return documents.mapInArrow(rated, documents.select("*").schema.add("rate", "double"))
 
 
-def mix(documents: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
-    """doc_id, n_words, posterior and rate of every document; ``targets`` are token shares."""
+def mix(documents: DataFrame, labels: DataFrame, targets: dict[str, float | None] = TARGETS) -> DataFrame:
+    """doc_id, n_words, posterior and rate of every document.
+
+    ``targets`` are shares of all words by domain; None leaves a domain at its share.
+    """
     posteriors = written(domain_posteriors(documents, labels), "posteriors")
     return fit_rates(posteriors, [targets[name] for name in TARGETS])
 
