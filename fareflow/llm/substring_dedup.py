@@ -145,9 +145,8 @@ def _by_document(spans: DataFrame, *columns: str) -> DataFrame:
         F.collect_list(F.struct(*columns)).alias("spans"))
 
 
-def _with_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` with the word ranges to remove in ``spans`` (begin, end)."""
-    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+def _repeats(texts: DataFrame) -> DataFrame:
+    """Word ranges to remove from ``texts`` (doc_id, text): owner and its spans (begin, end)."""
     segments = written(_shared_segments(texts), "segments")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,8 +225,12 @@ def repeat_summary(documents: DataFrame) -> DataFrame:
 
 
 def _removed(documents: DataFrame, columns: list[str], digest: bool) -> DataFrame:
-    repeats = _with_repeats(documents)
-    rows = documents.join(repeats, F.col("doc_id") == F.col("owner"), "left").select(*columns, "text", "spans")
+    documents = documents.select(*columns, "text")
+    # The same shuffle of the texts serves the search for repeats and their removal.
+    numbered = documents.where("doc_id is not null")
+    repeats = _repeats(numbered.select("doc_id", "text"))
+    rows = (numbered.join(repeats, F.col("doc_id") == F.col("owner"), "left").drop("owner")
+            .unionByName(documents.where("doc_id is null"), allowMissingColumns=True))
     schema = documents.select(*columns).schema
     if digest:
         schema = schema.add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
