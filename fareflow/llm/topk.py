@@ -1,16 +1,14 @@
 """Exact top-k search by inner product with a uniform threshold in three phases.
 
 The dimensions are dealt over several score lists; a candidate's score is the sum of its
-partial scores.  First, every list reports its best partial scores per query, which gives
-a lower bound for the k-th best sum and with it a cutoff per list.  Second, every list
-sends all partial scores that reach the cutoff; a candidate below it everywhere cannot be
-among the k best.  Third, the remaining candidates get their exact scores.
+partial scores.  First, every list reports its best partial scores per query; the k-th best
+sum among the candidates reported is a bound that the k best reach.  Second, every list
+sends the candidates whose partial score is at least the bound's equal share: one below it
+in all lists stays below the bound.  Third, the candidates sent get their exact scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,8 +20,10 @@ TOP = 20
 SCALE = 64
 LISTS = 2
 #: Rows of a block of queries and of a block of candidates; a task holds one of each.
-QUERY_BLOCK = 256
+QUERY_BLOCK = 4096
 CANDIDATE_BLOCK = 8192
+#: Queries scored at once within a task.
+STEP = 256
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -45,91 +45,94 @@ def top_scores(queries: DataFrame, candidates: DataFrame, k: int = TOP, lists: i
     stay below 2**53.  A query is not its own candidate; equal scores go to the smaller
     vec_id; a query with fewer than ``k`` candidates gets them all.
     """
-    width = F.size("vector")
-    n_queries, n_candidates = queries.count(), candidates.count()
-    query_blocks = n_queries // QUERY_BLOCK + 1
-    candidate_blocks = n_candidates // CANDIDATE_BLOCK + 1
+    query_blocks = queries.count() // QUERY_BLOCK + 1
+    candidate_blocks = candidates.count() // CANDIDATE_BLOCK + 1
 
     def dealt(table: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        """Each list's part of every vector, once for every block on the other side."""
-        part = F.ceil(width / lists).cast("int")
-        return (table.withColumn("list", F.explode(F.sequence(F.lit(0), F.lit(lists - 1))))
-                .withColumn("vector", F.slice("vector", F.col("list") * part + 1, part))
-                .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+        """Every row, once for every block on the other side."""
+        return (table.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
 
-    block = ["query_block", "candidate_block", "list"]
-    lists_of = dealt(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
-    asked = dealt(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
+    def parts(table: DataFrame) -> DataFrame:
+        """Each list's dimensions of every vector."""
+        width = F.ceil(F.size("vector") / lists).cast("int")
+        return (table.withColumn("list", F.explode(F.sequence(F.lit(0), F.lit(lists - 1))))
+                .withColumn("vector", F.slice("vector", F.col("list") * width + 1, width)))
 
-    def partial_scores(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
-        scores = _matrix(left["vector"]) @ _matrix(right["vector"]).T
-        scores[left["vec_id"].to_numpy()[:, None] == right["vec_id"].to_numpy()[None, :]] = np.nan
-        return scores
+    def matched(left: DataFrame, right: DataFrame, keys: list[str], function, schema: str) -> DataFrame:
+        """``function`` of the queries and the candidates of each block; both may stem from one table."""
+        return left.toDF(*left.columns).groupBy(*keys).cogroup(
+            right.toDF(*right.columns).groupBy(*keys)).applyInPandas(function, schema)
 
-    def entries(left, right, scores, rows, places) -> pd.DataFrame:
-        return pd.DataFrame({
-            "query_id": left["vec_id"].to_numpy()[rows], "vec_id": right["vec_id"].to_numpy()[places],
-            "list": np.int32(left["list"].iloc[0]), "score": scores[rows, places].astype(np.int64)})
+    blocks = ["query_block", "candidate_block"]
+    asked = dealt(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
+    offered = dealt(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
+
+    def score_lists(left: pd.DataFrame, right: pd.DataFrame):
+        """Ids of some queries, the block's ids and their partial scores, the query's own lowest."""
+        if len(left) and len(right):
+            vectors, ids = _matrix(right["vector"]).T, right["vec_id"].to_numpy()
+            for first in range(0, len(left), STEP):
+                some = left.iloc[first:first + STEP]
+                scores = _matrix(some["vector"]) @ vectors
+                scores[some["vec_id"].to_numpy()[:, None] == ids] = -np.inf
+                yield some, ids, scores
+
+    def pairs_of(found: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        none = np.zeros(0, np.int64)
+        return pd.DataFrame(dict(zip(("query_id", "vec_id"),
+                                     map(np.concatenate, zip(*[(none, none), *found])))))
 
     def best(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        """The k best entries of a block and its lowest score, as an entry without vec_id."""
-        if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "list": [], "score": []})
-        scores = partial_scores(left, right)
-        filled = np.where(np.isnan(scores), -np.inf, scores)
-        take = min(k, scores.shape[1])
-        places = np.argpartition(-filled, take - 1, axis=1)[:, :take]
-        rows = np.repeat(np.arange(len(left)), take)
-        there = ~np.isnan(scores[rows, places.ravel()])
-        found = entries(left, right, scores, rows[there], places.ravel()[there])
-        known = ~np.isnan(scores).all(axis=1)
-        lowest = pd.DataFrame({"query_id": left["vec_id"].to_numpy()[known], "vec_id": None,
-                               "list": np.int32(left["list"].iloc[0]),
-                               "score": np.nanmin(scores[known], axis=1).astype(np.int64)})
-        found["vec_id"] = found["vec_id"].astype("Int64")
-        lowest["vec_id"] = lowest["vec_id"].astype("Int64")
-        return pd.concat([found, lowest], ignore_index=True)
+        found = []
+        for some, ids, scores in score_lists(left, right):
+            take = min(k, len(ids))
+            places = np.argpartition(-scores, take - 1, axis=1)[:, :take].ravel()
+            rows = np.repeat(np.arange(len(some)), take)
+            there = scores[rows, places] > -np.inf
+            found.append((some["vec_id"].to_numpy()[rows[there]], ids[places[there]]))
+        return pairs_of(found)
 
     def reaching(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "list": [], "score": []})
-        scores = partial_scores(left, right)
-        with np.errstate(invalid="ignore"):
-            rows, places = np.nonzero(scores >= left["cutoff"].to_numpy()[:, None])
-        return entries(left, right, scores, rows, places)
-
-    schema = "query_id bigint, vec_id bigint, list int, score bigint"
-    first = written(asked.groupBy(*block).cogroup(lists_of.groupBy(*block)).applyInPandas(best, schema),
-                    "score-lists")
-
-    # Scores are counted from each list's lowest, so that an unseen part is never below zero.
-    floors = first.where("vec_id is null").groupBy("query_id", "list").agg(F.min("score").alias("floor"))
-    top = Window.partitionBy("query_id", "list").orderBy(F.desc("score"), "vec_id")
-    listed = (first.where("vec_id is not null").withColumn("place", F.row_number().over(top))
-              .where(F.col("place") <= k).join(floors, ["query_id", "list"])
-              .groupBy("query_id", "vec_id").agg(F.sum(F.expr("score - floor")).alias("least")))
-    by_sum = Window.partitionBy("query_id").orderBy(F.desc("least"), "vec_id")
-    bounds = (listed.withColumn("place", F.row_number().over(by_sum)).where(F.col("place") <= k)
-              .groupBy("query_id").agg(F.min("least").alias("bound"), F.count("*").alias("n")))
-    # With fewer than k candidates in sight every entry is wanted.
-    cutoffs = floors.join(bounds, "query_id").select(
-        F.col("query_id").alias("vec_id"), "list",
-        F.expr(f"floor + if(n < {k}, 0, bound / {lists})").alias("cutoff"))
-
-    asked = asked.join(cutoffs, ["vec_id", "list"])
-    second = asked.toDF(*asked.columns).groupBy(*block).cogroup(
-        lists_of.groupBy(*block)).applyInPandas(reaching, schema)
-    pairs = second.select("query_id", "vec_id").distinct()
-    exact = (pairs.join(candidates, "vec_id")
-             .join(queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("asked")),
-                   "query_id")
-             .select("query_id", "vec_id", F.expr(
-                 "aggregate(zip_with(vector, asked, (x, y) -> x * y), 0L, (sum, x) -> sum + x)")
-                 .alias("score")))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (exact.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+        found = []
+        for some, ids, scores in score_lists(left, right):
+            least = np.maximum(some["cutoff"].to_numpy(), np.finfo(np.float64).min)
+            rows, places = np.nonzero(scores >= least[:, None])
+            found.append((some["vec_id"].to_numpy()[rows], ids[places]))
+        return pairs_of(found)
+
+    def exact(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        """The k best of a block among the candidates wanted, by their whole vectors."""
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
+        if len(left) and len(right):
+            right = right.sort_values("vec_id")
+            vectors, ids = _matrix(right["vector"]), right["vec_id"].to_numpy()
+            for query, vector, wanted in zip(left["vec_id"], left["vector"], left["wanted"]):
+                places = np.unique(np.searchsorted(ids, wanted))
+                scores = vectors[places] @ np.asarray(vector, np.float64)
+                order = np.lexsort((ids[places], -scores))[:k]
+                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[places][order],
+                                           "score": scores[order].astype(np.int64)}))
+        return pd.concat(found, ignore_index=True)
+
+    def resolved(pairs: DataFrame) -> DataFrame:
+        """The k best of ``pairs`` for each query, with rank."""
+        wanted = pairs.groupBy(
+            F.col("query_id").alias("vec_id"),
+            F.pmod(F.xxhash64("vec_id"), F.lit(candidate_blocks)).cast("int").alias("candidate_block")
+        ).agg(F.collect_set("vec_id").alias("wanted"))
+        whole = asked.join(wanted, ["vec_id", "candidate_block"])
+        scores = matched(whole, offered, blocks, exact, "query_id bigint, vec_id bigint, score bigint")
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    keys, schema = [*blocks, "list"], "query_id bigint, vec_id bigint"
+    reported = matched(parts(asked), parts(offered), keys, best, schema)
+    # A query with fewer than k candidates in sight wants every one there is.
+    cutoffs = written(resolved(reported).groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.when(F.count("*") == k, F.min("score") / lists).otherwise(F.lit(float("-inf"))).alias("cutoff")), "cutoffs")
+    sent = matched(parts(asked).join(cutoffs, "vec_id"), parts(offered), keys, reaching, schema)
+    return resolved(sent).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_top_scores(spark: SparkSession, folder: str) -> DataFrame:
