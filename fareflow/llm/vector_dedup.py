@@ -81,10 +81,10 @@ class ProductIndex:
 
     def approximate(self, queries: np.ndarray, which: int, codes: np.ndarray) -> np.ndarray:
         """Inner products of queries with the coded members of list ``which``."""
-        total = np.repeat((queries @ self.coarse[which])[:, None], len(codes), axis=1)
+        total = np.repeat((self.coarse[which] @ queries.T)[None, :], len(codes), axis=0)
         for place, (part, book) in enumerate(zip(self.subspaces, self.codebooks)):
-            total += (queries[:, part] @ book.T)[:, codes[:, place]]
-        return total
+            total += np.take(book @ queries[:, part].T, codes[:, place], axis=0)
+        return total.T
 
 
 def _unit(column: pa.Array | pd.Series) -> np.ndarray:
