@@ -215,8 +215,11 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     others, null and empty ones too, stay as they are.  Rows with one doc_id are never
     repeats of each other and must have one text; a row without doc_id stays whole.
     """
-    return _removed(documents, [name for name in documents.columns if name not in ("text", "n_removed")],
-                    digest=False)
+    others = [name for name in documents.columns if name not in ("doc_id", "text", "n_removed")]
+    packed = documents.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+    return _removed(packed, ["doc_id", "others"], digest=False).select(
+        *[name if name in ("doc_id", "text") else F.col("others")[name].alias(name)
+          for name in documents.columns if name != "n_removed"], "n_removed")
 
 
 def repeat_summary(documents: DataFrame) -> DataFrame:
