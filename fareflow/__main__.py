@@ -62,8 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one batch job")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("data_dir", help="folder holding the input Parquet tables")
-    run.add_argument("--out", help="write the result as Parquet here instead of printing")
-    run.add_argument("--show", type=int, default=20, help="rows to print")
+    run.add_argument("--out", required=True, help="write the result as Parquet here")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     stream = sub.add_parser("stream", help="run one streaming job")
     stream.add_argument("job", choices=sorted(STREAMS))
@@ -86,11 +85,7 @@ def main(argv: list[str] | None = None) -> int:
         return _stream(args)
 
     spark = build_session(args.master)
-    df = JOBS[args.job](spark, args.data_dir)
-    if args.out:
-        df.write.mode("errorifexists").parquet(args.out)
-    else:
-        df.show(args.show, truncate=False)
+    JOBS[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.out)
     return 0
 
 

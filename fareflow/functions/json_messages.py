@@ -21,10 +21,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareflow.schemas import BIGINT, DOUBLE, INT, TEXT
+from fareflow.schemas import BIGINT, DOUBLE, EPOCH_MILLIS, INT, TEXT
 
 BOM = "\ufeff"  # byte-order mark
-_CAST_TYPE = {INT: "int", BIGINT: "bigint", DOUBLE: "double", TEXT: "string"}
+_CAST_TYPE = {INT: "int", BIGINT: "bigint", EPOCH_MILLIS: "bigint", DOUBLE: "double", TEXT: "string"}
 
 
 def body_text(value="value") -> Column:
@@ -39,7 +39,16 @@ def strip_bom(text: Column) -> Column:
 
 
 def _path(name: str) -> str:
-    return f"$.{name}" if name.replace("_", "").isalnum() else "$['" + name.replace("'", "\\'") + "']"
+    """Path of a field of the body, the first element of the array it is parsed in."""
+    return f"$[0].{name}" if name.replace("_", "").isalnum() else "$[0]['" + name.replace("'", "\\'") + "']"
+
+
+# A decimal number as text, with an optional exponent.
+_NUMBER_TEXT = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+# Amounts must fit DECIMAL(38,2), in which they are summed.
+_AMOUNT_LIMIT = 1e36
+# Epoch milliseconds of the years 1 to 9999.
+_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 _INTEGRAL_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -55,20 +64,25 @@ def _field_facts(raw: Column, kind: str, strict: bool, i: int) -> list[Column]:
     integral = type_name.isin(*_INTEGRAL_KINDS)
     numeric = integral | type_name.isin(*_FRACTIONAL_KINDS) | type_name.startswith("DECIMAL")
     is_text = type_name == F.lit("STRING")
-    kind_ok = numeric if strict else (numeric | is_text)
+    if not strict:
+        is_text_number = F.coalesce(F.try_variant_get(raw, "$", "string").rlike(_NUMBER_TEXT), F.lit(False))
+    kind_ok = numeric if strict else (numeric | (is_text & is_text_number))
     if kind == TEXT:
         value = F.when(is_text, F.try_variant_get(raw, "$", "string"))
         return [value.alias(f"_v{i}"), is_text.alias(f"_k{i}")]
     if kind == DOUBLE:
-        value = F.when(kind_ok, F.try_variant_get(raw, "$", "double"))
+        number = F.try_variant_get(raw, "$", "double")
+        value = F.when(kind_ok & (F.abs(number) < _AMOUNT_LIMIT), number)
         return [value.alias(f"_v{i}"), kind_ok.alias(f"_k{i}")]
     # Whole numbers: a JSON integer is read directly (range checked by the cast);
     # decimals, doubles and numeric text go through an exact decimal so that
     # 132.0 is accepted and 1.5 is not.
     target = _CAST_TYPE[kind]
-    exact = F.try_variant_get(raw, "$", "decimal(38,9)")
+    exact = F.try_variant_get(raw, "$", "decimal(38,18)")
     value = (F.when(integral, F.try_variant_get(raw, "$", target))
               .when(kind_ok, F.when(exact == F.floor(exact), exact.try_cast(target))))
+    if kind == EPOCH_MILLIS:
+        value = F.when(value.between(*_MILLIS_RANGE), value)
     return [value.alias(f"_v{i}"), kind_ok.alias(f"_k{i}")]
 
 
@@ -87,19 +101,24 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], strict: bool,
     keeps Catalyst from folding the stages (and their costs) together.
     """
     text = body_text(value_col)
+    utf8 = F.is_valid_utf8(text).alias("_utf8")
     if not strict:
         text = strip_bom(text)
     outputs = {prefix + n for n, _ in fields}
     keep = [c for c in df.columns if c != "reject_reason" and c not in outputs]
     staged = df.select(*keep, F.col(value_col).isNull().alias("_no_body"),
-                       text.alias("_body_text"))
-    staged = staged.select(*keep, "_no_body", "_body_text",
-                           F.try_parse_json(F.col("_body_text")).alias("_body"))
+                       utf8, text.alias("_body_text"))
+    # The parser stops after one value.  Inside an array that ends in a known number,
+    # anything that follows the body's object shows.
+    staged = staged.select(*keep, "_no_body", "_utf8", "_body_text", F.try_parse_json(
+        F.concat(F.lit("["), F.col("_body_text"), F.lit(",7]"))).alias("_body"))
     body = F.col("_body")
     extracted = [F.variant_get(body, _path(name), "variant").alias(f"_raw{i}")
                  for i, (name, _) in enumerate(fields)]
-    is_object = (body.isNotNull() & F.col("_body_text").rlike(r"^\s*\{")).alias("_is_object")
-    extras = [F.size(F.try_variant_get(body, "$", "map<string,variant>")).alias("_n_keys")] \
+    alone = F.coalesce(F.try_variant_get(body, "$[1]", "int") == 7, F.lit(False))
+    is_object = (alone & F.col("_body_text").rlike(r"\A\s*\{")
+                 & F.col("_utf8")).alias("_is_object")
+    extras = [F.size(F.try_variant_get(body, "$[0]", "map<string,variant>")).alias("_n_keys")] \
         if strict else []
     staged = staged.select(*keep, "_no_body", is_object, *extras, *extracted)
     facts = []

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 # Text layout of green trip times and of the typed tables.
-WALLCLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
-WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+WALLCLOCK_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # Three-letter English month abbreviations, January to December.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
@@ -34,17 +33,21 @@ def millis_to_instant(ms) -> Column:
 
 def micros_to_utc_wallclock(us) -> Column:
     """Epoch microseconds -> UTC wall-clock TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", _col(us), F.expr(EPOCH_NTZ))
+    zero = F.lit(0)
+    seconds = (_col(us).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.expr(EPOCH_NTZ) + F.make_dt_interval(zero, zero, zero, seconds)
 
 
 def millis_to_utc_wallclock(ms) -> Column:
     """Epoch milliseconds -> UTC wall-clock TIMESTAMP_NTZ."""
-    return F.timestamp_add("MILLISECOND", _col(ms), F.expr(EPOCH_NTZ))
+    return micros_to_utc_wallclock(_col(ms) * F.lit(1000))
 
 
 def wallclock_to_micros(ts) -> Column:
     """TIMESTAMP_NTZ read as UTC -> epoch microseconds."""
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), _col(ts))
+    c = _col(ts)
+    minutes = F.unix_date(c.cast("date")).cast("bigint") * 1440 + F.hour(c) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
 
 
 def wallclock_to_millis(ts) -> Column:
@@ -87,7 +90,7 @@ def parse_wallclock(text) -> Column:
 
 def format_wallclock(ts) -> Column:
     """TIMESTAMP_NTZ -> ``yyyy-MM-dd HH:mm:ss``, fractions dropped."""
-    return F.date_format(_col(ts), WALLCLOCK_FORMAT)
+    return F.substring(_col(ts).cast("string"), 1, 19)
 
 
 def parse_ctime(text) -> Column:
@@ -119,8 +122,8 @@ def parse_ctime(text) -> Column:
 def format_ctime(ts) -> Column:
     """TIMESTAMP_NTZ -> ctime text: ``Sun Mar  1 00:09:48 2026`` (day space-padded)."""
     c = _col(ts)
-    return F.concat(
-        F.date_format(c, "EEE MMM "),
-        F.lpad(F.dayofmonth(c).cast("string"), 2, " "),
-        F.date_format(c, " HH:mm:ss yyyy"),
-    )
+    weekday = F.element_at(F.array(*map(F.lit, WEEKDAY_ABBREVIATIONS)), F.weekday(c) + 1)
+    month = F.element_at(F.array(*map(F.lit, MONTH_ABBREVIATIONS)), F.month(c))
+    return F.concat_ws(" ", F.initcap(weekday), F.initcap(month),
+                       F.lpad(F.dayofmonth(c).cast("string"), 2, " "),
+                       F.substring(c.cast("string"), 12, 8), F.year(c).cast("string"))

@@ -9,7 +9,6 @@ epoch.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,9 +51,6 @@ def closed_windows(events: DataFrame, time_col: str, seconds: int, keys: list[st
     w = w.withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS"))
     latest = F.max(wallclock_to_micros(F.col(time_col))).alias("_latest_us")
     totals = w.groupBy("window_start", "window_end", *keys).agg(*aggs, latest)
-    # Read twice (the watermark and the rows it closes); kept so the input is
-    # decoded once.  One row per window and key: the size of the result.
-    totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
     watermark = totals.agg(F.max("_latest_us").alias("_m")) \
                       .select(F.col("_m") - F.lit(delay_seconds * 1_000_000)).scalar()
     return totals.where(wallclock_to_micros(F.col("window_end")) <= watermark).drop("_latest_us")

@@ -13,6 +13,7 @@ from pyspark.sql.types import (BinaryType, DecimalType, DoubleType, IntegerType,
 INT = "int"        # whole number in the INT range
 BIGINT = "bigint"  # whole number in the BIGINT range
 DOUBLE = "double"  # any number
+EPOCH_MILLIS = "epoch_millis"  # whole milliseconds since 1970, in the years 1 to 9999
 TEXT = "text"      # JSON string
 
 # Envelope rows as a topic reader receives them.
@@ -37,7 +38,7 @@ RIDE_FIELDS = [
     ("DOLocationID", INT),
     ("trip_distance", DOUBLE),
     ("total_amount", DOUBLE),
-    ("tpep_pickup_datetime", BIGINT),
+    ("tpep_pickup_datetime", EPOCH_MILLIS),
 ]
 
 # Body of a green trip message, in wire order.

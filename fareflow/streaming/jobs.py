@@ -348,8 +348,12 @@ def start_ingest_tolls(envelopes: DataFrame, sink, checkpoint: str, rejects=None
     return _writer(rows, name, "append", split, checkpoint, trigger, available_now)
 
 
-def start_console_tail(envelopes: DataFrame, num_rows: int = 20) -> StreamingQuery:
+def start_console_tail(envelopes: DataFrame) -> StreamingQuery:
     """Print every message body as text as it arrives (the key is not shown)."""
     text = envelopes.select("partition", "offset", F.col("value").cast("string").alias("text"))
-    return (text.writeStream.format("console").option("truncate", "false")
-                .option("numRows", str(num_rows)).outputMode("append").start())
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        for row in batch.toLocalIterator():
+            print(row["partition"], row["offset"], row["text"], flush=True)
+
+    return text.writeStream.foreachBatch(show).outputMode("append").start()

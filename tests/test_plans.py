@@ -40,12 +40,13 @@ def test_each_body_is_parsed_once(spark, small, name, json_topics):
 
 
 @pytest.mark.parametrize("name", ["global_sessions_by_zone", "zone_sessions", "hourly_zone_tips",
-                                  "hourly_total_tips"])
-def test_multi_branch_jobs_share_one_computed_intermediate(spark, small, name):
+                                  "hourly_total_tips", "sessions_by_trips", "lateness_labels"])
+def test_jobs_leave_nothing_cached_and_parse_a_body_twice_at_most(spark, small, name):
     df = JOBS[name](spark, small)
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]
-    assert "InMemoryTableScan" in final
+    assert "InMemoryTableScan" not in final
+    assert final.count("parseJson") <= 2, final.count("parseJson")
 
 
 def test_trip_file_scan_reads_only_used_columns(spark, small):
