@@ -12,7 +12,7 @@ Layout:
 * ``fareflow.functions``  column expressions: time conversions, JSON and line codecs
 * ``fareflow.operators``  DataFrame -> DataFrame building blocks
 * ``fareflow.plans``      the named jobs, each ``(spark, data_dir) -> DataFrame``
-* ``fareflow.streaming``  streaming runners and idempotent sinks
+* ``fareflow.live``  live runners and idempotent sinks
 """
 
 __version__ = "0.1.0"

@@ -1,9 +1,9 @@
 """Command line.
 
 * ``python -m fareflow list`` - job names and purposes
-* ``python -m fareflow run JOB DATA_DIR [--out PATH]`` - run a batch job
+* ``python -m fareflow run JOB DATA_DIR --out PATH`` - run a batch job
 * ``python -m fareflow stream JOB SOURCE TABLE CHECKPOINT [--kafka SERVERS] [--once]`` -
-  run a streaming job from a folder of envelope files (or a Kafka topic) into
+  run a live job from a folder of envelope files (or a Kafka topic) into
   a Parquet table, saving positions and state in CHECKPOINT every 10 s
 """
 
@@ -15,7 +15,7 @@ import sys
 from fareflow.plans.catalog import JOBS
 from fareflow.session import build_session
 
-# Streaming jobs: runner name in fareflow.streaming.jobs, topic, table keys (None: append-only).
+# Live jobs: runner name in fareflow.live.jobs, topic, table keys (None: append-only).
 STREAMS = {
     "hourly_zone_revenue": ("start_hourly_zone_revenue", "rides", ["window_start", "PULocationID"]),
     "five_minute_zone_revenue": ("start_five_minute_zone_revenue", "green-trips",
@@ -35,8 +35,8 @@ STREAMS = {
 
 def _stream(args) -> int:
     from fareflow.sources.topics import envelope_stream, kafka_stream
-    from fareflow.streaming import jobs
-    from fareflow.streaming.sinks import AppendTable, KeyedTable
+    from fareflow.live import jobs
+    from fareflow.live.sinks import AppendTable, KeyedTable
 
     runner_name, topic, keys = STREAMS[args.job]
     spark = build_session(args.master)
@@ -46,12 +46,14 @@ def _stream(args) -> int:
         source = envelope_stream(spark, args.source, max_files_per_trigger=args.max_files)
     sink = KeyedTable(args.table, keys) if keys else AppendTable(args.table)
     options = {"available_now": args.once}
-    if keys is None and args.rejects:
+    if args.rejects:
         options["rejects"] = AppendTable(args.rejects)
     if args.kafka:
         options["dedupe"] = False
     query = getattr(jobs, runner_name)(source, sink, args.checkpoint, **options)
     query.awaitTermination()
+    for other in spark.streams.active:
+        other.awaitTermination()
     return 0
 
 
@@ -64,12 +66,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir", help="folder holding the input Parquet tables")
     run.add_argument("--out", required=True, help="write the result as Parquet here")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
-    stream = sub.add_parser("stream", help="run one streaming job")
+    stream = sub.add_parser("stream", help="run one live job")
     stream.add_argument("job", choices=sorted(STREAMS))
     stream.add_argument("source", help="folder of envelope Parquet files (ignored with --kafka)")
     stream.add_argument("table", help="output table folder")
     stream.add_argument("checkpoint", help="checkpoint folder (shared storage on a cluster)")
-    stream.add_argument("--rejects", help="reject table folder for ingest jobs")
+    stream.add_argument("--rejects", help="folder of the table of bad messages")
     stream.add_argument("--kafka", help="Kafka bootstrap servers; read the job's topic from there")
     stream.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
     stream.add_argument("--once", action="store_true", help="process what is there, then stop")

@@ -1,8 +1,8 @@
 """The windowed and ingest jobs as Structured Streaming queries.
 
-Each ``start_*`` function takes a streaming DataFrame of envelope rows (from
+Each ``start_*`` function takes a live DataFrame of envelope rows (from
 ``fareflow.sources.topics.envelope_stream`` or ``kafka_stream``), a sink from
-``fareflow.streaming.sinks`` and a checkpoint folder, and returns the running
+``fareflow.live.sinks`` and a checkpoint folder, and returns the running
 ``StreamingQuery``.  Positions and operator state are saved in the checkpoint
 after every micro-batch (every ``trigger`` interval, 10 s by default), so a
 stopped or failed query resumes where it was; the sinks absorb a batch that
@@ -16,14 +16,13 @@ Emission rules:
   window or session is emitted once, when the watermark passes its end; rows
   for windows that closed in an earlier micro-batch are dropped.
 
-A capture may hold the same envelope twice.  The update-mode jobs and the
-ingest jobs deduplicate on ``(topic, partition, offset)`` by default; that
-state holds one small entry per message and is never expired.  A Kafka source
-never delivers an offset twice within one query, so ``dedupe=False`` is right
-there and keeps no such state.  The append-mode (watermarked) jobs default to
-``dedupe=False``: a stateful dedupe in front of a watermarked aggregation makes
-Spark drop late rows one step earlier than the window would, so those jobs
-expect a source that delivers each offset once.
+A capture may hold the same envelope twice.  All jobs deduplicate on ``(topic,
+partition, offset)`` by default; that state holds one small entry per message
+and is never expired.  A Kafka source never delivers an offset twice within one
+query, so ``dedupe=False`` is right there and keeps no such state.
+
+Bad messages go to ``rejects`` where it is given.  For a windowed job a second
+query, named after the job, writes them.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ from fareflow.functions.timefmt import (instant_to_utc_wallclock, millis_to_utc_
                                         utc_wallclock_to_instant)
 from fareflow.operators.aggregates import exact_sum
 from fareflow.operators.decoding import (accepted, decode_green_ingest, decode_green_window,
-                                         decode_rides, decode_tolls)
+                                         decode_rides, decode_tolls, rejected)
 from fareflow.operators.projections import green_table_projection
 from fareflow.operators.windows import FIVE_MINUTES, HOUR, WATERMARK_DELAY, with_window_start
 from fareflow.sources.topics import MESSAGE_KEY
@@ -62,6 +61,21 @@ def _dedupe(df: DataFrame, dedupe: bool, extra: list[str] | None = None) -> Data
     return df.dropDuplicates(MESSAGE_KEY + list(extra or [])) if dedupe else df
 
 
+def _quarantine(envelopes: DataFrame, decode, rejects, checkpoint: str, name: str,
+                trigger: str | None, available_now: bool, dedupe: bool) -> None:
+    """Start ``<name>_rejects``: it writes each bad message, its reason and text to ``rejects``.
+
+    A windowed query only emits totals, so its bad messages need a query of their own, with
+    a checkpoint beside the job's.
+    """
+    if rejects is None:
+        return
+    bad = rejected(decode(envelopes.select(*MESSAGE_KEY, "value"))).select(
+        *MESSAGE_KEY, "reject_reason", F.col("value").cast("string").alias("value"))
+    _writer(_dedupe(bad, dedupe), f"{name}_rejects", "append", rejects,
+            f"{checkpoint.rstrip('/')}-rejects", trigger, available_now)
+
+
 def _zone_revenue_stream(events: DataFrame, time_col: str, seconds: int) -> DataFrame:
     w = with_window_start(events, time_col, seconds)
     return (w.groupBy("window_start", "PULocationID")
@@ -70,7 +84,7 @@ def _zone_revenue_stream(events: DataFrame, time_col: str, seconds: int) -> Data
 
 
 def hourly_zone_revenue_stream(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Streaming plan of the hourly trips and revenue per zone (update mode)."""
+    """Live plan of the hourly trips and revenue per zone (update mode)."""
     good = accepted(decode_rides(envelopes.select(*MESSAGE_KEY, "value")).drop("value"))
     good = _dedupe(good.select(*MESSAGE_KEY, "PULocationID", "total_amount",
                                "tpep_pickup_datetime"), dedupe)
@@ -81,15 +95,16 @@ def hourly_zone_revenue_stream(envelopes: DataFrame, dedupe: bool = True) -> Dat
 def start_hourly_zone_revenue(envelopes: DataFrame, sink, checkpoint: str,
                               trigger: str | None = CHECKPOINT_INTERVAL,
                               available_now: bool = False, dedupe: bool = True,
-                              name: str = "hourly_zone_revenue") -> StreamingQuery:
+                              name: str = "hourly_zone_revenue", rejects=None) -> StreamingQuery:
     """Keep the hourly zone revenue table current (upsert by window_start and zone)."""
+    _quarantine(envelopes, decode_rides, rejects, checkpoint, name, trigger, available_now, dedupe)
     return _writer(hourly_zone_revenue_stream(envelopes, dedupe), name, "update", sink,
                    checkpoint, trigger, available_now)
 
 
 def replay_hourly_revenue(spark, envelopes: DataFrame, sink, checkpoint: str,
                           available_now: bool = False,
-                          trigger: str | None = CHECKPOINT_INTERVAL) -> StreamingQuery:
+                          trigger: str | None = CHECKPOINT_INTERVAL, rejects=None) -> StreamingQuery:
     """Rebuild the hourly zone revenue table from the earliest offsets.
 
     ``checkpoint`` must be a new folder: a fresh checkpoint has no saved
@@ -100,11 +115,11 @@ def replay_hourly_revenue(spark, envelopes: DataFrame, sink, checkpoint: str,
     rebuilt = sink.next_run(spark) if hasattr(sink, "next_run") else sink
     return start_hourly_zone_revenue(envelopes, rebuilt, checkpoint, trigger=trigger,
                                      available_now=available_now,
-                                     name="replay_hourly_zone_revenue")
+                                     name="replay_hourly_zone_revenue", rejects=rejects)
 
 
 def five_minute_zone_revenue_stream(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Streaming plan of the 5-minute trips and revenue per zone (update mode)."""
+    """Live plan of the 5-minute trips and revenue per zone (update mode)."""
     good = accepted(decode_green_window(envelopes.select(*MESSAGE_KEY, "value")).drop("value"))
     good = _dedupe(good.select(*MESSAGE_KEY, "PULocationID", "total_amount", "event_timestamp"),
                    dedupe)
@@ -114,8 +129,9 @@ def five_minute_zone_revenue_stream(envelopes: DataFrame, dedupe: bool = True) -
 def start_five_minute_zone_revenue(envelopes: DataFrame, sink, checkpoint: str,
                                    trigger: str | None = CHECKPOINT_INTERVAL,
                                    available_now: bool = False, dedupe: bool = True,
-                                   name: str = "five_minute_zone_revenue") -> StreamingQuery:
+                                   name: str = "five_minute_zone_revenue", rejects=None) -> StreamingQuery:
     """Keep the 5-minute zone revenue table current (upsert by window_start and zone)."""
+    _quarantine(envelopes, decode_green_window, rejects, checkpoint, name, trigger, available_now, dedupe)
     return _writer(five_minute_zone_revenue_stream(envelopes, dedupe), name, "update", sink,
                    checkpoint, trigger, available_now)
 
@@ -123,17 +139,16 @@ def start_five_minute_zone_revenue(envelopes: DataFrame, sink, checkpoint: str,
 def _green_instants(envelopes: DataFrame, dedupe: bool) -> DataFrame:
     good = accepted(decode_green_window(envelopes.select(*MESSAGE_KEY, "value")).drop("value"))
     good = good.withColumn("event_instant", utc_wallclock_to_instant(F.col("event_timestamp")))
-    good = good.withWatermark("event_instant", WATERMARK_DELAY)
-    # Deduplicating with the event time in the key would let the watermark expire
-    # the state, but Spark then also drops rows behind the watermark that the
-    # window itself would still accept; so the key is the message id alone.
-    return _dedupe(good.select(*MESSAGE_KEY, "event_instant", "PULocationID", "tip_amount",
+    # Copies go before the watermark is declared: behind it, Spark would also drop late
+    # messages here that their window still accepts.
+    good = _dedupe(good.select(*MESSAGE_KEY, "event_instant", "PULocationID", "tip_amount",
                                "total_amount"), dedupe)
+    return good.withWatermark("event_instant", WATERMARK_DELAY)
 
 
 def zone_tips_stream(envelopes: DataFrame, duration: str = "1 hour",
-                     dedupe: bool = False) -> DataFrame:
-    """Streaming plan of the tip total per closed window and zone (append mode)."""
+                     dedupe: bool = True) -> DataFrame:
+    """Live plan of the tip total per closed window and zone (append mode)."""
     src = _green_instants(envelopes, dedupe)
     out = (src.groupBy(F.window("event_instant", duration).alias("w"), "PULocationID")
               .agg(exact_sum("tip_amount").cast("double").alias("total_tip")))
@@ -142,30 +157,32 @@ def zone_tips_stream(envelopes: DataFrame, duration: str = "1 hour",
                       "PULocationID", "total_tip")
 
 
-def hourly_zone_tips_stream(envelopes: DataFrame, dedupe: bool = False) -> DataFrame:
-    """Streaming plan of the tip total per closed hour and zone (append mode)."""
+def hourly_zone_tips_stream(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Live plan of the tip total per closed hour and zone (append mode)."""
     return zone_tips_stream(envelopes, "1 hour", dedupe)
 
 
 def start_hourly_zone_tips(envelopes: DataFrame, sink, checkpoint: str,
                            trigger: str | None = CHECKPOINT_INTERVAL,
-                           available_now: bool = False, dedupe: bool = False,
-                           name: str = "hourly_zone_tips") -> StreamingQuery:
+                           available_now: bool = False, dedupe: bool = True,
+                           name: str = "hourly_zone_tips", rejects=None) -> StreamingQuery:
     """Emit each closed hour's tip total per zone once, upserted by window and zone."""
+    _quarantine(envelopes, decode_green_window, rejects, checkpoint, name, trigger, available_now, dedupe)
     return _writer(hourly_zone_tips_stream(envelopes, dedupe), name, "append", sink, checkpoint,
                    trigger, available_now)
 
 
 def start_zone_tips(envelopes: DataFrame, sink, checkpoint: str, duration: str,
                     trigger: str | None = CHECKPOINT_INTERVAL, available_now: bool = False,
-                    dedupe: bool = False, name: str = "zone_tips") -> StreamingQuery:
+                    dedupe: bool = True, name: str = "zone_tips", rejects=None) -> StreamingQuery:
     """The tip job with a window of ``duration`` instead of one hour."""
+    _quarantine(envelopes, decode_green_window, rejects, checkpoint, name, trigger, available_now, dedupe)
     return _writer(zone_tips_stream(envelopes, duration, dedupe), name, "append", sink, checkpoint,
                    trigger, available_now)
 
 
-def hourly_total_tips_stream(envelopes: DataFrame, dedupe: bool = False) -> DataFrame:
-    """Streaming plan of the tip total per closed hour over all zones (append mode)."""
+def hourly_total_tips_stream(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Live plan of the tip total per closed hour over all zones (append mode)."""
     src = _green_instants(envelopes, dedupe)
     out = (src.groupBy(F.window("event_instant", "1 hour").alias("w"))
               .agg(exact_sum("tip_amount").alias("total_tip")))
@@ -176,15 +193,16 @@ def hourly_total_tips_stream(envelopes: DataFrame, dedupe: bool = False) -> Data
 
 def start_hourly_total_tips(envelopes: DataFrame, sink, checkpoint: str,
                             trigger: str | None = CHECKPOINT_INTERVAL,
-                            available_now: bool = False, dedupe: bool = False,
-                            name: str = "hourly_total_tips") -> StreamingQuery:
+                            available_now: bool = False, dedupe: bool = True,
+                            name: str = "hourly_total_tips", rejects=None) -> StreamingQuery:
     """Emit each closed hour's tip total once, upserted by window_start."""
+    _quarantine(envelopes, decode_green_window, rejects, checkpoint, name, trigger, available_now, dedupe)
     return _writer(hourly_total_tips_stream(envelopes, dedupe), name, "append", sink, checkpoint,
                    trigger, available_now)
 
 
-def zone_sessions_stream(envelopes: DataFrame, dedupe: bool = False) -> DataFrame:
-    """Streaming plan of per-zone 5-minute-gap sessions (append mode)."""
+def zone_sessions_stream(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Live plan of per-zone 5-minute-gap sessions (append mode)."""
     src = _green_instants(envelopes, dedupe)
     out = (src.groupBy(F.session_window("event_instant", "5 minutes").alias("s"), "PULocationID")
               .agg(F.count(F.lit(1)).alias("num_trips"),
@@ -196,14 +214,15 @@ def zone_sessions_stream(envelopes: DataFrame, dedupe: bool = False) -> DataFram
 
 def start_zone_sessions(envelopes: DataFrame, sink, checkpoint: str,
                         trigger: str | None = CHECKPOINT_INTERVAL, available_now: bool = False,
-                        dedupe: bool = False, name: str = "zone_sessions") -> StreamingQuery:
+                        dedupe: bool = True, name: str = "zone_sessions", rejects=None) -> StreamingQuery:
     """Emit each per-zone session once when the watermark closes it."""
+    _quarantine(envelopes, decode_green_window, rejects, checkpoint, name, trigger, available_now, dedupe)
     return _writer(zone_sessions_stream(envelopes, dedupe), name, "append", sink, checkpoint,
                    trigger, available_now)
 
 
-def stream_wide_sessions_stream(envelopes: DataFrame, dedupe: bool = False) -> DataFrame:
-    """Streaming plan of sessions cut over all zones together (append mode).
+def stream_wide_sessions_stream(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Live plan of sessions cut over all zones together (append mode).
 
     Spark's ``session_window`` needs a grouping key, and the session spans
     every zone, so the plan is two stateful steps: trips and revenue per zone
@@ -244,15 +263,16 @@ class SessionsByZoneSink:
 
 def start_stream_wide_sessions(envelopes: DataFrame, sink, checkpoint: str,
                                trigger: str | None = CHECKPOINT_INTERVAL,
-                               available_now: bool = False, dedupe: bool = False,
-                               name: str = "global_sessions_by_zone") -> StreamingQuery:
+                               available_now: bool = False, dedupe: bool = True,
+                               name: str = "global_sessions_by_zone", rejects=None) -> StreamingQuery:
     """Emit each stream-wide session once it closes, with trips and revenue per zone."""
+    _quarantine(envelopes, decode_green_window, rejects, checkpoint, name, trigger, available_now, dedupe)
     return _writer(stream_wide_sessions_stream(envelopes, dedupe), name, "append",
                    SessionsByZoneSink(sink), checkpoint, trigger, available_now)
 
 
 def ingest_rides_stream(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Streaming plan of ride ingestion into ``processed_events`` (rejects flagged)."""
+    """Live plan of ride ingestion into ``processed_events`` (rejects flagged)."""
     dec = decode_rides(envelopes.select(*MESSAGE_KEY, "value")).drop("value")
     dec = _dedupe(dec, dedupe)
     return dec.select("PULocationID", "DOLocationID", "trip_distance", "total_amount",

@@ -63,7 +63,7 @@ class AppendTable:
 class KeyedTable:
     """Parquet table keyed by ``keys``; the latest write of a key wins.
 
-    Writes go to ``run=<r>/batch_id=<b>/attempt=<t>``.  Within one streaming
+    Writes go to ``run=<r>/batch_id=<b>/attempt=<t>``.  Within one live
     query batch ids increase; a rebuild from the start of the topic (a new
     checkpoint, batch ids from 0 again) uses the next run number, so its totals
     replace everything the earlier run wrote for the same keys.  Two attempts

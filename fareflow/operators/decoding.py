@@ -3,7 +3,7 @@
 Every decoder keeps the envelope columns it is given and adds the typed
 fields and ``reject_reason`` (NULL for a good message), so one pass yields
 both the accepted rows and the quarantine rows.  Decoders are row-local
-(no shuffle) and work on batch and streaming DataFrames alike.
+(no shuffle) and work on batch and live DataFrames alike.
 """
 
 from __future__ import annotations

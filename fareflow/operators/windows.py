@@ -1,7 +1,7 @@
-"""Tumbling event-time windows over batch or streaming DataFrames.
+"""Tumbling event-time windows over batch or live DataFrames.
 
 Windows start with epoch arithmetic on TIMESTAMP_NTZ, so no session time
-zone is involved.  The streaming jobs (``fareflow.streaming.jobs``) use
+zone is involved.  The live jobs (``fareflow.live.jobs``) use
 ``window()`` on an instant column with a watermark, which Spark needs for
 state expiry; both give the same windows because both are aligned to the
 epoch.

@@ -2,7 +2,7 @@
 
 Each function writes the messages to a topic kept as a capture table
 (``fareflow.sources.publish``) and the rows it cannot send to a reject table.
-The streaming ingestion side is the runners in ``fareflow.streaming.jobs``.
+The live ingestion side is the runners in ``fareflow.live.jobs``.
 """
 
 from __future__ import annotations

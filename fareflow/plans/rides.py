@@ -196,8 +196,8 @@ def replay_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every partition is read again from its first offset and totals replace
     what the table held, so the rebuilt table equals the full aggregate.
-    The streaming form (positions reset, keyed upsert) is
-    ``fareflow.streaming.jobs.replay_hourly_revenue``.
+    The live form (positions reset, keyed upsert) is
+    ``fareflow.live.jobs.replay_hourly_revenue``.
     """
     return hourly_zone_revenue(spark, data_dir)
 

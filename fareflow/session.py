@@ -20,7 +20,7 @@ def build_session(master: str | None = None, app_name: str = "fareflow",
     """Create (or reuse) a session with the settings every job assumes.
 
     UTC session time, AQE with partition coalescing and skew-join splitting,
-    RocksDB for streaming state, and no web UI.  ``shuffle_partitions`` should be sized so one shuffle
+    RocksDB for live state, and no web UI.  ``shuffle_partitions`` should be sized so one shuffle
     partition holds roughly 128-256 MB at the target data volume.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -32,7 +32,7 @@ def build_session(master: str | None = None, app_name: str = "fareflow",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
-        # Streaming state (message dedupe, open windows and sessions) can outgrow
+        # Live state (message dedupe, open windows and sessions) can outgrow
         # executor memory on long-running feeds; RocksDB keeps it on local disk.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -2,7 +2,7 @@
 
 A capture may hold the same envelope twice (a redelivered copy); a message is
 named by ``(topic, partition, offset)``.  Readers here work on a batch
-DataFrame or, where stated, on a streaming one.
+DataFrame or, where stated, on a live one.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ def published_after(envelopes: DataFrame, start_time: Column) -> DataFrame:
 
 
 def envelope_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None):
-    """Streaming DataFrame over a folder of envelope Parquet files."""
+    """Live DataFrame over a folder of envelope Parquet files."""
     reader = spark.readStream.schema(ENVELOPE).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -93,7 +93,7 @@ def envelope_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                  starting_offsets: str = "earliest"):
-    """Streaming DataFrame over a Kafka topic (needs the Kafka connector on the classpath).
+    """Live DataFrame over a Kafka topic (needs the Kafka connector on the classpath).
 
     ``starting_offsets`` is ``earliest``, ``latest`` or the JSON per-partition
     form, which is how committed group positions are resumed.

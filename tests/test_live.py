@@ -1,4 +1,4 @@
-"""Streaming jobs over file streams of envelope rows: equal to batch, resumable, idempotent."""
+"""Live jobs over file streams of envelope rows: equal to batch, resumable, idempotent."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fareflow.plans import rides
 from fareflow.sources.topics import envelope_stream, read_capture
-from fareflow.streaming import jobs
-from fareflow.streaming.sinks import AppendTable, KeyedTable
+from fareflow.live import jobs
+from fareflow.live.sinks import AppendTable, KeyedTable
 from oracle_compare import _norm
 
 
@@ -133,7 +133,7 @@ DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 
 def test_jdbc_keyed_table_replaces_totals(spark):
-    from fareflow.streaming.sinks import JdbcKeyedTable, replace_table
+    from fareflow.live.sinks import JdbcKeyedTable, replace_table
     url = "jdbc:derby:memory:fareflow_keyed;create=true"
     empty = spark.createDataFrame([], "window_start timestamp_ntz, PULocationID int, num_trips bigint, "
                                       "total_revenue double")
@@ -153,7 +153,7 @@ def test_jdbc_keyed_table_replaces_totals(spark):
 
 
 def test_jdbc_append_table_is_exactly_once(spark, data_root, scratch):
-    from fareflow.streaming.sinks import JdbcAppendTable, replace_table
+    from fareflow.live.sinks import JdbcAppendTable, replace_table
     data_dir = os.path.join(data_root, "sf0.001")
     url = "jdbc:derby:memory:fareflow_append;create=true"
     rows = rides.ingest_rides(spark, data_dir)
@@ -323,3 +323,35 @@ def test_window_closes_only_when_the_watermark_reaches_its_end(spark, scratch):
         got = [(int((r.window_start - base).total_seconds()),
                 int((r.window_end - base).total_seconds()), r.total_tip) for r in rows]
         assert got == want
+
+
+def test_windowed_streams_count_copies_once_and_quarantine_bad_messages(spark, data_root, scratch):
+    from fareflow.operators.decoding import rejected
+    from fareflow.plans import green
+    data_dir = os.path.join(data_root, "sf0.001")
+    source = os.path.join(scratch, "source")
+    staged = os.path.join(scratch, "stage")
+    read_capture(spark, data_dir, "green_trip_messages").coalesce(1).write.parquet(staged)
+    _feed([staged], source)
+    keys = ["window_start", "window_end", "PULocationID"]
+    for start, job in ((jobs.start_hourly_zone_tips, green.hourly_zone_tips),
+                       (jobs.start_zone_sessions, green.zone_sessions)):
+        run = os.path.join(scratch, job.__name__)
+        sink, bad = KeyedTable(os.path.join(run, "table"), keys), AppendTable(os.path.join(run, "bad"))
+        start(envelope_stream(spark, source), sink, os.path.join(run, "checkpoint"), available_now=True, rejects=bad)
+        for query in spark.streams.active:
+            query.awaitTermination()
+        want = job(spark, data_dir)
+        assert _rows(sink.read(spark).select(*want.columns)) == _rows(want)
+        columns = ["partition", "offset", "reject_reason"]
+        assert _rows(bad.read(spark).select(*columns)) == _rows(
+            rejected(green.window_events_with_rejects(spark, data_dir)).select(*columns))
+
+
+def test_console_prints_every_message(spark, scratch, capsys):
+    source = os.path.join(scratch, "source")
+    _write_green_batches(spark, scratch, [[(second, 1) for second in range(30)]], source)
+    query = jobs.start_console_tail(envelope_stream(spark, source))
+    query.processAllAvailable()
+    query.stop()
+    assert capsys.readouterr().out.count("lpep_pickup_datetime") == 30
