@@ -7,6 +7,8 @@ command-line use and tests, and for reading the shared checkpoint folder.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,12 +63,15 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be storage every executor and the driver can reach
-    (HDFS, S3, ...).  Only when it is unset, as in local tests, is ``fallback``
-    taken and recorded in the session.
+    (HDFS, S3, ...).  Only when it is unset is ``fallback`` taken and recorded in the
+    session; a session within one process, as in tests, may do without one and gets a
+    temporary folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    if fallback is None and re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        fallback = tempfile.mkdtemp(prefix="fareflow-")
     if fallback is None:
         raise ValueError(f"{CHECKPOINT_CONF} is not set and no fallback was given")
     spark.conf.set(CHECKPOINT_CONF, fallback)
