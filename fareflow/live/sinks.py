@@ -63,38 +63,50 @@ class AppendTable:
 class KeyedTable:
     """Parquet table keyed by ``keys``; the latest write of a key wins.
 
-    Writes go to ``run=<r>/batch_id=<b>/attempt=<t>``.  Within one live
-    query batch ids increase; a rebuild from the start of the topic (a new
-    checkpoint, batch ids from 0 again) uses the next run number, so its totals
-    replace everything the earlier run wrote for the same keys.  Two attempts
-    of one batch hold the same rows, so whichever is read gives the same table.
+    Writes go to ``run=<r>/batch_id=<b>/attempt=<t>``.  Only the latest run is read.  A
+    rebuild from the start of the topic writes a run of its own, which replaces the whole
+    table as soon as it has a first batch; the regular job then goes on in that run.  Two
+    attempts of one batch hold the same rows, so whichever is read gives the same table.
     """
 
-    def __init__(self, path: str, keys: list[str], run: int = 0):
+    def __init__(self, path: str, keys: list[str], run: int | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.run = run
 
+    def _latest_run(self, spark: SparkSession) -> int | None:
+        """The highest run number in the table's folder; None if there is no table yet."""
+        folder = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return None
+        names = [status.getPath().getName() for status in files.listStatus(folder)]
+        return max((int(name[4:]) for name in names if name.startswith("run=")), default=None)
+
     def next_run(self, spark: SparkSession) -> "KeyedTable":
         """The same table, written by a new run that supersedes all earlier ones."""
-        try:
-            runs = spark.read.parquet(self.path).agg(F.max("run")).first()[0]
-        except Exception:
-            runs = None
-        return KeyedTable(self.path, self.keys, 0 if runs is None else int(runs) + 1)
+        latest = self._latest_run(spark)
+        return KeyedTable(self.path, self.keys, 0 if latest is None else latest + 1)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        run = self._latest_run(batch.sparkSession) or 0 if self.run is None else self.run
         batch.write.mode("errorifexists").parquet(
-            _attempt_folder(os.path.join(self.path, f"run={self.run}"), batch_id))
+            _attempt_folder(os.path.join(self.path, f"run={run}"), batch_id))
+
+    def compact(self, spark: SparkSession) -> None:
+        """Store the current rows as a run of one batch, so that reads need few files.
+
+        Call it while no query writes to the table.  Earlier runs are kept but not read.
+        """
+        self.next_run(spark).write_batch(self.read(spark), 0)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Current table: for each key, the row of the latest run, batch and attempt.
+        """Current table: for each key, its row of the latest run written last.
 
         A shuffle on the key; a key lives in few batches, so no group is large.
         """
-        rows = spark.read.parquet(self.path)
-        latest = Window.partitionBy(*self.keys).orderBy(
-            F.col("run").desc(), F.col(BATCH_COLUMN).desc(), F.col(ATTEMPT_COLUMN).desc())
+        rows = spark.read.parquet(self.path).where(F.col("run") == (self._latest_run(spark) or 0))
+        latest = Window.partitionBy(*self.keys).orderBy(F.col(ATTEMPT_COLUMN).desc())
         return (rows.withColumn("_rank", F.row_number().over(latest))
                     .where(F.col("_rank") == 1).drop("_rank", "run", BATCH_COLUMN, ATTEMPT_COLUMN))
 
@@ -155,13 +167,18 @@ class JdbcSession:
 def replace_table(spark: SparkSession, df: DataFrame, url: str, table: str,
                   column_types: dict[str, str], keys: list[str] | None = None,
                   properties: dict[str, str] | None = None) -> None:
-    """Drop and recreate ``table`` with typed columns (and a primary key), then load ``df``."""
+    """Drop and recreate ``table`` with typed columns, then load ``df``.
+
+    ``keys`` get an index.  It is no primary key, because a key may be NULL.
+    """
     cols = ", ".join(f"{_quote(c)} {column_types[c]}" for c in df.columns)
-    pk = f", PRIMARY KEY ({', '.join(_quote(k) for k in keys)})" if keys else ""
     session = JdbcSession(spark, url, properties)
     try:
         session.try_execute(f"DROP TABLE {table}")
-        session.execute(f"CREATE TABLE {table} ({cols}{pk})")
+        session.execute(f"CREATE TABLE {table} ({cols})")
+        if keys:
+            session.execute(f"CREATE INDEX {table.replace('.', '_')}_keys ON {table} "
+                            f"({', '.join(_quote(k) for k in keys)})")
     finally:
         session.close()
     df.write.mode("append").option("batchsize", "10000").jdbc(url, table,
@@ -225,7 +242,8 @@ class JdbcKeyedTable:
         self.properties = dict(properties or {})
 
     def merge_sql(self, columns: list[str], staging: str) -> str:
-        on = " AND ".join(f"t.{_quote(k)} = s.{_quote(k)}" for k in self.keys)
+        on = " AND ".join(f"(t.{k} = s.{k} OR (t.{k} IS NULL AND s.{k} IS NULL))"
+                          for k in map(_quote, self.keys))
         values = [c for c in columns if c not in self.keys]
         update = ", ".join(f"{_quote(c)} = s.{_quote(c)}" for c in values)
         insert_cols = ", ".join(_quote(c) for c in columns)

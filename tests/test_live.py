@@ -143,13 +143,13 @@ def test_jdbc_keyed_table_replaces_totals(spark):
     sink = JdbcKeyedTable(spark, url, "processed_events_aggregated", ["window_start", "PULocationID"],
                           properties=DERBY)
     t0 = dt.datetime(2024, 1, 1)
-    b0 = spark.createDataFrame([(t0, 1, 2, 10.0), (t0, 2, 1, 5.0)], empty.schema)
-    b1 = spark.createDataFrame([(t0, 1, 3, 12.5)], empty.schema)
+    b0 = spark.createDataFrame([(t0, 1, 2, 10.0), (t0, 2, 1, 5.0), (t0, None, 1, 1.0)], empty.schema)
+    b1 = spark.createDataFrame([(t0, 1, 3, 12.5), (t0, None, 2, 4.0)], empty.schema)
     sink.write_batch(b0, 0)
     sink.write_batch(b1, 1)
     sink.write_batch(b1, 1)
-    got = sorted((r.PULocationID, r.num_trips, r.total_revenue) for r in sink.read(spark).collect())
-    assert got == [(1, 3, 12.5), (2, 1, 5.0)]
+    got = sorted((r.PULocationID or 0, r.num_trips, r.total_revenue) for r in sink.read(spark).collect())
+    assert got == [(0, 2, 4.0), (1, 3, 12.5), (2, 1, 5.0)]
 
 
 def test_jdbc_append_table_is_exactly_once(spark, data_root, scratch):
@@ -355,3 +355,20 @@ def test_console_prints_every_message(spark, scratch, capsys):
     query.processAllAvailable()
     query.stop()
     assert capsys.readouterr().out.count("lpep_pickup_datetime") == 30
+
+
+def test_a_rebuild_replaces_the_keyed_table_and_the_regular_job_goes_on(spark, scratch):
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "k int, v int")
+
+    table = KeyedTable(os.path.join(scratch, "table"), ["k"])
+    table.write_batch(rows((1, 1), (2, 1), (None, 1)), 0)
+    table.write_batch(rows((2, 2)), 7)
+    rebuilt = table.next_run(spark)
+    rebuilt.write_batch(rows((2, 3), (None, 3)), 0)
+    assert _rows(table.read(spark)) == _rows(rows((2, 3), (None, 3)))
+    table.write_batch(rows((2, 4), (5, 4)), 8)
+    current = _rows(rows((2, 4), (5, 4), (None, 3)))
+    assert _rows(table.read(spark)) == current
+    table.compact(spark)
+    assert _rows(table.read(spark)) == current
