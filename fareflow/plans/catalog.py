@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareflow.plans import bank, consumer_groups, green, quality, rides, tolls
+from fareflow.plans import bank, consumer_groups, fleet, green, quality, rides, tolls
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -82,4 +82,10 @@ JOBS: dict[str, Job] = {
     "lateness_labels": quality.lateness_labels,
     "late_arrival_profile": quality.late_arrival_profile,
     "trip_file_quality": quality.trip_file_quality,
+    # both fleets, plazas and groups over time
+    "hourly_fleet_revenue": fleet.hourly_fleet_revenue,
+    "zone_pair_trips": fleet.zone_pair_trips,
+    "taxis_in_use": fleet.taxis_in_use,
+    "plaza_flows": tolls.plaza_flows,
+    "consumer_lag_history": consumer_groups.consumer_lag_history,
 }

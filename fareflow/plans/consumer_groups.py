@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareflow.functions.timefmt import epoch_aligned_start, instant_to_utc_wallclock
 from fareflow.operators import offsets as ops
 from fareflow.operators.decoding import accepted, decode_rides
 from fareflow.operators.projections import pass_through_projection
@@ -99,3 +100,27 @@ def ingest_unconsumed_rides(spark: SparkSession, data_dir: str,
     fresh = ops.messages_from(env, ops.current_positions(parts)).drop("group_id")
     good = distinct_messages(accepted(decode_rides(fresh)).drop("value"))
     return pass_through_projection(good)
+
+
+def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, log end and lag per group and partition at the end of every hour with messages."""
+    def hour_end(time: str) -> F.Column:
+        return epoch_aligned_start(instant_to_utc_wallclock(time), 3600) + F.expr("INTERVAL 1 HOUR")
+
+    part = ["topic", "partition"]
+    received = read_all_captures(spark, data_dir, [*part, "offset", "timestamp"])
+    so_far = Window.partitionBy(*part).orderBy("hour_end")
+    ends = (received.groupBy(*part, hour_end("timestamp").alias("hour_end")).agg(F.max("offset").alias("last"))
+            .select(*part, "hour_end", (F.max("last").over(so_far) + 1).alias("log_end_offset")))
+    commits = _commits(spark, data_dir)
+    committed = commits.groupBy("group_id", *part, hour_end("commit_time").alias("hour_end")).agg(
+        F.max_by("committed_offset", F.struct("commit_time", "committed_offset")).alias("position"))
+    hours = commits.select("group_id", "topic").distinct().join(ends, "topic")
+    keys = ["group_id", *part, "hour_end"]
+    latest = Window.partitionBy("group_id", *part).orderBy("hour_end")
+    return (hours.join(committed, keys, "full")
+            .withColumn("current_offset", F.last("position", ignorenulls=True).over(latest))
+            .where("log_end_offset is not null")
+            .select(*keys, "current_offset", "log_end_offset",
+                    F.expr("if(current_offset is null, null, greatest(log_end_offset - current_offset, 0))")
+                    .alias("lag")))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fareflow.functions.lines import toll_line
 from fareflow.functions.timefmt import parse_ctime as _parse_ctime
+from fareflow.functions.timefmt import wallclock_to_micros
+from fareflow.operators.medians import exact_median
 from fareflow.operators.decoding import accepted, decode_tolls, rejected, split_toll_fields
 from fareflow.operators.projections import toll_table_projection
 from fareflow.sources.topics import distinct_messages, read_capture
@@ -72,3 +74,18 @@ def ingest_tolls_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = rejected(decode_tolls(_toll_envelopes(spark, data_dir)))
     return distinct_messages(bad.select("topic", "partition", "offset", "reject_reason",
                                         F.col("value").cast("string").alias("value")))
+
+
+def plaza_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legs from plaza to plaza: how many, by how many vehicles, and their median time."""
+    passages = ingest_tolls(spark, data_dir).select("timestamp", "vehicle_id", "toll_plaza_id").distinct()
+    order = Window.partitionBy("vehicle_id").orderBy("timestamp", "toll_plaza_id")
+    began = wallclock_to_micros("timestamp")
+    legs = (passages.withColumn("from_plaza", F.lag("toll_plaza_id").over(order))
+            .withColumn("seconds", (began - F.lag(began).over(order)) / 1_000_000)
+            .where("from_plaza is not null").withColumnRenamed("toll_plaza_id", "to_plaza"))
+    keys = ["from_plaza", "to_plaza"]
+    # Two steps of plain counts, so that a busy stretch is reduced before it is gathered.
+    totals = (legs.groupBy(*keys, "vehicle_id").agg(F.count(F.lit(1)).alias("legs"))
+              .groupBy(*keys).agg(F.sum("legs").alias("legs"), F.count(F.lit(1)).alias("vehicles")))
+    return totals.join(exact_median(legs, keys, "seconds", "median_seconds"), keys)
