@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Offsets of a partition that one task may have to join with group positions.
+OFFSETS_PER_RANGE = 100_000
+
 
 def latest_positions(commits: DataFrame) -> DataFrame:
     """Position per (group, topic, partition): the latest commit, the largest offset on ties."""
@@ -84,7 +87,14 @@ def current_positions(parts: DataFrame) -> DataFrame:
 def messages_from(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Per group: the distinct messages of its topic at or above its ``new_position``.
 
-    ``messages`` should be one row per (topic, partition, offset).
+    ``messages`` should be one row per (topic, partition, offset).  Positions are first
+    matched with the ranges of offsets in use, so that messages can be joined by range and
+    a busy partition is spread over many tasks.
     """
-    joined = messages.join(positions, on=["topic", "partition"], how="inner")
-    return joined.where(F.col("offset") >= F.col("new_position")).drop("new_position")
+    part = ["topic", "partition"]
+    in_range = F.floor(F.col("offset") / OFFSETS_PER_RANGE).alias("_range")
+    ranges = messages.select(*part, in_range).distinct()
+    wanted = ranges.join(positions, part).where(
+        F.col("_range") >= F.floor(F.col("new_position") / OFFSETS_PER_RANGE))
+    joined = messages.select("*", in_range).join(wanted, [*part, "_range"])
+    return joined.where(F.col("offset") >= F.col("new_position")).drop("new_position", "_range")
