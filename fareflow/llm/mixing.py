@@ -3,7 +3,7 @@
 A classifier trained on the labelled documents gives every document a probability for
 each domain.  A non-negative rate per document is then fitted by projected gradient
 descent, so that the expected tokens of each domain match the targets in the least
-squares sense.  Only one sum per domain leaves the executors in each step.
+squares sense.  Only two sums per domain leave the executors in each step.
 """
 
 from __future__ import annotations
@@ -26,9 +26,12 @@ TARGETS = {"good": 0.88, "poor": 0.12, "toxic": 0.0}
 #: Labelled documents the classifier is trained on, at most about so many.
 SAMPLE = 20_000
 FEATURES = 1 << 16
-#: The fit ends when all shares are this close to the best reachable, or after STEPS.
-TOLERANCE = 1e-4
-STEPS = 60
+#: The fit ends when a step moves no domain by more than this part of its own way to the
+#: target, however small the domain, or after STEPS.
+TOLERANCE = 1e-3
+STEPS = 200
+#: Gaps below this share of all words are rounding.
+LEAST_GAP = 1e-12
 
 
 def domain_number() -> F.Column:
@@ -64,16 +67,23 @@ def domain_posteriors(documents: DataFrame, labels: DataFrame) -> DataFrame:
         "doc_id", F.size("words").cast("bigint").alias("n_words"), posterior.alias("posterior"))
 
 
-def _rates(posteriors: np.ndarray, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _rates(posteriors: np.ndarray, steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rates after the given steps down the gradient, from 1 each and never below 0.
 
-    The second array is where the next gradient is taken: ahead of the rates by momentum.
+    A document's step is as long as its domains are rare, so that a rare domain moves as
+    fast as a common one.  ``steps`` has the error of all shares before each step, after the
+    shares themselves.  The second array is where the next gradient is taken: ahead of the
+    rates by momentum.  The third is how far the last step moved each rate.
     """
     rates = ahead = np.ones(len(posteriors))
-    for number, step in enumerate(steps):
+    moved = np.zeros(len(posteriors))
+    if steps:
+        posteriors = posteriors / np.maximum(posteriors @ steps[0], np.finfo(float).tiny)[:, None]
+    for number, step in enumerate(steps[1:]):
         before, rates = rates, np.maximum(0.0, ahead - posteriors @ step)
+        moved = np.abs(ahead - rates)
         ahead = rates + number / (number + 3) * (rates - before)
-    return rates, ahead
+    return rates, ahead, moved
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -84,32 +94,37 @@ def fit_rates(documents: DataFrame, targets: list[float | None]) -> DataFrame:
     """``documents`` (doc_id, n_words, posterior) with the fitted rate of each.
 
     Over all documents, sum(rate * n_words * posterior) comes as close to ``targets``
-    times all words as rates from 0 up allow; a target of None is what the domain has now.  A rate states how often a document is to
-    be used on average.  A document's rate follows from its posterior and the steps taken,
-    so no rates are stored between steps.
+    times all words as rates from 0 up allow; a target of None is what the domain has now.
+    A rate states how often a document is to be used on average.  A document's rate follows
+    from its posterior and the steps taken, so no rates are stored between steps.
     """
-    width, wanted = len(targets), None
+    width = len(targets)
     total = documents.agg(F.sum("n_words")).head()[0] or 0
     steps: list[np.ndarray] = []
 
     def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(width)
+        sums = np.zeros((2, width))
         for batch in batches:
             shares = _matrix(batch.column("posterior"), width)
-            sums += (_rates(shares, steps)[1] * batch.column("n_words").to_numpy()) @ shares
-        yield pa.RecordBatch.from_arrays([pa.array(range(width), pa.int32()), pa.array(sums)], ["domain", "words"])
-
-    last = None
-    while total and len(steps) < STEPS:
-        sums = documents.mapInArrow(summed, "domain int, words double").groupBy("domain").agg(F.sum("words"))
-        shares = np.array([words for _, words in sorted(sums.collect())]) / total
-        if wanted is None:
+            sums += (np.stack(_rates(shares, steps)[1:]) * batch.column("n_words").to_numpy()) @ shares
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(width), pa.int32()), pa.array(sums[0]), pa.array(sums[1])], ["domain", "words", "moved"])
+
+    while total and len(steps) <= STEPS:
+        sums = (documents.mapInArrow(summed, "domain int, words double, moved double")
+                .groupBy("domain").agg(F.sum("words"), F.sum("moved")).collect())
+        shares, moved = np.array([row[1:] for row in sorted(sums)]).T / total
+        if not steps:
             wanted = np.array([share if target is None else target for share, target in zip(shares, targets)])
-        error = shares - wanted
-        if np.abs(error).max() < TOLERANCE or last is not None and np.abs(error - last).max() < TOLERANCE / 10:
+            gaps = np.abs(shares - wanted)
+            if gaps.max() < LEAST_GAP:
+                break
+            # A domain that is on target is to stay there as exactly as the furthest one gets to its own.
+            gaps = np.where(gaps < LEAST_GAP, gaps.max(), gaps)
+            steps.append(shares)
+        elif (moved <= TOLERANCE * gaps).all():
             break
-        steps.append(error)
-        last = error
+        steps.append(shares - wanted)
 
     def rated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -169,6 +169,17 @@ def test_rates_meet_the_targets(spark):
     assert max(row.rate for row in rows if row.doc_id < 300 and row.doc_id % 3 == 2) < 0.2
 
 
+def test_a_rare_domain_is_fitted_like_a_common_one(spark):
+    rng = random.Random(4)
+    rows = [(number, 100, [share, 1 - share, 0.0]) for number, share in enumerate(rng.random() for _ in range(5000))]
+    documents = spark.createDataFrame(rows + [(5000, 100, [0.01, 0.01, 0.98])],
+                                      "doc_id bigint, n_words bigint, posterior array<double>")
+    for targets in ([None, None, 0.0], [0.6, 0.4, 0.0]):
+        rates = {row.doc_id: row.rate for row in mixing.fit_rates(documents, targets).collect()}
+        assert rates.pop(5000) < 0.05
+        assert sum(rates.values()) / 5000 == pytest.approx(1.0, abs=0.01)
+
+
 def test_licences_match_whatever_their_case_layout_and_owner(spark):
     known = license_texts()
     mit = known["MIT"].replace("<year> <copyright holders>", "2021 Some Owner")
