@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
@@ -32,33 +33,74 @@ VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link",
 INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em",
                "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span",
                "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-FRAME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|header|footer|"
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that end an open paragraph.
+BLOCKS = HEADINGS | {
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
+    "figcaption", "figure", "footer", "form", "header", "hr", "li", "main", "menu", "nav", "ol", "p", "pre",
+    "section", "table", "td", "th", "ul"}
+#: Other elements whose end tag may be missing: which tags end them, and in which parent they are looked for.
+ENDED_BY = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
+    "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
+}
+_FRAME_WORD = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav[^\W_]*|menu|breadcrumbs?|header|footer|"
     r"sidebar|cookies?|consent|notice|popup|modal|newsletter|subscribe|social|share|related|comments?|"
-    r"disqus|login|search)(?:$|[\s_-])", re.IGNORECASE)
+    r"disqus|login|search)")
+#: A whole class name, id or role made up of such words alone.
+FRAME_NAMES = re.compile(rf"(?<!\S){_FRAME_WORD}(?:[_-]+{_FRAME_WORD})*(?!\S)", re.IGNORECASE)
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 _NAMES = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.IGNORECASE)
 
 
+@dataclass(slots=True)
+class _Element:
+    """An element of a page; ``frame`` if its tag or name states that it is no content."""
+
+    tag: str
+    parent: _Element | None
+    path: str
+    content: bool
+    frame: bool
+    holds_content: bool = False
+    cut: bool = False
+
+
 def page_blocks(page: str | None) -> list[tuple[str, str]]:
     """(branch, text) of each block of text outside frame elements, in page order.
 
     ``branch`` is the path of named containers around the block, or empty inside an
-    article or main element.
+    article or main element.  An element around an article or main element is never frame.
     """
-    blocks: list[tuple[str, str]] = []
+    root = _Element("", None, "", False, False)
+    blocks: list[tuple[_Element, str]] = []
     words: list[str] = []
-    stack: list[tuple[str, str]] = []
-    path, content = "", 0
+    stack, elements = [root], []
     position, page = 0, page or ""
 
     def close() -> None:
         text = " ".join(html.unescape("".join(words)).split()) if words else ""
         if text:
-            blocks.append(("" if content else path or "/", text))
+            blocks.append((stack[-1], text))
         words.clear()
 
+    def leave(depth: int) -> None:
+        for element in reversed(stack[depth:]):
+            element.parent.holds_content |= element.holds_content or element.tag in CONTENT_TAGS
+        del stack[depth:]
+
+    def innermost(tags: set[str], within: set[str] = frozenset()) -> int:
+        """Depth of the innermost open element of ``tags``, 0 if there is none ``within`` the parent."""
+        for depth in range(len(stack) - 1, 0, -1):
+            if stack[depth].tag in tags:
+                return depth
+            if stack[depth].tag in within:
+                break
+        return 0
+
     while position < len(page):
         match = _MARKUP.search(page, position)
         if match is None:
@@ -73,45 +115,41 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
         if match[1]:
             if tag not in INLINE_TAGS:
                 close()
-            depth = next((n for n in range(len(stack) - 1, -1, -1) if stack[n][0] == tag), None)
-            if depth is not None:
-                content -= sum(name in CONTENT_TAGS for name, _ in stack[depth:])
-                path = stack[depth][1]
-                del stack[depth:]
+                if depth := innermost({tag}):
+                    leave(depth)
             continue
         if tag in INLINE_TAGS:
             if tag == "br":
                 words.append(" ")
             continue
         close()
+        if tag in BLOCKS and (depth := innermost({"p"}, BLOCKS)):
+            leave(depth)
         if tag in VOID_TAGS:
             continue
-        names = " ".join(next(filter(None, found[1:]), found[0])
-                         for found in _NAMES.findall(match[3])) if match[3] else ""
         if tag in RAW_TAGS:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, position)
             position = end.end() if end else len(page)
-        elif tag in FRAME_TAGS and not (tag == "header" and content) or (
-                tag not in CONTENT_TAGS and tag not in ("html", "body") and names
-                and FRAME_NAMES.search(names)):
-            position = _after_element(page, position, tag)
-        else:
-            stack.append((tag, path))
-            content += tag in CONTENT_TAGS
-            if names or tag in ("div", "section", "table", "ul", "ol", "dl"):
-                path = f"{path}/{tag}.{names}"
+            continue
+        if tag in ENDED_BY and (depth := innermost(*ENDED_BY[tag])):
+            leave(depth)
+        found = [(kind.lower(), next(filter(None, values), kind))
+                 for kind, *values in _NAMES.findall(match[3])] if match[3] else []
+        names = " ".join(name for _, name in found)
+        telling = " ".join(name for kind, name in found if kind != "id") if tag in HEADINGS else names
+        parent = stack[-1]
+        path = parent.path
+        if names or tag in ("div", "section", "table", "ul", "ol", "dl"):
+            path = f"{path}/{tag}.{names}"
+        frame = tag in FRAME_TAGS and not (tag == "header" and parent.content) or (
+            tag not in CONTENT_TAGS and tag not in ("html", "body") and bool(FRAME_NAMES.search(telling)))
+        stack.append(_Element(tag, parent, path, parent.content or tag in CONTENT_TAGS, frame))
+        elements.append(stack[-1])
     close()
-    return blocks
-
-
-def _after_element(page: str, position: int, tag: str) -> int:
-    """Where the element that has just begun ends, counting nested ones of its kind."""
-    depth = 1
-    for match in re.compile(rf"<(/?){tag}\b[^>]*>", re.IGNORECASE).finditer(page, position):
-        depth += -1 if match[1] else 1
-        if not depth:
-            return match.end()
-    return len(page)
+    leave(1)
+    for element in elements:
+        element.cut = element.parent.cut or element.frame and not element.holds_content
+    return [("" if element.content else element.path or "/", text) for element, text in blocks if not element.cut]
 
 
 def _host() -> F.Column:

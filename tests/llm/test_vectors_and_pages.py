@@ -62,3 +62,19 @@ def test_page_text_is_the_article_alone(spark):
         assert found[n].text == f"Title {n}\nOne & two three {n}\nLast"
     assert [found[n].text for n in (8, 9, 10)] == ["", "", "a < b\nd"]
     assert found[10].n_chars == 7 and html_text.main_text(table.limit(0)).collect() == []
+
+
+def test_frame_names_never_take_the_text_with_them():
+    def text(page):
+        return [block for _, block in html_text.page_blocks(page)]
+
+    assert text("<div class='content no-sidebar'><p>One</div>") == ["One"]
+    assert text("<form><div class=sidebar>Links</div><div class='search'><article>One</article></div></form>") == ["One"]
+    assert text("<article><h2 id='related-work'>Work</h2><h2 id=related>More</h2><p>One</article>") == [
+        "Work", "More", "One"]
+    assert text("<div><p class='notice'>Mind<p>One</div><p>Two") == ["One", "Two"]
+    assert text("<div><p class='notice'>Mind<div>One</div></div>Two") == ["One", "Two"]
+    assert text("<ul><li class=share>Share<ul><li>it</ul><li>One</ul>Two") == ["One", "Two"]
+    assert text("<p class=notice>Mind<input><script>1</script> this<select><option>a<option>b</select>too</p>Two") == ["Two"]
+    assert text("<ul><li class=share>Share</ul>Two") == ["Two"]
+    assert text("<div class='cookie-notice'>Accept</div><head><title>T</title><body>One") == ["One"]
