@@ -3,7 +3,8 @@
 The pages of a host are merged into one tree whose nodes are elements with their class
 or id, by path.  A node whose content differs from page to page is important; one that
 repeats a few variants is part of the site's frame.  Importance is the entropy of the
-node's contents over the pages that have it, as a share of the most it could be.
+node's contents over the pages that have it, as a share of the most it could be; pages
+that are copies of each other count as one.
 Branches of low importance are cut from each page, together with elements whose tag or
 name states that they are no content.  An article or main element is always content.
 """
@@ -164,19 +165,21 @@ def frame_branches(pages: DataFrame) -> DataFrame:
             rows = []
             for host, page in zip(batch.column("host"), batch.column("html")):
                 contents: dict[str, xxhash.xxh64] = {}
+                whole = xxhash.xxh64()
                 for branch, text in page_blocks(page.as_py()):
+                    whole.update(f"{branch}\n{text}\n".encode())
                     if branch:
                         contents.setdefault(branch, xxhash.xxh64()).update(text.encode() + b"\n")
-                rows += [(host.as_py(), branch, seen.intdigest() - (1 << 63))
+                rows += [(host.as_py(), branch, seen.intdigest() - (1 << 63), whole.intdigest() - (1 << 63))
                          for branch, seen in contents.items()]
-            hosts, branches, digests = zip(*rows) if rows else ((), (), ())
+            hosts, branches, digests, wholes = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hosts, pa.string()), pa.array(branches, pa.string()),
-                 pa.array(digests, pa.int64())], ["host", "branch", "content"])
+                 pa.array(digests, pa.int64()), pa.array(wholes, pa.int64())], ["host", "branch", "content", "page"])
 
     variants = (pages.select(_host().alias("host"), "html")
-                .mapInArrow(hashed, "host string, branch string, content bigint")
-                .groupBy("host", "branch", "content").count())
+                .mapInArrow(hashed, "host string, branch string, content bigint, page bigint")
+                .distinct().groupBy("host", "branch", "content").count())
     nodes = variants.groupBy("host", "branch").agg(
         F.sum("count").alias("pages"), F.sum(F.expr("count * ln(count)")).alias("repeated"))
     importance = F.expr("(ln(pages) - repeated / pages) / ln(pages)")

@@ -78,3 +78,13 @@ def test_frame_names_never_take_the_text_with_them():
     assert text("<p class=notice>Mind<input><script>1</script> this<select><option>a<option>b</select>too</p>Two") == ["Two"]
     assert text("<ul><li class=share>Share</ul>Two") == ["Two"]
     assert text("<div class='cookie-notice'>Accept</div><head><title>T</title><body>One") == ["One"]
+
+
+def test_copies_of_a_page_do_not_make_its_text_frame(spark):
+    page = "<div class=top>Menu</div><div class=body><p>Text {0}</div>"
+    rows = [(n, f"http://large.example/{n}", page.format(max(n, 100))) for n in range(300)]
+    rows += [(300 + n, f"http://small.example/{n}", page.format(n // 2)) for n in range(5)]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {row.page_id: row.text for row in html_text.main_text(table).collect()}
+    assert all(found[n] == f"Text {max(n, 100)}" for n in range(300))
+    assert all(found[300 + n] == f"Menu\nText {n // 2}" for n in range(5))
