@@ -1,4 +1,6 @@
-"""Documents that are a known licence text as a whole, by the digest of a canonical form.
+"""Documents that are or hold a known licence text, by the digest of a canonical form.
+
+Looked up are the whole text, each line and each paragraph.
 
 Two texts have one canonical form if they differ only in case, punctuation, white space,
 copyright lines and spellings that mean the same.
@@ -25,26 +27,49 @@ SPELLINGS = {
 }
 
 
-def canonical_text(text: Column) -> Column:
-    """Lower-case words of a text, one space apart, without copyright lines."""
+def canonical_lines(text: Column) -> Column:
+    """Lower-case words of a text, one space or line break apart, without copyright lines.
+
+    Two line breaks or more part paragraphs.
+    """
     plain = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
     for spelling, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
-    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "), " ?\n ?", "\n"))
+
+
+def _joined(lines: Column) -> Column:
+    return F.trim(F.regexp_replace(lines, "\n+", " "))
+
+
+def canonical_text(text: Column) -> Column:
+    """Lower-case words of a text, one space apart, without copyright lines."""
+    return _joined(canonical_lines(text))
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
-    """doc_id, digest and license of every document.
+    """doc_id, digest, license and notices of every document.
 
     ``known`` has license and text.  ``digest`` is the SHA-256 of the canonical form, null
-    for a null text; ``license`` is null unless the whole text is a known one.  Known texts
-    of one canonical form count as the first by name; those with no words match nothing.
+    for a null text.  ``notices`` names the known texts that are a line or a paragraph of
+    the document, lines first.  ``license`` is the known text that the whole document is,
+    else the first of its notices, else null.  Known texts of one canonical form count as the
+    first by name; those with no words match nothing.
     """
-    digest = F.sha2(canonical_text(F.col("text")), 256)
-    names = (known.where(canonical_text(F.col("text")) != "").groupBy(digest.alias("digest"))
-             .agg(F.min("license").alias("license")))
-    return documents.select("doc_id", digest.alias("digest")).join(names, "digest", "left").select(
-        "doc_id", "digest", "license")
+    names = (known.where(canonical_text(F.col("text")) != "")
+             .groupBy(F.sha2(canonical_text(F.col("text")), 256).alias("digest"))
+             .agg(F.min("license").alias("license"))
+             .agg(F.map_from_entries(F.collect_list(F.struct("digest", "license"))).alias("names")))
+    lines = documents.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
+    parts = F.concat(F.split("lines", "\n+"), F.transform(F.split("lines", "\n\n+"), _joined))
+    notices = F.array_distinct(F.array_compact(
+        F.transform(parts, lambda part: F.try_element_at("names", F.sha2(part, 256)))))
+    return (lines.select("doc_id", F.sha2(_joined(F.col("lines")), 256).alias("digest"), "lines")
+            .join(F.broadcast(names))
+            .select("doc_id", "digest", "names", F.coalesce(notices, F.array().cast("array<string>")).alias("notices"))
+            .select("doc_id", "digest",
+                    F.coalesce(F.try_element_at("names", F.coalesce("digest", F.lit(""))),
+                               F.try_element_at("notices", F.lit(1))).alias("license"), "notices"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

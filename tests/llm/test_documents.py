@@ -191,6 +191,20 @@ def test_licences_match_whatever_their_case_layout_and_owner(spark):
     assert found[2] is found[3] is found[4] is None
 
 
+def test_licence_notices_inside_documents_are_found(spark):
+    known = license_texts()
+    mit, apache = known["MIT-line"].strip(), known["Apache-2.0-line"].strip()
+    texts = [f"Some prose.\n{mit}", f"{apache.upper()}\r\n\nSome prose.\n\n  # {mit.replace(' the ', chr(10) + 'the ')}\n",
+             f"Some prose. {mit}", "Some prose.", None, known["GPL-3.0"].replace("\n", "\r\n"), known["Apache-2.0"]]
+    rows = license_scan.scan_licenses(
+        table(spark, texts), spark.createDataFrame(list(known.items()), "license string, text string"))
+    found = {row.doc_id: (row.license, row.notices) for row in rows.collect()}
+    assert found[0] == ("MIT-line", ["MIT-line"])
+    assert found[1] == ("Apache-2.0-line", ["Apache-2.0-line", "MIT-line"])
+    assert found[2] == found[3] == found[4] == (None, [])
+    assert found[5][0] == "GPL-3.0" and found[6][0] == "Apache-2.0"
+
+
 def test_empty_tables_give_empty_results(spark):
     documents = table(spark, [])
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_count.VOCABULARY)
