@@ -53,7 +53,10 @@ def _slots(codes: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """The bitmask filter; ``chance`` is each language's rate of false hits."""
+    """The bitmask filter; ``chance`` is each language's rate of false hits.
+
+    Each row of ``masks`` has the slots' bits of another 64 languages.
+    """
 
     languages: list[str]
     masks: np.ndarray
@@ -61,14 +64,14 @@ class LanguageFilter:
 
     @classmethod
     def build(cls, grams: dict[str, np.ndarray]) -> LanguageFilter:
-        """From the codes of the common n-grams of each language (64 languages at most)."""
+        """From the codes of the common n-grams of each language."""
         languages = sorted(grams)
-        masks = np.zeros(1 << SLOTS_BITS, np.uint64)
-        for bit, language in enumerate(languages):
+        masks = np.zeros((-(-len(languages) // 64), 1 << SLOTS_BITS), np.uint64)
+        for number, language in enumerate(languages):
             for slots in _slots(grams[language]):
-                masks[slots] |= np.uint64(1 << bit)
-        filled = np.array([((masks >> np.uint64(bit)) & np.uint64(1)).mean()
-                           for bit in range(len(languages))])
+                masks[number // 64, slots] |= np.uint64(1 << number % 64)
+        filled = np.array([((masks[number // 64] >> np.uint64(number % 64)) & np.uint64(1)).mean()
+                           for number in range(len(languages))])
         return cls(languages, masks, filled ** HASHES)
 
     def identify(self, text: str | None) -> tuple[str, float]:
@@ -79,11 +82,12 @@ class LanguageFilter:
         for first in range(0, len(text), 1 << 20):
             codes = gram_codes(text[first:first + (1 << 20)])
             one, *others = _slots(codes)
-            found = self.masks[one]
-            for slots in others:
-                found &= self.masks[slots]
-            hits += [np.count_nonzero(found & np.uint64(1 << bit))
-                     for bit in range(len(self.languages))]
+            for row, masks in enumerate(self.masks):
+                found = masks[one]
+                for slots in others:
+                    found &= masks[slots]
+                part = hits[64 * row:64 * row + 64]
+                part += [np.count_nonzero(found & np.uint64(1 << bit)) for bit in range(len(part))]
             total += len(codes)
         shares = (hits / total - self.chance) / (1 - self.chance)
         best = int(np.argmax(shares))
@@ -95,7 +99,7 @@ def learn_filter(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -
 
     The hash of doc_id picks about ``per_language`` documents of each language.  Spark
     counts their n-grams; only those above ``COMMON_SHARE``, at most 1 / ``COMMON_SHARE``
-    per language, reach the driver.  Beyond 64 languages the most frequent are learnt.
+    per language, reach the driver.
     """
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,8 +114,7 @@ def learn_filter(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -
                      pa.array(counts)], ["lang", "gram", "n"])
 
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = {row["lang"]: row["count"]
-             for row in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").head(64)}
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageFilter.build({})
     share = F.create_map(*[F.lit(part) for lang, size in sizes.items()

@@ -133,6 +133,16 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert rows[0].n_tokens == "other"
 
 
+def test_every_labelled_language_is_learnt(spark):
+    rng = random.Random(6)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = {f"l{n:03}": ["".join(rng.choices(letters, k=6)) for _ in range(12)] for n in range(140)}
+    langs = [lang for lang in words for _ in range(2)]
+    documents = table(spark, [" ".join(rng.choices(words[lang], k=30)) for lang in langs], langs)
+    rows = language_id.identify_languages(documents, language_id.learn_filter(documents)).collect()
+    assert all(row.lang_pred == row.lang for row in rows) and len(rows) == 280
+
+
 def test_bins_hold_no_conflicts_and_every_token(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_count.VOCABULARY)
     sources = [None if n % 7 == 0 else f"s{n % 3}" for n in range(len(texts))]
