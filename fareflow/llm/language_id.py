@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.tables import read_table, written
+from fareflow.llm.tables import hash_place, read_table, written
 
 #: Bytes per n-gram, taken from lower-cased text; word ends count as a byte.
 GRAM_BYTES = 5
@@ -118,8 +118,8 @@ def learn_filter(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -
     if not sizes:
         return LanguageFilter.build({})
     share = F.create_map(*[F.lit(part) for lang, size in sizes.items()
-                           for part in (lang, int(1e6 * min(1.0, per_language / size)))])
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")])
+                           for part in (lang, per_language / size)])
+    sample = labelled.where(hash_place("doc_id") < share[F.col("lang")])
     grams = (sample.mapInArrow(counted, "lang string, gram bigint, n bigint")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     grams = written(grams, "language-grams")

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.tables import read_table, written
+from fareflow.llm.tables import hash_place, read_table, written
 
 #: Domains in the order of their numbers, with the share of tokens each should have.
 TARGETS = {"good": 0.88, "poor": 0.12, "toxic": 0.0}
@@ -48,9 +48,9 @@ def domain_posteriors(documents: DataFrame, labels: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     labels = labels.where("quality is not null and toxic is not null").select(
         "doc_id", domain_number().alias("label"))
-    part = int(1e6 * min(1.0, SAMPLE / max(1, labels.count())))
+    part = SAMPLE / max(1, labels.count())
     sample = written(
-        texts.join(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part), "doc_id"), "labelled")
+        texts.join(labels.where(hash_place("doc_id") < part), "doc_id"), "labelled")
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\s\p{Punct}]+")
     if sample.select("label").distinct().count() < 2:
         equal = F.array_repeat(F.lit(1.0 / len(TARGETS)), len(TARGETS))

@@ -59,13 +59,12 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 def _patterns(words: DataFrame, longer: int) -> DataFrame:
-    """``words`` with the letters around each quarter of a word that is ``longer`` letters shorter."""
-    size = f"(size - {longer})"
+    """``words`` with a hash of the letters around each quarter of a word ``longer`` letters shorter."""
     quarters = F.explode(F.expr("sequence(0, 3)")).alias("quarter")
-    return words.select("*", quarters).select(
-        "word", "n", "quarter", F.expr(size).alias("size"),
-        F.expr(f"left(word, {size} * quarter div 4)").alias("before"),
-        F.expr(f"substring(word, {size} * (quarter + 1) div 4 + {longer + 1})").alias("after"))
+    sized = words.select("word", "n", F.expr(f"char_length(word) - {longer}").alias("size"), quarters)
+    return sized.select("word", "n", "quarter", F.expr(
+        f"""xxhash64(quarter, size, left(word, size * quarter div 4),
+            substring(word, size * (quarter + 1) div 4 + {longer + 1}))""").alias("pattern"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -73,18 +72,19 @@ def near_words(words: DataFrame) -> DataFrame:
 
     A pair that agrees around several quarters is compared only at the first of them.
     """
-    sized = words.select("word", "n", F.char_length("word").alias("size"))
-    chunks = _patterns(sized, 0)
-    same = _patterns(sized, 0)
-    offered = same.withColumn("longer", F.lit(0)).unionByName(_patterns(sized, 1).withColumn("longer", F.lit(1)))
-    offered = offered.select("quarter", "size", "before", "after", "longer",
-                             F.col("word").alias("other"), F.col("n").alias("other_n"))
-    pairs = (chunks.join(offered, ["quarter", "size", "before", "after"])
-             .where("(longer = 1 or word < other) and (quarter = 0 or "
-                    "substring(word, size * quarter div 4 + 1) <> substring(other, size * quarter div 4 + 1 + longer))")
+    chunks = _patterns(words, 0)
+    offered = chunks.unionByName(_patterns(words, 1)).select(
+        "pattern", F.col("word").alias("other"), F.col("n").alias("other_n"))
+    places = chunks.join(offered, "pattern").selectExpr(
+        "*", "char_length(other) - char_length(word) as longer",
+        "char_length(word) * quarter div 4 as start", "char_length(word) * (quarter + 1) div 4 as stop")
+    pairs = (places.where("longer = 1 or longer = 0 and word < other")
+             .where("left(word, start) = left(other, start)")
+             .where("substring(word, stop + 1) = substring(other, stop + 1 + longer)")
+             .where("quarter = 0 or substring(word, start + 1) <> substring(other, start + 1 + longer)")
              .where("levenshtein(word, other, 1) = 1").select("word", "n", "other", "other_n"))
-    return pairs.select("*").unionByName(pairs.select(
-        F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n")))
+    return pairs.selectExpr("""inline(array(
+        struct(word, n, other, other_n), struct(other as word, other_n as n, word as other, n as other_n)))""")
 
 
 def _roots(forms: DataFrame) -> DataFrame:

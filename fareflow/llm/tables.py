@@ -6,7 +6,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareflow.session import checkpoint_root, new_run_folder
 
@@ -15,6 +16,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def hash_place(*columns: str) -> Column:
+    """A number from 0 to 1 that only depends on the values, for samples of any share."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 53)) / float(1 << 53)
+
+
 def written(table: DataFrame, label: str) -> DataFrame:
     """``table``, stored as Parquet in the shared checkpoint folder and read back.
 

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.tables import read_table, written
+from fareflow.llm.tables import hash_place, read_table, written
 
 #: Labelled documents learnt from, at most about so many toxic and as many ordinary ones.
 LEARNT_PER_LABEL = 4000
@@ -170,9 +170,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame,
     """
     labels = labels.where("toxic is not null").selectExpr("doc_id", "cast(toxic <> 0 as int) as toxic")
     sizes = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / float(1 << 53)
     share = F.when(F.col("toxic") == 1, per_label / sizes.get(1, 1)).otherwise(per_label / sizes.get(0, 1))
-    chosen = labels.where(place < share).withColumn("trains", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(4)) > 0)
+    chosen = labels.where(hash_place("doc_id") < share).withColumn("trains", hash_place("doc_id", "toxic") >= 0.25)
     # At most about 2 * per_label rows, so they are sent to the documents.
     sample = written(documents.where("text is not null").select("doc_id", "text")
                      .join(F.broadcast(chosen), "doc_id").select("text", "toxic", "trains"), "toxic-labels")

@@ -1,8 +1,8 @@
 """Near-duplicate embeddings by product quantisation.
 
 Unit vectors are filed under the nearest of a few coarse centroids and stored as codes of
-their residuals, one code per subspace.  A query probes every list whose centroid is about
-as near as its own.  Sums of table look-ups approximate its cosine with the members; as
+their residuals, one code per subspace.  A query probes every list in which a vector of the
+least cosine with it can be expected, by how widely the vectors spread.  Sums of table look-ups approximate its cosine with the members; as
 each member knows its coding error, no member that could reach the limit is passed over.
 Those that remain are compared exactly.
 """
@@ -19,16 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm.components import connected_components, local_roots
-from fareflow.llm.tables import read_table, written
+from fareflow.llm.tables import hash_place, read_table, written
 
 LEAST_COSINE = 0.95
 #: Distinct vectors the index is fitted on, at most about so many.
 SAMPLE = 20_000
-LISTS = 128
+#: The lists grow with the square root of the vectors, from the first number to the second.
+LISTS = 128, 5000
 SUBSPACES = 16
 CODES = 256
-#: A query also probes the lists whose centroids are this much less similar than the nearest.
-PROBE_MARGIN = 0.09
+#: Linked vectors part along the line between two centroids by fewer standard deviations.
+PROBE_DEVIATIONS = 4
 #: Members or queries of one list that a task takes at once.
 BLOCK = 4096
 
@@ -45,24 +46,37 @@ def _centres(points: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def _parts(points: np.ndarray, centres: np.ndarray) -> list[np.ndarray]:
+    """``points`` in parts whose table of distances to all centres stays small."""
+    return np.array_split(points, len(points) * len(centres) // 5_000_000 + 1)
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmax(points @ centres.T - (centres ** 2).sum(axis=1) / 2, axis=1)
+    lengths = (centres ** 2).sum(axis=1) / 2
+    return np.concatenate([np.argmax(some @ centres.T - lengths, axis=1) for some in _parts(points, centres)])
 
 
 @dataclass
 class ProductIndex:
-    """Coarse centroids and the codebook of each subspace of the residuals."""
+    """Coarse centroids and the codebook of each subspace of the residuals.
+
+    ``spread`` is the standard deviation of residuals along their widest direction, as a
+    part of their length.
+    """
 
     coarse: np.ndarray
     subspaces: list[np.ndarray]
     codebooks: list[np.ndarray]
+    spread: float
 
     @classmethod
-    def fit(cls, vectors: np.ndarray) -> ProductIndex:
-        coarse = _centres(vectors, LISTS)
+    def fit(cls, vectors: np.ndarray, lists: int) -> ProductIndex:
+        coarse = _centres(vectors, lists)
         residuals = vectors - coarse[_nearest(vectors, coarse)]
         subspaces = np.array_split(np.arange(vectors.shape[1]), min(SUBSPACES, vectors.shape[1]))
-        return cls(coarse, subspaces, [_centres(residuals[:, part], CODES) for part in subspaces])
+        variances = np.linalg.eigvalsh(residuals.T @ residuals)
+        spread = np.sqrt(variances[-1] / variances.sum()) if variances.sum() > 0 else 1.0
+        return cls(coarse, subspaces, [_centres(residuals[:, part], CODES) for part in subspaces], float(spread))
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List, codes and coding error of each vector."""
@@ -74,10 +88,25 @@ class ProductIndex:
             residuals[:, part] -= book[codes[:, place]]
         return lists, codes.astype(np.uint8), np.linalg.norm(residuals, axis=1)
 
-    def probes(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(vector, list) for every list to search for each vector."""
-        near = vectors @ self.coarse.T - (self.coarse ** 2).sum(axis=1) / 2
-        return np.nonzero(near >= near.max(axis=1, keepdims=True) - PROBE_MARGIN)
+    def probes(self, vectors: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+        """(vector, list) for every list to search for each vector.
+
+        A linked vector is at most ``reach`` away, and its part along any one direction is
+        that times ``spread`` on average.  Where it can cross the plane between the own
+        centroid and another, the other's list is searched too.
+        """
+        reach = np.sqrt(2 - 2 * least_cosine) * min(1.0, PROBE_DEVIATIONS * self.spread)
+        lengths = (self.coarse ** 2).sum(axis=1)
+        found, first = [], 0
+        for some in _parts(vectors, self.coarse):
+            near = some @ self.coarse.T - lengths / 2
+            own = near.argmax(axis=1)
+            apart = lengths[own][:, None] + lengths - 2 * self.coarse[own] @ self.coarse.T
+            behind = near[np.arange(len(some)), own][:, None] - near
+            rows, lists = np.nonzero(behind <= reach * np.sqrt(np.maximum(apart, 0)) + 1e-9)
+            found.append((rows + first, lists))
+            first += len(some)
+        return tuple(map(np.concatenate, zip(*found)))
 
     def approximate(self, queries: np.ndarray, which: int, codes: np.ndarray) -> np.ndarray:
         """Inner products of queries with the coded members of list ``which``."""
@@ -114,9 +143,9 @@ def similar_vectors(embeddings: DataFrame, least_cosine: float = LEAST_COSINE) -
         F.lit(True).alias("kept"))
     if not count:
         return unlinked
-    part = int(1e6 * min(1.0, SAMPLE / count))
-    sample = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < part).orderBy("id")
-    index = ProductIndex.fit(_unit(sample.select("embedding").toPandas()["embedding"]))
+    sample = distinct.where(hash_place("id") < SAMPLE / count).orderBy("id")
+    index = ProductIndex.fit(_unit(sample.select("embedding").toPandas()["embedding"]),
+                             int(min(max(count ** 0.5 / 2, LISTS[0]), LISTS[1])))
     found = _searched(distinct, index, least_cosine)
     groups = connected_components(found.where("n_links is null").select(F.col("id").alias("a"), "other")
                                   .withColumnRenamed("other", "b"))
@@ -147,7 +176,7 @@ def _searched(distinct: DataFrame, index: ProductIndex, least_cosine: float) ->
     def probing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                places, lists = shared.value.probes(_unit(batch.column("embedding")))
+                places, lists = shared.value.probes(_unit(batch.column("embedding")), least_cosine)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.take(pa.array(places)).columns, pa.array(lists.astype(np.int32))],
                     [*batch.schema.names, "list"])

@@ -35,6 +35,19 @@ def test_similar_vectors_equal_all_pairs(spark):
     assert vector_dedup.similar_vectors(table.limit(0)).collect() == []
 
 
+def test_links_are_found_in_few_and_many_dimensions(spark):
+    rng = np.random.default_rng(5)
+    flat = rng.normal(size=(1500, 4)) @ rng.normal(size=(4, 64))
+    cone = rng.normal(size=(1500, 64)) * 0.03 + np.eye(64)[0]
+    for made in (rng.normal(size=(3000, 5)), rng.normal(size=(3000, 8)), flat, cone):
+        made = made / np.linalg.norm(made, axis=1)[:, None]
+        table = spark.createDataFrame([(n, row.tolist()) for n, row in enumerate(made)],
+                                      "vec_id bigint, embedding array<double>")
+        links = (made @ made.T >= 0.95).sum(axis=1) - 1
+        found = np.array([row.n_links for row in vector_dedup.similar_vectors(table).orderBy("vec_id").collect()])
+        assert (found <= links).all() and found.sum() >= 0.999 * links.sum() > 0
+
+
 def test_top_scores_equal_a_full_search(spark):
     rows, table = vectors(spark)
     whole = topk.integer_vectors(table.where("size(embedding) = 8"))
