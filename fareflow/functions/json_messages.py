@@ -44,7 +44,9 @@ def _path(name: str) -> str:
 
 
 # A decimal number as text, with an optional exponent.
-_NUMBER_TEXT = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+NUMBER_TEXT = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+# Text that is a number by the rules of JSON.
+JSON_NUMBER_TEXT = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 # Amounts must fit DECIMAL(38,2), in which they are summed.
 _AMOUNT_LIMIT = 1e36
 # Epoch milliseconds of the years 1 to 9999.
@@ -55,7 +57,7 @@ _INTEGRAL_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _FRACTIONAL_KINDS = ["FLOAT", "DOUBLE"]
 
 
-def _field_facts(raw: Column, kind: str, strict: bool, i: int) -> list[Column]:
+def _field_facts(raw: Column, kind: str, strict: bool, i: int, number_text: str) -> list[Column]:
     """Columns ``_v{i}`` (the value read, NULL if unreadable) and ``_k{i}`` (JSON kind allowed).
 
     ``raw`` is the field's sub-VARIANT (SQL NULL when the field is missing).
@@ -65,7 +67,7 @@ def _field_facts(raw: Column, kind: str, strict: bool, i: int) -> list[Column]:
     numeric = integral | type_name.isin(*_FRACTIONAL_KINDS) | type_name.startswith("DECIMAL")
     is_text = type_name == F.lit("STRING")
     if not strict:
-        is_text_number = F.coalesce(F.try_variant_get(raw, "$", "string").rlike(_NUMBER_TEXT), F.lit(False))
+        is_text_number = F.coalesce(F.try_variant_get(raw, "$", "string").rlike(number_text), F.lit(False))
     kind_ok = numeric if strict else (numeric | (is_text & is_text_number))
     if kind == TEXT:
         value = F.when(is_text, F.try_variant_get(raw, "$", "string"))
@@ -88,12 +90,12 @@ def _field_facts(raw: Column, kind: str, strict: bool, i: int) -> list[Column]:
 
 def decode_json(df: DataFrame, fields: list[tuple[str, str]], strict: bool,
                 value_col: str = "value", prefix: str = "",
-                null_rejected: bool = True) -> DataFrame:
+                null_rejected: bool = True, number_text: str = NUMBER_TEXT) -> DataFrame:
     """Add the decoded ``fields`` and ``reject_reason`` to ``df``.
 
     ``value_col`` holds the message bytes.  With ``null_rejected`` field values
     are NULL when the body is rejected; otherwise each field keeps whatever
-    could be read from it.
+    could be read from it.  Unless ``strict``, a number may be text like ``number_text``.
 
     The work is staged so every step runs once per message: parse the body,
     extract each field's sub-VARIANT, derive its kind and value, then the
@@ -108,14 +110,15 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], strict: bool,
     keep = [c for c in df.columns if c != "reject_reason" and c not in outputs]
     staged = df.select(*keep, F.col(value_col).isNull().alias("_no_body"),
                        utf8, text.alias("_body_text"))
-    # The parser stops after one value.  Inside an array that ends in a known number,
-    # anything that follows the body's object shows.
+    # The parser stops after one value.  Inside an array that ends in the length of the
+    # body, anything that follows the body's object shows.
     staged = staged.select(*keep, "_no_body", "_utf8", "_body_text", F.try_parse_json(
-        F.concat(F.lit("["), F.col("_body_text"), F.lit(",7]"))).alias("_body"))
+        F.concat(F.lit("["), F.col("_body_text"), F.lit(","), F.char_length("_body_text"), F.lit("]"))).alias("_body"))
     body = F.col("_body")
     extracted = [F.variant_get(body, _path(name), "variant").alias(f"_raw{i}")
                  for i, (name, _) in enumerate(fields)]
-    alone = F.coalesce(F.try_variant_get(body, "$[1]", "int") == 7, F.lit(False))
+    alone = (F.coalesce(F.try_variant_get(body, "$[1]", "int") == F.char_length("_body_text"), F.lit(False))
+             & F.variant_get(body, "$[2]", "variant").isNull())
     is_object = (alone & F.col("_body_text").rlike(r"\A\s*\{")
                  & F.col("_utf8")).alias("_is_object")
     extras = [F.size(F.try_variant_get(body, "$[0]", "map<string,variant>")).alias("_n_keys")] \
@@ -124,7 +127,7 @@ def decode_json(df: DataFrame, fields: list[tuple[str, str]], strict: bool,
     facts = []
     for i, (_, kind) in enumerate(fields):
         raw = F.col(f"_raw{i}")
-        facts += _field_facts(raw, kind, strict, i)
+        facts += _field_facts(raw, kind, strict, i, number_text)
         facts += [raw.isNull().alias(f"_missing{i}"),
                   (raw.isNotNull() & ~F.is_variant_null(raw)).alias(f"_present{i}")]
     staged = staged.select(*keep, "_no_body", "_is_object", *(["_n_keys"] if strict else []),

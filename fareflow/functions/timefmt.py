@@ -33,9 +33,7 @@ def millis_to_instant(ms) -> Column:
 
 def micros_to_utc_wallclock(us) -> Column:
     """Epoch microseconds -> UTC wall-clock TIMESTAMP_NTZ."""
-    zero = F.lit(0)
-    seconds = (_col(us).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
-    return F.expr(EPOCH_NTZ) + F.make_dt_interval(zero, zero, zero, seconds)
+    return F.expr(EPOCH_NTZ) + _col(us) * F.expr("INTERVAL '0.000001' SECOND")
 
 
 def millis_to_utc_wallclock(ms) -> Column:
@@ -45,9 +43,14 @@ def millis_to_utc_wallclock(ms) -> Column:
 
 def wallclock_to_micros(ts) -> Column:
     """TIMESTAMP_NTZ read as UTC -> epoch microseconds."""
-    c = _col(ts)
-    minutes = F.unix_date(c.cast("date")).cast("bigint") * 1440 + F.hour(c) * 60 + F.minute(c)
-    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+    since = _col(ts) - F.expr(EPOCH_NTZ)
+    seconds = _whole_seconds(since)
+    rest = since - seconds * F.expr("INTERVAL '1' SECOND")
+    return seconds * 1_000_000 + _whole_seconds(rest * 1_000_000)
+
+
+def _whole_seconds(interval: Column) -> Column:
+    return interval.cast("interval second").cast("bigint")
 
 
 def wallclock_to_millis(ts) -> Column:

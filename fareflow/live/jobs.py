@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fareflow.functions.timefmt import (instant_to_utc_wallclock, millis_to_utc_wallclock,
                                         utc_wallclock_to_instant)
+from fareflow.live.sessions import SessionTable
 from fareflow.operators.aggregates import exact_sum
 from fareflow.operators.decoding import (accepted, decode_green_ingest, decode_green_window,
                                          decode_rides, decode_tolls, rejected)
@@ -221,54 +222,19 @@ def start_zone_sessions(envelopes: DataFrame, sink, checkpoint: str,
                    trigger, available_now)
 
 
-def stream_wide_sessions_stream(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Live plan of sessions cut over all zones together (append mode).
-
-    Spark's ``session_window`` needs a grouping key, and the session spans
-    every zone, so the plan is two stateful steps: trips and revenue per zone
-    and one-second window (exact for pickups in whole seconds), then one
-    session window over those partials under a single derived key, collecting
-    the per-zone partials of each session.  ``window_time`` of a one-second
-    window is its end minus 1 microsecond, so session bounds are cut back to
-    whole seconds.  The emitted rows carry the partials; ``SessionsByZoneSink``
-    sums them per zone.  The second step holds one session at a time, so its
-    state grows with the length of the open session, never with the volume.
-    """
-    src = _green_instants(envelopes, dedupe)
-    seconds = (src.groupBy(F.window("event_instant", "1 second").alias("w"), "PULocationID")
-                  .agg(F.count(F.lit(1)).alias("n"), exact_sum("total_amount").alias("amount")))
-    seconds = seconds.withColumn("t", F.window_time("w")) \
-                     .withColumn("_one", F.pmod(F.hash(F.col("PULocationID")), F.lit(1)))
-    sessions = (seconds.groupBy(F.session_window("t", "5 minutes").alias("s"), "_one")
-                       .agg(F.collect_list(F.struct("PULocationID", "n", "amount")).alias("parts")))
-    start = F.date_trunc("second", F.col("s.start"))
-    end = F.date_trunc("second", F.col("s.end"))
-    return sessions.select(instant_to_utc_wallclock(start).alias("window_start"),
-                           instant_to_utc_wallclock(end).alias("window_end"), "parts")
-
-
-class SessionsByZoneSink:
-    """Sum the per-zone partials of emitted sessions and hand the rows to ``sink``."""
-
-    def __init__(self, sink):
-        self.sink = sink
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        parts = batch.select("window_start", "window_end", F.explode("parts").alias("p"))
-        rows = (parts.groupBy("window_start", "window_end", F.col("p.PULocationID").alias("PULocationID"))
-                     .agg(F.sum("p.n").alias("num_trips"),
-                          F.sum("p.amount").cast("double").alias("total_revenue")))
-        self.sink.write_batch(rows, batch_id)
-
-
 def start_stream_wide_sessions(envelopes: DataFrame, sink, checkpoint: str,
                                trigger: str | None = CHECKPOINT_INTERVAL,
                                available_now: bool = False, dedupe: bool = True,
                                name: str = "global_sessions_by_zone", rejects=None) -> StreamingQuery:
-    """Emit each stream-wide session once it closes, with trips and revenue per zone."""
+    """Emit each stream-wide session once it closes, with trips and revenue per zone.
+
+    Open sessions are kept beside the checkpoint, as totals per five-minute bucket and zone.
+    """
     _quarantine(envelopes, decode_green_window, rejects, checkpoint, name, trigger, available_now, dedupe)
-    return _writer(stream_wide_sessions_stream(envelopes, dedupe), name, "append",
-                   SessionsByZoneSink(sink), checkpoint, trigger, available_now)
+    good = accepted(decode_green_window(envelopes.select(*MESSAGE_KEY, "value")).drop("value"))
+    events = _dedupe(good.select(*MESSAGE_KEY, "event_timestamp", "PULocationID", "total_amount"), dedupe)
+    sessions = SessionTable(f"{checkpoint.rstrip('/')}-sessions", settle=True, sink=sink)
+    return _writer(events, name, "append", sessions, checkpoint, trigger, available_now)
 
 
 def ingest_rides_stream(envelopes: DataFrame, dedupe: bool = True) -> DataFrame:

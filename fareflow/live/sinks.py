@@ -34,6 +34,16 @@ def _attempt_folder(base: str, batch_id: int) -> str:
     return os.path.join(base, f"{BATCH_COLUMN}={batch_id}", f"{ATTEMPT_COLUMN}={time.time_ns()}")
 
 
+def _numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers of the sub-folders ``<name>=<number>``; none if there is no such folder yet."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return [int(found[len(name) + 1:]) for found in names if found.startswith(f"{name}=")]
+
+
 def _one_attempt_per_batch(rows: DataFrame, batch_cols: list[str]) -> DataFrame:
     """Rows of the latest attempt of every batch.
 
@@ -55,9 +65,15 @@ class AppendTable:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("errorifexists").parquet(_attempt_folder(self.path, batch_id))
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, with_batch: bool = False) -> DataFrame:
         rows = _one_attempt_per_batch(spark.read.parquet(self.path), [BATCH_COLUMN])
-        return rows.drop(BATCH_COLUMN, ATTEMPT_COLUMN)
+        return rows.drop(ATTEMPT_COLUMN) if with_batch else rows.drop(BATCH_COLUMN, ATTEMPT_COLUMN)
+
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The rows of one batch, without looking at the others; None if it was not written."""
+        folder = f"{self.path}/{BATCH_COLUMN}={batch_id}"
+        attempts = _numbered_folders(spark, folder, ATTEMPT_COLUMN)
+        return spark.read.parquet(f"{folder}/{ATTEMPT_COLUMN}={max(attempts)}") if attempts else None
 
 
 class KeyedTable:
@@ -76,12 +92,7 @@ class KeyedTable:
 
     def _latest_run(self, spark: SparkSession) -> int | None:
         """The highest run number in the table's folder; None if there is no table yet."""
-        folder = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-        if not files.exists(folder):
-            return None
-        names = [status.getPath().getName() for status in files.listStatus(folder)]
-        return max((int(name[4:]) for name in names if name.startswith("run=")), default=None)
+        return max(_numbered_folders(spark, self.path, "run"), default=None)
 
     def next_run(self, spark: SparkSession) -> "KeyedTable":
         """The same table, written by a new run that supersedes all earlier ones."""

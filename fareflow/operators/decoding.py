@@ -17,6 +17,9 @@ from fareflow.functions.timefmt import millis_to_instant, parse_ctime, parse_wal
 from fareflow.schemas import (GREEN_FIELDS, GREEN_WINDOW_FIELDS, MONEY, RIDE_FIELDS,
                               TRANSACTION_FIELDS, VEHICLE_TYPE_MAX_CHARS)
 
+# Date and time with a T or a space between them and perhaps a fraction of a second.
+_REPAIRABLE_TIME = r"\A(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(?:\.\d+)?\z"
+
 
 def _seal(df: DataFrame, inputs: list[str]) -> DataFrame:
     """Make the decoded columns generator output so a later filter cannot re-run the decode."""
@@ -100,13 +103,29 @@ def decode_green_ingest(messages: DataFrame) -> DataFrame:
     exactly ``yyyy-MM-dd HH:mm:ss`` real dates (``bad_time``).  Adds
     ``pickup_ts`` and ``dropoff_ts``.
     """
-    out = decode_green_strict(messages)
+    return _as_green_table(decode_green_strict(messages), parse_wallclock, messages.columns)
+
+
+def decode_green_repaired(messages: DataFrame) -> DataFrame:
+    """``decode_green_ingest`` that forgives what a reader can put right without guessing.
+
+    These are a leading byte-order mark, extra fields, missing number fields (NULL), numbers
+    sent as text, a ``T`` between date and time, and fractions of a second (cut off).
+    """
+    def parse(text):
+        return parse_wallclock(F.regexp_replace(text, _REPAIRABLE_TIME, "$1 $2"))
+
+    decoded = jm.decode_json(messages, GREEN_FIELDS, strict=False, number_text=jm.JSON_NUMBER_TEXT)
+    return _as_green_table(decoded, parse, messages.columns)
+
+
+def _as_green_table(out: DataFrame, parse, inputs: list[str]) -> DataFrame:
     out = _extend_reason(out, ~fits_green_table(), "bad_value")
-    out = out.withColumn("pickup_ts", parse_wallclock(F.col("lpep_pickup_datetime"))) \
-             .withColumn("dropoff_ts", parse_wallclock(F.col("lpep_dropoff_datetime")))
+    out = out.withColumn("pickup_ts", parse(F.col("lpep_pickup_datetime"))) \
+             .withColumn("dropoff_ts", parse(F.col("lpep_dropoff_datetime")))
     out = _extend_reason(out, F.col("pickup_ts").isNull() | F.col("dropoff_ts").isNull(),
                          "bad_time")
-    return _seal(out, messages.columns)
+    return _seal(out, inputs)
 
 
 def decode_transactions(messages: DataFrame) -> DataFrame:

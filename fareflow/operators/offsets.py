@@ -30,13 +30,14 @@ def partition_bounds(messages: DataFrame) -> DataFrame:
                                                       F.max("offset").alias("last_offset"))
 
 
-def group_partitions(commits: DataFrame, messages: DataFrame) -> DataFrame:
+def group_partitions(commits: DataFrame, messages: DataFrame | None = None,
+                     bounds: DataFrame | None = None) -> DataFrame:
     """Every partition of every topic a group has committed to, with its position (or NULL).
 
     Columns: group_id, topic, partition, first_offset, last_offset, position.
     """
     groups = commits.select("group_id", "topic").distinct()
-    bounds = partition_bounds(messages)
+    bounds = partition_bounds(messages) if bounds is None else bounds
     parts = groups.join(bounds, on="topic", how="inner")
     return parts.join(latest_positions(commits), on=["group_id", "topic", "partition"],
                       how="left")
@@ -84,6 +85,29 @@ def current_positions(parts: DataFrame) -> DataFrame:
                         .alias("new_position"))
 
 
+def end_positions(parts: DataFrame) -> DataFrame:
+    """Where each group stands after reading every partition to its end."""
+    return parts.select("group_id", "topic", "partition", (F.col("last_offset") + 1).alias("new_position"))
+
+
+def count_messages_from(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """``positions`` with ``messages``, the number of distinct messages at or above each position.
+
+    Whole ranges of offsets are counted once for all positions; only the messages of the
+    range that holds a position are compared with it.
+    """
+    part = ["topic", "partition"]
+    keyed = messages.select(*part, "offset").distinct().withColumn(
+        "_range", F.floor(F.col("offset") / OFFSETS_PER_RANGE))
+    asked = positions.withColumn("_from", F.floor(F.col("new_position") / OFFSETS_PER_RANGE))
+    whole = keyed.groupBy(*part, "_range").agg(F.count("*").alias("_n"))
+    above = asked.join(whole, part).where("_range > _from")
+    within = (asked.join(keyed.withColumn("_from", F.col("_range")), [*part, "_from"]).where("offset >= new_position")
+              .withColumn("_n", F.lit(1)).select(*above.columns))
+    counts = above.unionByName(within).groupBy(*positions.columns).agg(F.sum("_n").alias("messages"))
+    return positions.join(counts, positions.columns, "left").fillna(0, ["messages"])
+
+
 def messages_from(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Per group: the distinct messages of its topic at or above its ``new_position``.
 

@@ -24,12 +24,17 @@ from fareflow.operators.aggregates import exact_sum
 GAP_SECONDS = 300
 
 
-def _partials(events: DataFrame, time_col: str, zone_col: str, amount: str,
-              gap_us: int) -> DataFrame:
+def bucket_partials(events: DataFrame, time_col: str, zone_col: str, amount: str,
+                    gap_seconds: int = GAP_SECONDS, later_than: int | None = None) -> DataFrame:
+    """Count, exact sum and first and last time of the events of each bucket and zone.
+
+    With ``later_than`` only events after that many epoch microseconds count.
+    """
+    gap_us = gap_seconds * 1_000_000
     us = wallclock_to_micros(F.col(time_col))
     base = events.select(us.alias("_us"), F.col(zone_col).alias(zone_col),
                          F.col(amount).alias("_amount"))
-    base = base.where(F.col("_us").isNotNull())
+    base = base.where(F.col("_us").isNotNull() if later_than is None else F.col("_us") > later_than)
     base = base.withColumn("_bucket", ((F.col("_us") - F.pmod(F.col("_us"), F.lit(gap_us)))
                                        / F.lit(gap_us)).cast("bigint"))
     return base.groupBy("_bucket", zone_col).agg(
@@ -37,6 +42,28 @@ def _partials(events: DataFrame, time_col: str, zone_col: str, amount: str,
         F.min("_us").alias("_lo"), F.max("_us").alias("_hi"))
 
 
+def merge_partials(partials: DataFrame, zone_col: str) -> DataFrame:
+    """Partials of several batches as one row per bucket and zone."""
+    return partials.groupBy("_bucket", zone_col).agg(
+        F.sum("_n").alias("_n"), exact_sum("_sum").alias("_sum"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+
+
+def with_session_bounds(partials: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """``partials`` with the first and last event time of their stream-wide session."""
+    spans = partials.groupBy("_bucket").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    spans = _session_ids(spans, gap_seconds * 1_000_000, [])
+    bounds = spans.groupBy("_sid").agg(F.min("_lo").alias("_start_us"), F.max("_hi").alias("_last_us"))
+    return partials.join(spans.select("_bucket", "_sid").join(bounds, "_sid").drop("_sid"), "_bucket")
+
+
+def sessions_by_zone(partials: DataFrame, zone_col: str, *columns: str,
+                     gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Trips and revenue per session and zone of partials with session bounds."""
+    totals = partials.groupBy(*columns, "_start_us", "_last_us", zone_col).agg(
+        F.sum("_n").alias("num_trips"), F.sum("_sum").alias("_total"))
+    return _finish(totals, zone_col, gap_seconds * 1_000_000, *columns).drop("_end_us")
+
+
 def _session_ids(spans: DataFrame, gap_us: int, partition_cols: list[str]) -> DataFrame:
     order = Window.partitionBy(*partition_cols).orderBy("_bucket")
     prev_hi = F.lag("_hi").over(order)
@@ -47,8 +74,9 @@ def _session_ids(spans: DataFrame, gap_us: int, partition_cols: list[str]) -> Da
     return starts.withColumn("_sid", F.sum("_new").over(running)).drop("_new")
 
 
-def _finish(df: DataFrame, zone_col: str, gap_us: int) -> DataFrame:
+def _finish(df: DataFrame, zone_col: str, gap_us: int, *columns: str) -> DataFrame:
     return df.select(
+        *columns,
         micros_to_utc_wallclock(F.col("_start_us")).alias("window_start"),
         micros_to_utc_wallclock(F.col("_last_us") + F.lit(gap_us)).alias("window_end"),
         F.col(zone_col), F.col("num_trips"),
@@ -77,14 +105,8 @@ def stream_wide_sessions(events: DataFrame, time_col: str, zone_col: str = "PULo
     closed are left out (the last session never closes).
     """
     gap_us = gap_seconds * 1_000_000
-    partials = _partials(events, time_col, zone_col, amount, gap_us)
-    spans = partials.groupBy("_bucket").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
-    spans = _session_ids(spans, gap_us, [])
-    bounds = spans.groupBy("_sid").agg(F.min("_lo").alias("_start_us"),
-                                       F.max("_hi").alias("_last_us"))
-    bucket_map = spans.select("_bucket", "_sid").join(bounds, "_sid")
-    per_zone = (partials.join(bucket_map, "_bucket")
-                .groupBy("_start_us", "_last_us", zone_col)
+    partials = bucket_partials(events, time_col, zone_col, amount, gap_seconds)
+    per_zone = (with_session_bounds(partials, gap_seconds).groupBy("_start_us", "_last_us", zone_col)
                 .agg(F.sum("_n").alias("num_trips"), F.sum("_sum").alias("_total")))
     out = _finish(per_zone, zone_col, gap_us)
     if closed_only:
@@ -101,7 +123,7 @@ def zone_sessions(events: DataFrame, time_col: str, zone_col: str = "PULocationI
     ending at or before the watermark of the whole input are returned.
     """
     gap_us = gap_seconds * 1_000_000
-    partials = _partials(events, time_col, zone_col, amount, gap_us)
+    partials = bucket_partials(events, time_col, zone_col, amount, gap_seconds)
     spans = _session_ids(partials, gap_us, [zone_col])
     per_zone = spans.groupBy(zone_col, "_sid").agg(
         F.min("_lo").alias("_start_us"), F.max("_hi").alias("_last_us"),

@@ -9,8 +9,11 @@ from fareflow.functions.json_messages import encode_json
 from fareflow.functions.lines import split_at_first
 from fareflow.operators.decoding import accepted, decode_transactions
 from fareflow.operators.ranking import number_in_order
+from fareflow.schemas import BANK_TOPIC
+from fareflow.session import checkpoint_root, new_run_folder
 from fareflow.sources.files import read_table
-from fareflow.sources.topics import distinct_messages, read_capture
+from fareflow.sources.publish import place_keyed_messages
+from fareflow.sources.topics import distinct_messages, read_all_captures, read_capture
 
 REQUESTS = "atm_requests"
 ATM_MESSAGES = "atm_messages"
@@ -85,22 +88,43 @@ def split_keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("seq", key.alias("key"), value.alias("value"), ok.alias("ok"))
 
 
+def _keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producer lines with a separator, as key and value."""
+    lines = read_table(spark, data_dir, PRODUCER_LINES, ["seq", "topic", "line"])
+    key, value, ok = split_at_first(F.col("line"), ":")
+    return lines.where(ok).select("seq", "topic", key.alias("key"), value.alias("value"))
+
+
 def keyed_publish(spark: SparkSession, data_dir: str,
                   num_partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
-    """Producer lines published as keyed messages: one partition per key, offsets in typing order.
+    """Producer lines appended to their topic as keyed messages: where each one went.
 
-    The partition is a hash of the exact key; offsets are numbered from 0 per
-    topic partition in ``seq`` order.  Lines without a separator are rejected.
+    Lines without a separator are rejected.
     """
-    lines = read_table(spark, data_dir, PRODUCER_LINES, ["seq", "topic", "line"])
-    key, value, ok = split_at_first(F.col("line"), ":")
-    split = lines.select("seq", "topic", key.alias("key"), value.alias("value"), ok.alias("ok"))
-    good = split.where(F.col("ok"))
-    placed = good.withColumn("partition",
-                             F.pmod(F.xxhash64(F.col("key")), F.lit(num_partitions)).cast("int"))
-    numbered = number_in_order(placed, ["seq"], "offset", start=0,
-                               group_cols=["topic", "partition"])
-    return numbered.select("seq", "key", "value", "partition", "offset")
+    earlier = read_all_captures(spark, data_dir, ["topic", "partition", "offset", "key"])
+    placed = place_keyed_messages(_keyed_lines(spark, data_dir), earlier, num_partitions)
+    return placed.select("seq", "key", "value", "partition", "offset")
+
+
+def keyed_round_trip(spark: SparkSession, data_dir: str,
+                     num_partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
+    """Every key's messages on ``bank_branch`` after the typed lines are appended, in order.
+
+    The lines are written once, to a folder that belongs to the topic from then on, and the
+    topic is read back from its first offset.
+    """
+    earlier = distinct_messages(read_capture(spark, data_dir, ATM_MESSAGES,
+                                             ["topic", "partition", "offset", "key", "value"]))
+    lines = _keyed_lines(spark, data_dir).where(F.col("topic") == BANK_TOPIC)
+    placed = place_keyed_messages(lines, earlier, num_partitions).withColumn("value", F.col("value").cast("binary"))
+    folder = new_run_folder(checkpoint_root(spark), BANK_TOPIC)
+    placed.withColumn("key", F.col("key").cast("binary")).write.parquet(folder)
+    topic = earlier.unionByName(spark.read.parquet(folder), allowMissingColumns=True)
+    keyed = topic.where(F.col("key").isNotNull()).select(
+        F.col("key").cast("string").alias("key"), "seq", F.col("value").cast("string").alias("value"),
+        "partition", "offset")
+    numbered = number_in_order(keyed, ["partition", "offset"], "key_seq", group_cols=["key"])
+    return numbered.select("key", "key_seq", "seq", "value", "partition", "offset")
 
 
 def keyed_publish_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareflow.plans import bank, consumer_groups, fleet, green, quality, rides, tolls
+from fareflow.live.sessions import global_sessions_stream
+from fareflow.plans import bank, consumer_groups, fleet, forecast, green, quality, repairs, rides, tolls
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -50,6 +51,8 @@ JOBS: dict[str, Job] = {
     "global_sessions_by_zone": green.global_sessions_by_zone,
     "zone_sessions": green.zone_sessions,
     "sessions_by_trips": green.sessions_by_trips,
+    "global_sessions_stream": global_sessions_stream,
+    "repair_green_trips": repairs.repair_green_trips,
     # tolls
     "decode_toll_lines": tolls.decode_toll_lines,
     "parse_ctime": tolls.parse_ctime,
@@ -66,6 +69,7 @@ JOBS: dict[str, Job] = {
     "per_key_ordered_read": bank.per_key_ordered_read,
     "split_keyed_lines": bank.split_keyed_lines,
     "keyed_publish": bank.keyed_publish,
+    "keyed_round_trip": bank.keyed_round_trip,
     # consumer groups
     "unconsumed_messages": consumer_groups.unconsumed_messages,
     "consumer_lag": consumer_groups.consumer_lag,
@@ -75,17 +79,21 @@ JOBS: dict[str, Job] = {
     "earliest_positions": consumer_groups.earliest_positions,
     "shifted_positions": consumer_groups.shifted_positions,
     "ingest_unconsumed_rides": consumer_groups.ingest_unconsumed_rides,
+    "reset_and_resume": consumer_groups.reset_and_resume,
     # data quality
     "record_count_metric": quality.record_count_metric,
     "reject_summary": quality.reject_summary,
     "redelivery_report": quality.redelivery_report,
     "lateness_labels": quality.lateness_labels,
     "late_arrival_profile": quality.late_arrival_profile,
+    "late_drop_report": quality.late_drop_report,
     "trip_file_quality": quality.trip_file_quality,
     # both fleets, plazas and groups over time
     "hourly_fleet_revenue": fleet.hourly_fleet_revenue,
     "zone_pair_trips": fleet.zone_pair_trips,
     "taxis_in_use": fleet.taxis_in_use,
     "plaza_flows": tolls.plaza_flows,
+    "plaza_congestion": tolls.plaza_congestion,
+    "zone_demand_forecast": forecast.zone_demand_forecast,
     "consumer_lag_history": consumer_groups.consumer_lag_history,
 }

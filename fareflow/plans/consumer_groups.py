@@ -9,6 +9,8 @@ from fareflow.functions.timefmt import epoch_aligned_start, instant_to_utc_wallc
 from fareflow.operators import offsets as ops
 from fareflow.operators.decoding import accepted, decode_rides
 from fareflow.operators.projections import pass_through_projection
+from fareflow.session import checkpoint_root, new_run_folder
+from fareflow.sources.commits import CommitLog
 from fareflow.sources.files import read_table
 from fareflow.sources.topics import distinct_messages, read_all_captures, read_capture
 
@@ -28,6 +30,18 @@ def _parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.group_partitions(_commits(spark, data_dir), bounds_src)
 
 
+def _commit_log(spark: SparkSession, data_dir: str) -> CommitLog:
+    """The groups' commits, with a new folder for what this run records."""
+    return CommitLog(_commits(spark, data_dir), new_run_folder(checkpoint_root(spark), "offset_commits"))
+
+
+def _reset(spark: SparkSession, data_dir: str, positions: DataFrame) -> DataFrame:
+    """Record ``positions`` as commits and return where the groups resume by the log."""
+    log = _commit_log(spark, data_dir)
+    log.record(positions)
+    return ops.latest_positions(log.read()).withColumnRenamed("position", "new_position")
+
+
 def _text_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     env = read_all_captures(spark, data_dir, ["topic", "partition", "offset", "value"])
     return env.select("topic", "partition", "offset", F.col("value").cast("string").alias("value"))
@@ -75,7 +89,7 @@ def earliest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_from_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of each group's topic, as read again after rewinding to the log start."""
-    return _replay(spark, data_dir, ops.earliest_positions(_parts(spark, data_dir)),
+    return _replay(spark, data_dir, _reset(spark, data_dir, earliest_positions(spark, data_dir)),
                    filter_first=False)
 
 
@@ -86,10 +100,35 @@ def shifted_positions(spark: SparkSession, data_dir: str, n: int = DEFAULT_SHIFT
 
 def replay_shifted(spark: SparkSession, data_dir: str, n: int = DEFAULT_SHIFT) -> DataFrame:
     """Messages each group reads after moving its positions by ``n`` (default -2)."""
-    return _replay(spark, data_dir, ops.shifted_positions(_parts(spark, data_dir), n),
+    return _replay(spark, data_dir, _reset(spark, data_dir, shifted_positions(spark, data_dir, n)),
                    filter_first=True)
 
 
+def reset_and_resume(spark: SparkSession, data_dir: str, n: int = DEFAULT_SHIFT) -> DataFrame:
+    """What each group reads in four runs: as it stands, rewound, shifted by ``n``, and again.
+
+    Resets and the end of every run go to the commit log, and each run starts where the log
+    then says.
+    """
+    keys = read_all_captures(spark, data_dir, ["topic", "partition", "offset"])
+    bounds = ops.partition_bounds(keys)
+    log, runs = _commit_log(spark, data_dir), []
+
+    def parts() -> DataFrame:
+        return ops.group_partitions(log.read(), bounds=bounds)
+
+    for run, reset in enumerate((None, ops.earliest_positions, lambda known: ops.shifted_positions(known, n), None), 1):
+        if reset is not None:
+            log.record(reset(parts()))
+        # A position outside the log is moved to its nearer end.
+        runs.append(ops.shifted_positions(parts(), 0).withColumn("run", F.lit(run)))
+        log.record(ops.end_positions(parts()))
+    started = runs[0].unionByName(runs[1]).unionByName(runs[2]).unionByName(runs[3])
+    return (ops.count_messages_from(keys, started).join(bounds, ["topic", "partition"])
+            .select("group_id", "topic", "partition", "run", F.col("new_position").alias("from_offset"),
+                    (F.col("last_offset") + 1).alias("to_offset"), "messages"))
+
+
 def ingest_unconsumed_rides(spark: SparkSession, data_dir: str,
                             group_id: str = PASSTHROUGH_GROUP) -> DataFrame:
     """Ride ingestion resumed from ``group_id``'s committed positions: unread messages only."""

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions.timefmt import (epoch_aligned_start, instant_to_utc_wallclock,
-                                        utc_wallclock_to_instant)
+                                        utc_wallclock_to_instant, wallclock_to_micros)
+from fareflow.operators.aggregates import exact_sum
 from fareflow.operators.decoding import (accepted, decode_green_ingest, decode_green_window,
                                          decode_rides, decode_tolls, decode_transactions)
 from fareflow.operators.ranking import previous_value, running_max_before
+from fareflow.operators.windows import HOUR, with_window_start
 from fareflow.sources.files import read_table
 from fareflow.sources.topics import CAPTURE_TABLES, distinct_messages, read_capture
 
@@ -21,6 +23,9 @@ _DECODERS = {
     "bank_branch": decode_transactions,
 }
 WATERMARK_SLACK_MS = 5000
+# Length of the tip job's micro-batches and how far its watermark trails, in microseconds.
+BATCH_MICROS = 10_000_000
+DELAY_MICROS = 5_000_000
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +167,31 @@ def trip_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         frames.append(counts.select(F.lit(source).alias("source"), "*",
                                     repeats.alias("repeated_rows")))
     return frames[0].unionByName(frames[1])
+
+
+def late_drop_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the messages and tips that arrived after the tip job had closed the hour.
+
+    The job's ten-second micro-batches are rebuilt from the arrival times.  A batch's
+    watermark is the largest pickup of all batches before it, less the delay; a message is
+    lost if the watermark of the batch before its own had passed its hour already.
+    """
+    slot = F.floor(F.unix_micros("timestamp") / BATCH_MICROS).alias("slot")
+    messages = distinct_messages(decode_green_window(read_capture(
+        spark, data_dir, "green_trip_messages", ["topic", "partition", "offset", "timestamp", "value"])).select(
+            "topic", "partition", "offset", slot, "event_timestamp", "tip_amount", "reject_reason"))
+    pickup = wallclock_to_micros(F.when(F.col("reject_reason").isNull(), F.col("event_timestamp")))
+    hours = (with_window_start(messages.withColumn("pickup", pickup), "event_timestamp", HOUR)
+             .withColumn("window_start", F.when(F.col("pickup").isNotNull(), F.col("window_start")))
+             .groupBy("slot", "window_start").agg(F.count("*").alias("n"), exact_sum("tip_amount").alias("tip"),
+                                                  F.max("pickup").alias("latest")))
+    batches = hours.groupBy("slot").agg(F.max("latest").alias("latest"))
+    batches = running_max_before(batches, [], "slot", "latest", "seen")
+    batches = previous_value(batches, [], "slot", "seen", "seen_before").select("slot", "seen_before")
+    window_end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    late = F.coalesce(wallclock_to_micros(window_end) <= F.col("seen_before") - DELAY_MICROS, F.lit(False))
+    return (hours.where("window_start is not null").join(batches, "slot").withColumn("late", late)
+            .groupBy("window_start").agg(
+                F.sum("n").alias("messages"), F.coalesce(F.sum(F.when(F.col("late"), F.col("n"))), F.lit(0)).alias("dropped"),
+                F.sum(F.when(F.col("late"), F.col("tip"))).cast("double").alias("dropped_tip"))
+            .where("dropped > 0").select("window_start", window_end.alias("window_end"), "messages", "dropped", "dropped_tip"))

@@ -11,6 +11,7 @@ from fareflow.functions.timefmt import wallclock_to_micros
 from fareflow.operators.medians import exact_median
 from fareflow.operators.decoding import accepted, decode_tolls, rejected, split_toll_fields
 from fareflow.operators.projections import toll_table_projection
+from fareflow.operators.windows import HOUR, with_window_start
 from fareflow.sources.topics import distinct_messages, read_capture
 
 TOLLS = "toll_messages"
@@ -89,3 +90,16 @@ def plaza_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = (legs.groupBy(*keys, "vehicle_id").agg(F.count(F.lit(1)).alias("legs"))
               .groupBy(*keys).agg(F.sum("legs").alias("legs"), F.count(F.lit(1)).alias("vehicles")))
     return totals.join(exact_median(legs, keys, "seconds", "median_seconds"), keys)
+
+
+def plaza_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages per plaza and hour, and how many times the plaza's usual number they are.
+
+    Usual is the median of all days with passages at the plaza in that hour of the day.
+    """
+    hourly = (with_window_start(ingest_tolls(spark, data_dir), "timestamp", HOUR, "hour_start")
+              .groupBy("toll_plaza_id", "hour_start").agg(F.count("*").alias("passages"))
+              .withColumn("clock", F.hour("hour_start")))
+    usual = hourly.groupBy("toll_plaza_id", "clock").agg(F.median("passages").alias("usual"))
+    return hourly.join(usual, ["toll_plaza_id", "clock"]).select(
+        "toll_plaza_id", "hour_start", "passages", "usual", (F.col("passages") / F.col("usual")).alias("load"))

@@ -27,6 +27,25 @@ def _end_offsets(spark: SparkSession, path: str, topic: str) -> DataFrame | None
                    .agg((F.max("offset") + 1).alias("_end"))
 
 
+def place_keyed_messages(lines: DataFrame, earlier: DataFrame, num_partitions: int) -> DataFrame:
+    """``lines`` (topic, seq, key as text) with the partition and offset each is appended at.
+
+    A key stays in the partition of its last message in ``earlier`` (topic, partition,
+    offset, key); a new key goes to one by its hash, of ``num_partitions`` or as many as the
+    topic has.  Offsets follow the end of each partition, in ``seq`` order.
+    """
+    homes = earlier.where(F.col("key").isNotNull()).groupBy("topic", F.col("key").cast("string").alias("key")).agg(
+        F.max("partition").alias("_home"))
+    ends = earlier.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_end"))
+    counts = ends.groupBy("topic").agg((F.max("partition") + 1).alias("_partitions"))
+    spread = F.pmod(F.xxhash64("key"), F.greatest(F.col("_partitions"), F.lit(num_partitions))).cast("int")
+    placed = (lines.join(homes, ["topic", "key"], "left").join(counts, "topic", "left")
+              .withColumn("partition", F.coalesce("_home", spread)).drop("_home", "_partitions"))
+    numbered = number_in_order(placed, ["seq"], "_n", start=0, group_cols=["topic", "partition"])
+    return numbered.join(ends, ["topic", "partition"], "left").withColumn(
+        "offset", F.coalesce("_end", F.lit(0)) + F.col("_n")).drop("_end", "_n")
+
+
 class Published(NamedTuple):
     """The topic's envelope rows after a publish, and how many messages were sent."""
 

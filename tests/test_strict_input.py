@@ -31,11 +31,12 @@ def _reasons(spark, bodies, decode):
 def test_a_body_is_one_json_object(spark):
     good = GOOD % (1, 9.5, PICKUP)
     bodies = [good, good + "  ", good + " trailing", good + good, good + "," + good, "[" + good + "]",
+              good + ",7", good + ",7]", f"{good},{len(good) + 4}",
               good.encode()[:-1] + b', "note": "\xff"}']
     for decode in (decode_rides, decode_rides_strict):
         reasons = _reasons(spark, bodies, decode)
         assert reasons[:2] == [None, None]
-        assert reasons[2:] == ["not_json"] * 5
+        assert reasons[2:] == ["not_json"] * 8
 
 
 def test_values_that_are_no_numbers_or_out_of_range_are_bad(spark):
