@@ -13,8 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareflow.operators.ranking import previous_value, running_total
+
 # Offsets of a partition that one task may have to join with group positions.
 OFFSETS_PER_RANGE = 100_000
+# Microseconds of commits that one task puts in order for a group and partition.
+DAY_US = 86_400_000_000
 
 
 def latest_positions(commits: DataFrame) -> DataFrame:
@@ -122,3 +126,31 @@ def messages_from(messages: DataFrame, positions: DataFrame) -> DataFrame:
         F.col("_range") >= F.floor(F.col("new_position") / OFFSETS_PER_RANGE))
     joined = messages.select("*", in_range).join(wanted, [*part, "_range"])
     return joined.where(F.col("offset") >= F.col("new_position")).drop("new_position", "_range")
+
+
+def times_read(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """How often each group has read each distinct message, as far as its commits tell.
+
+    A commit above the group's position says that everything in between was read; one below
+    only moves the position.  Columns: group_id, topic, partition, offset, times_read.
+    """
+    part = ["topic", "partition"]
+    keys = ["group_id", *part]
+    # Commits of one moment count in ascending order: the lowest sets the position, unless it
+    # was lower still, and the highest ends the read.
+    moments = commits.groupBy(*keys, F.unix_micros("commit_time").alias("at")).agg(
+        F.min("committed_offset").alias("low"), F.max("committed_offset").alias("high"))
+    reads = (previous_value(moments, keys, "at", "high", "position", chunk=DAY_US)
+             .join(partition_bounds(messages), part)
+             .withColumn("start", F.least("low", F.coalesce("position", "first_offset")))
+             .where(F.col("high") > F.col("start")))
+    changes = reads.select(*keys, F.inline(F.array(
+        F.struct(F.col("start").alias("offset"), F.lit(1).alias("change")),
+        F.struct(F.col("high").alias("offset"), F.lit(-1).alias("change")))), F.lit(False).alias("message"))
+    to_read = commits.select("group_id", "topic").distinct().join(
+        messages.select(*part, "offset").distinct(), "topic")
+    at_offset = changes.unionByName(to_read.select(
+        *keys, "offset", F.lit(0).alias("change"), F.lit(True).alias("message"))).groupBy(*keys, "offset").agg(
+        F.sum("change").alias("change"), F.max("message").alias("message"))
+    return (running_total(at_offset, keys, "offset", "change", "times_read", OFFSETS_PER_RANGE)
+            .where("message").select(*keys, "offset", "times_read"))

@@ -99,3 +99,18 @@ def running_max_before(df: DataFrame, group_cols: list[str], order_col: str, val
     out = c.join(carry, on=chunk_cols, how="inner")
     return out.withColumn(out_col, F.greatest(F.col("_in_chunk"), F.col("_carry"))) \
               .drop("_chunk", "_in_chunk", "_carry")
+
+
+def running_total(df: DataFrame, group_cols: list[str], order_col: str, value_col: str,
+                  out_col: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` up to and including the row, by ``order_col``.
+
+    ``order_col`` must be a unique integer within the group.
+    """
+    c, chunk_cols = _chunked(df, group_cols + [order_col], chunk)
+    within = Window.partitionBy(*chunk_cols).orderBy(order_col)
+    sums = c.groupBy(*chunk_cols).agg(F.sum(value_col).alias("_sum"))
+    prior = _window(group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = sums.select(*chunk_cols, F.coalesce(F.sum("_sum").over(prior), F.lit(0)).alias("_carry"))
+    return (c.withColumn(out_col, F.sum(value_col).over(within)).join(carry, on=chunk_cols, how="inner")
+            .withColumn(out_col, F.col(out_col) + F.col("_carry")).drop("_chunk", "_carry"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareflow.functions.json_messages import encode_json
 from fareflow.functions.lines import split_at_first
 from fareflow.operators.decoding import accepted, decode_transactions
-from fareflow.operators.ranking import number_in_order
+from fareflow.operators.ranking import number_in_order, previous_value
 from fareflow.schemas import BANK_TOPIC
 from fareflow.session import checkpoint_root, new_run_folder
 from fareflow.sources.files import read_table
@@ -132,3 +132,20 @@ def keyed_publish_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, PRODUCER_LINES, ["seq", "topic", "line"])
     return lines.where(~F.coalesce(F.instr(F.col("line"), ":") > 0, F.lit(False))) \
                 .withColumn("reject_reason", F.lit("no_separator"))
+
+
+def transaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction numbers that no message on ``bank_branch`` has, as runs, or that several have."""
+    env = read_capture(spark, data_dir, ATM_MESSAGES, ["topic", "partition", "offset", "value"])
+    used = (distinct_messages(accepted(decode_transactions(env)).drop("value"))
+            .where(F.col("trans_id").isNotNull()).groupBy("trans_id")
+            .agg(F.count(F.lit(1)).alias("messages"), F.countDistinct("atm_id").alias("atms")))
+    findings = F.array_compact(F.array(
+        F.when(F.col("trans_id") > F.col("before") + 1, F.struct(
+            F.lit("missing").alias("kind"), (F.col("before") + 1).alias("first_id"),
+            (F.col("trans_id") - 1).alias("last_id"), F.lit(0).cast("bigint").alias("messages"),
+            F.lit(0).cast("bigint").alias("atms"))),
+        F.when(F.col("messages") > 1, F.struct(
+            F.lit("repeated").alias("kind"), F.col("trans_id").alias("first_id"),
+            F.col("trans_id").alias("last_id"), "messages", "atms"))))
+    return previous_value(used, [], "trans_id", "trans_id", "before").select(F.inline(findings))

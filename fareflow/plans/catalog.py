@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from fareflow.live.sessions import global_sessions_stream
-from fareflow.plans import bank, consumer_groups, fleet, forecast, green, quality, repairs, rides, tolls
+from fareflow.plans import (bank, consumer_groups, drift, fares, fleet, forecast, green, publishing, quality, repairs,
+                            rides, tolls)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -96,4 +97,10 @@ JOBS: dict[str, Job] = {
     "plaza_congestion": tolls.plaza_congestion,
     "zone_demand_forecast": forecast.zone_demand_forecast,
     "consumer_lag_history": consumer_groups.consumer_lag_history,
+    "messages_read_again": consumer_groups.messages_read_again,
+    "transaction_audit": bank.transaction_audit,
+    "shared_rides": fleet.shared_rides,
+    "fare_estimate": fares.fare_estimate,
+    "field_drift": drift.field_drift,
+    "publish_after_failure": publishing.publish_after_failure,
 }

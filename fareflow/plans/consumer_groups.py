@@ -163,3 +163,10 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*keys, "current_offset", "log_end_offset",
                     F.expr("if(current_offset is null, null, greatest(log_end_offset - current_offset, 0))")
                     .alias("lag")))
+
+
+def messages_read_again(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per group and partition by how often the group has read them, never included."""
+    keys = read_all_captures(spark, data_dir, ["topic", "partition", "offset"])
+    return (ops.times_read(_commits(spark, data_dir), keys)
+            .groupBy("group_id", "topic", "partition", "times_read").agg(F.count(F.lit(1)).alias("messages")))

@@ -9,6 +9,7 @@ from fareflow.functions.timefmt import (epoch_aligned_start, micros_to_utc_wallc
                                         millis_to_utc_wallclock, wallclock_to_micros)
 from fareflow.operators.aggregates import money_sum
 from fareflow.operators.medians import exact_median
+from fareflow.operators.ranking import previous_value, running_max_before
 from fareflow.operators.windows import HOUR
 from fareflow.plans.green import window_events
 from fareflow.plans.rides import decoded_rides
@@ -16,7 +17,9 @@ from fareflow.sources.files import read_table
 
 # Trip file and time column prefix of each fleet.
 FLEETS = {"yellow": ("yellow_trip_file", "tpep"), "green": ("green_trip_file", "lpep")}
-MINUTE_US, HOUR_US = 60_000_000, 3_600_000_000
+MINUTE_US, HOUR_US, DAY_US = 60_000_000, 3_600_000_000, 86_400_000_000
+# Longest time between the pickups of two trips that can share a taxi.
+SHARING_US = 5 * MINUTE_US
 
 
 def _trips(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
@@ -85,3 +88,23 @@ def taxis_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.max(F.expr("already + if(first > hour, greatest(most, 0), most)")).alias("peak"))
             .where("started > 0")
             .select("fleet", micros_to_utc_wallclock("hour").alias("hour_start"), "started", "peak"))
+
+
+def shared_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per fleet and pair of zones, and how many taxis fewer would do if two trips could share.
+
+    Where each pickup follows the last within the limit, neighbours can be paired all along,
+    so a run of n such trips saves n / 2 taxis, rounded down.
+    """
+    keys = ["fleet", "PULocationID", "DOLocationID"]
+    fleets = [read_table(spark, data_dir, table).where(F.col(f"{prefix}_pickup_datetime").isNotNull()).distinct()
+              .select(F.lit(fleet).alias("fleet"), "PULocationID", "DOLocationID",
+                      wallclock_to_micros(f"{prefix}_pickup_datetime").alias("pickup"))
+              for fleet, (table, prefix) in FLEETS.items()]
+    pickups = fleets[0].unionByName(fleets[1]).groupBy(*keys, "pickup").agg(F.count(F.lit(1)).alias("trips"))
+    after = previous_value(pickups, keys, "pickup", "pickup", "before", chunk=DAY_US)
+    starts = after.withColumn("start", F.when(
+        F.col("before").isNull() | (F.col("pickup") - F.col("before") > SHARING_US), F.col("pickup")))
+    runs = running_max_before(starts, keys, "pickup", "start", "earlier_start", chunk=DAY_US).groupBy(
+        *keys, F.coalesce("start", "earlier_start").alias("run")).agg(F.sum("trips").alias("trips"))
+    return runs.groupBy(*keys).agg(F.sum("trips").alias("trips"), F.sum(F.expr("trips div 2")).alias("saved"))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from fareflow.operators.decoding import accepted, rejected
 from fareflow.operators.projections import encode_ride
 from fareflow.plans import bank, green, rides
-from fareflow.sources.publish import append_to_topic_table
+from fareflow.schemas import GREEN_TOPIC, RIDES_TOPIC
+from fareflow.session import checkpoint_root, new_run_folder
+from fareflow.sources.publish import append_to_topic_table, publish_missing, with_message_ids
 
 DEFAULT_PARTITIONS = 4
 
@@ -58,3 +60,37 @@ def atm_round_trip_to_topic(spark: SparkSession, data_dir: str, topic_path: str,
                                       order_col="seq", key_col="key")
     return published.topic_rows.select("partition", "offset", F.col("key").cast("string").alias("key"),
                                        F.col("value").cast("string").alias("text"))
+
+
+def publish_trip_files(spark: SparkSession, data_dir: str, topic_path: str, rejects_path: str, attempt: int,
+                       on_part=lambda part: None) -> int:
+    """Both trip files to their topics; run again after a failure, it sends what is missing.
+
+    Each attempt lists the rows that cannot be sent in a folder of its own, all of them.
+    """
+    bad = [rows.select(F.lit(topic).alias("topic"), "reject_reason", F.to_json(F.struct("*")).alias("row"))
+           for topic, rows in ((RIDES_TOPIC, rides.ride_projection_rejects(spark, data_dir)),
+                               (GREEN_TOPIC, green.publish_green_trips_rejects(spark, data_dir)))]
+    bad[0].unionByName(bad[1]).write.parquet(f"{rejects_path}/attempt={attempt}")
+    bodies = [rows.select(F.lit(topic).alias("topic"), "value")
+              for topic, rows in ((RIDES_TOPIC, rides.publish_rides(spark, data_dir)),
+                                  (GREEN_TOPIC, green.publish_green_trips(spark, data_dir)))]
+    return publish_missing(spark, with_message_ids(bodies[0].unionByName(bodies[1])), topic_path, attempt, on_part)
+
+
+class PublishInterrupted(Exception):
+    """A publish that was stopped on purpose."""
+
+
+def publish_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of both trip files after a publish that failed half-way and its second attempt."""
+    run = new_run_folder(checkpoint_root(spark), "trip-files")
+
+    def fail(part: int) -> None:
+        raise PublishInterrupted(f"after part {part}")
+
+    try:
+        publish_trip_files(spark, data_dir, f"{run}/topics", f"{run}/rejects", 1, fail)
+    except PublishInterrupted:
+        publish_trip_files(spark, data_dir, f"{run}/topics", f"{run}/rejects", 2)
+    return spark.read.parquet(f"{run}/topics").select("topic", "message_id", "attempt", "value")

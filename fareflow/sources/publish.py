@@ -9,6 +9,8 @@ increase in publication order.  ``publish_to_kafka`` writes to a real topic.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +19,11 @@ from pyspark.sql.utils import AnalysisException
 
 from fareflow.operators.ranking import number_in_order
 
+log = logging.getLogger(__name__)
+
+# Equal messages that one task numbers.
+EQUAL_MESSAGES = 1_000_000
+
 
 def _end_offsets(spark: SparkSession, path: str, topic: str) -> DataFrame | None:
     try:
@@ -95,3 +102,45 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str,
         cols.insert(0, F.col(key_col).cast("binary").alias("key"))
     (messages.select(*cols).write.format("kafka")
      .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+
+
+def with_message_ids(bodies: DataFrame) -> DataFrame:
+    """``topic``, ``message_id`` and ``value`` of every row of ``bodies`` (topic, value).
+
+    The id is the digest of the body and a number among equal bodies, so the same rows get
+    the same ids each time, however they are read.
+    """
+    block = F.explode(F.sequence(F.lit(0), F.expr(f"(count - 1) div {EQUAL_MESSAGES}"))).alias("block")
+    # Blocks are spread out before they are numbered: one body may make up much of a file.
+    blocks = bodies.groupBy("topic", "value").count().select("*", block).repartition("topic", "value", "block")
+    first = F.col("block") * EQUAL_MESSAGES + 1
+    number = F.explode(F.sequence(first, F.least(F.col("count"), first + EQUAL_MESSAGES - 1))).alias("number")
+    return blocks.select("topic", "value", number).select(
+        "topic", F.concat_ws("-", F.sha2("value", 256), "number").alias("message_id"), "value")
+
+
+def publish_missing(spark: SparkSession, messages: DataFrame, path: str, attempt: int,
+                    on_part: Callable[[int], None] = lambda part: None) -> int:
+    """Append the ``messages`` (topic, message_id, value) that the table at ``path`` lacks.
+
+    They are written in two parts, after each of which ``on_part`` is called.  A publish that
+    stopped anywhere can be run again: what is there already is not sent twice.  Returns the
+    number of messages sent.
+    """
+    try:
+        there = spark.read.parquet(path).select("topic", "message_id")
+        messages = messages.join(there, ["topic", "message_id"], "left_anti")
+    except AnalysisException:  # nothing published yet
+        pass
+    place = F.xxhash64("topic", "message_id")
+    low, high = messages.agg(F.min(place), F.max(place)).first()
+    middle = ((low or 0) + (high or 0)) // 2
+    total = 0
+    for part, chosen in enumerate((place <= middle, place > middle)):
+        sent = Observation()
+        (messages.where(chosen).withColumn("attempt", F.lit(attempt)).observe(sent, F.count(F.lit(1)).alias("messages"))
+         .write.mode("append").parquet(path))
+        total += sent.get["messages"]
+        log.info("attempt %d: %d messages sent", attempt, total)
+        on_part(part)
+    return total
