@@ -6,7 +6,8 @@ repeats a few variants is part of the site's frame.  Importance is the entropy o
 node's contents over the pages that have it, as a share of the most it could be; pages
 that are copies of each other count as one.
 Branches of low importance are cut from each page, together with elements whose tag or
-name states that they are no content.  An article or main element is always content.
+name states that they are no content.  Text directly in an article or main element is always
+content; named parts of it are cut if nearly all pages have the same there.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from fareflow.llm.tables import read_table, written
 
 #: Branches below this importance are frame, on hosts with enough pages to tell.
 LEAST_IMPORTANCE = 0.75
+#: The same for named parts of articles: an author or a subject may well recur.
+LEAST_IMPORTANCE_INSIDE = 0.25
 LEAST_PAGES = 5
 RAW_TAGS = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 FRAME_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "head"}
@@ -46,17 +49,32 @@ ENDED_BY = {
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
 }
-_FRAME_WORD = (
-    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav[^\W_]*|menu|breadcrumbs?|header|footer|"
-    r"sidebar|cookies?|consent|notice|popup|modal|newsletter|subscribe|social|share|related|comments?|"
-    r"disqus|login|search)")
-#: A whole class name, id or role made up of such words alone.
-FRAME_NAMES = re.compile(rf"(?<!\S){_FRAME_WORD}(?:[_-]+{_FRAME_WORD})*(?!\S)", re.IGNORECASE)
+#: Words that name what is added to an article, and those that name the frame or, as an anchor, a subject.
+_ADDED = r"ads?|advert[^\W_]*|sponsor[^\W_]*|promo[^\W_]*|related|comments?|disqus"
+_FRAME = (r"banner|nav[^\W_]*|menu|breadcrumbs?|footer|sidebar|cookies?|consent|notice|popup|modal|newsletter|"
+          r"subscribe|social|share|login|search")
+#: Words that say nothing by themselves.
+_PLAIN = r"site|page|top|bottom|left|right|box|bar|list|posts?|slot|unit|block|area|section|wrapper|container|widget|links"
+
+
+def _names(words: str) -> re.Pattern:
+    """A whole class name, id or role made up of ``words`` and plain ones."""
+    return re.compile(rf"(?<!\S)(?:(?:{_PLAIN})[_-]+)*(?:{words})(?:[_-]+(?:{words}|{_PLAIN}))*(?!\S)", re.IGNORECASE)
+
+
+ADDED_NAMES, INSIDE_NAMES = _names(_ADDED), _names(f"{_ADDED}|{_FRAME}")
+FRAME_NAMES = _names(f"{_ADDED}|{_FRAME}|header")
+#: Elements that are part of the text whatever their names.
+QUOTED = {"blockquote", "pre"}
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 _NAMES = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.IGNORECASE)
 
 
+#: Start of the branches inside an article or main element.
+INSIDE = "article"
+
+
 @dataclass(slots=True)
 class _Element:
     """An element of a page; ``frame`` if its tag or name states that it is no content."""
@@ -70,11 +88,24 @@ class _Element:
     cut: bool = False
 
 
+def _named_frame(tag: str, classes: str, ids: str, inside: bool) -> bool:
+    """Whether the names of an element, ``inside`` an article or not, state that it is no content."""
+    if tag in QUOTED or tag in CONTENT_TAGS or tag in ("html", "body"):
+        return False
+    if (INSIDE_NAMES if inside else FRAME_NAMES).search(classes):
+        return True
+    if tag in HEADINGS:
+        return False
+    # Sections of an article have ids to link to, which name their subjects.
+    return bool((ADDED_NAMES if inside and tag == "section" else INSIDE_NAMES if inside else FRAME_NAMES).search(ids))
+
+
 def page_blocks(page: str | None) -> list[tuple[str, str]]:
     """(branch, text) of each block of text outside frame elements, in page order.
 
-    ``branch`` is the path of named containers around the block, or empty inside an
-    article or main element.  An element around an article or main element is never frame.
+    ``branch`` is the path of named containers around the block, from the article or main
+    element on if there is one, and empty directly inside that.  An element around an article
+    or main element is never frame.
     """
     root = _Element("", None, "", False, False)
     blocks: list[tuple[_Element, str]] = []
@@ -137,20 +168,22 @@ def page_blocks(page: str | None) -> list[tuple[str, str]]:
         found = [(kind.lower(), next(filter(None, values), kind))
                  for kind, *values in _NAMES.findall(match[3])] if match[3] else []
         names = " ".join(name for _, name in found)
-        telling = " ".join(name for kind, name in found if kind != "id") if tag in HEADINGS else names
         parent = stack[-1]
         path = parent.path
-        if names or tag in ("div", "section", "table", "ul", "ol", "dl"):
+        if tag in CONTENT_TAGS and not parent.content:
+            path = INSIDE
+        elif names or not parent.content and tag in ("div", "section", "table", "ul", "ol", "dl"):
             path = f"{path}/{tag}.{names}"
-        frame = tag in FRAME_TAGS and not (tag == "header" and parent.content) or (
-            tag not in CONTENT_TAGS and tag not in ("html", "body") and bool(FRAME_NAMES.search(telling)))
+        frame = tag in FRAME_TAGS and not (tag == "header" and parent.content) or bool(names) and _named_frame(
+            tag, " ".join(name for kind, name in found if kind != "id"),
+            " ".join(name for kind, name in found if kind == "id"), parent.content)
         stack.append(_Element(tag, parent, path, parent.content or tag in CONTENT_TAGS, frame))
         elements.append(stack[-1])
     close()
     leave(1)
     for element in elements:
         element.cut = element.parent.cut or element.frame and not element.holds_content
-    return [("" if element.content else element.path or "/", text) for element, text in blocks if not element.cut]
+    return [("" if element.path == INSIDE else element.path or "/", text) for element, text in blocks if not element.cut]
 
 
 def _host() -> F.Column:
@@ -183,7 +216,8 @@ def frame_branches(pages: DataFrame) -> DataFrame:
     nodes = variants.groupBy("host", "branch").agg(
         F.sum("count").alias("pages"), F.sum(F.expr("count * ln(count)")).alias("repeated"))
     importance = F.expr("(ln(pages) - repeated / pages) / ln(pages)")
-    return (nodes.where(F.col("pages") >= LEAST_PAGES).where(importance < LEAST_IMPORTANCE)
+    least = F.when(F.col("branch").startswith(f"{INSIDE}/"), LEAST_IMPORTANCE_INSIDE).otherwise(LEAST_IMPORTANCE)
+    return (nodes.where(F.col("pages") >= LEAST_PAGES).where(importance < least)
             .groupBy("host").agg(F.collect_list("branch").alias("branches")))
 
 

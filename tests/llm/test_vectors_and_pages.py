@@ -93,6 +93,31 @@ def test_frame_names_never_take_the_text_with_them():
     assert text("<div class='cookie-notice'>Accept</div><head><title>T</title><body>One") == ["One"]
 
 
+def test_parts_of_an_article_go_by_what_they_are():
+    def text(page):
+        return [block for _, block in html_text.page_blocks(page)]
+
+    for kept in ("section id=search", "section id=login", "blockquote class=share", "div class=header", "div id=post-7"):
+        tag = kept.split()[0]
+        assert text(f"<article><p>One<{kept}>Two</{tag}></article>") == ["One", "Two"]
+    for cut in ("comment-list", "related-posts", "ad-slot", "comments"):
+        assert text(f"<article><p>One<div class='{cut}'>Two</div></article>") == ["One"]
+        assert text(f"<article><p>One<section id='{cut}'>Two</section></article>") == ["One"]
+    for cut in ("promo-box", "cookie-bar", "site-nav", "page_header"):
+        assert text(f"<div class='{cut}'>Two</div><div><p>One</div>") == ["One"]
+
+
+def test_the_style_tree_cuts_parts_of_articles_that_no_name_marks(spark):
+    page = ("<article><h1>Title {0}</h1><div class=x1>About this site</div><div class=x2>By author {1}</div>"
+            "<div class=x3><p>Text {0}</div></article>")
+    rows = [(n, f"http://host.example/{n}", page.format(n, n % 5)) for n in range(40)]
+    rows += [(n, f"http://few.example/{n}", page.format(n, n % 5)) for n in range(40, 43)]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {row.page_id: row.text for row in html_text.main_text(table).collect()}
+    assert all(found[n] == f"Title {n}\nBy author {n % 5}\nText {n}" for n in range(40))
+    assert found[41] == "Title 41\nAbout this site\nBy author 1\nText 41"
+
+
 def test_copies_of_a_page_do_not_make_its_text_frame(spark):
     page = "<div class=top>Menu</div><div class=body><p>Text {0}</div>"
     rows = [(n, f"http://large.example/{n}", page.format(max(n, 100))) for n in range(300)]
