@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm.license_texts import license_texts
-from fareflow.llm.tables import read_table
+from fareflow.llm.tables import read_table, written
 
 #: Lines that state who holds the copyright, and when, and no more.
 COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n©]*(?:copyright|\(c\)|©)[^\n]*(?:\d{4}|<year>|\[year\]|\[yyyy\]|\(c\)|©)[^\n]*$"
@@ -54,22 +54,28 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     for a null text.  ``notices`` names the known texts that are a line or a paragraph of
     the document, lines first.  ``license`` is the known text that the whole document is,
     else the first of its notices, else null.  Known texts of one canonical form count as the
-    first by name; those with no words match nothing.
+    first by name; those with no words match nothing.  Repeated rows stay as they are.
     """
-    names = (known.where(canonical_text(F.col("text")) != "")
-             .groupBy(F.sha2(canonical_text(F.col("text")), 256).alias("digest"))
-             .agg(F.min("license").alias("license"))
-             .agg(F.map_from_entries(F.collect_list(F.struct("digest", "license"))).alias("names")))
+    # Written down, the known digests have a measured size by which Spark picks the hash join.
+    names = written(known.where(canonical_text(F.col("text")) != "")
+                    .groupBy(F.sha2(canonical_text(F.col("text")), 256).alias("digest"))
+                    .agg(F.min("license").alias("license")), "license-digests")
     lines = documents.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     parts = F.concat(F.split("lines", "\n+"), F.transform(F.split("lines", "\n\n+"), _joined))
-    notices = F.array_distinct(F.array_compact(
-        F.transform(parts, lambda part: F.try_element_at("names", F.sha2(part, 256)))))
-    return (lines.select("doc_id", F.sha2(_joined(F.col("lines")), 256).alias("digest"), "lines")
-            .join(F.broadcast(names))
-            .select("doc_id", "digest", "names", F.coalesce(notices, F.array().cast("array<string>")).alias("notices"))
-            .select("doc_id", "digest",
-                    F.coalesce(F.try_element_at("names", F.coalesce("digest", F.lit(""))),
-                               F.try_element_at("notices", F.lit(1))).alias("license"), "notices"))
+    digests = F.array_distinct(F.transform(parts, lambda part: F.sha2(part, 256)))
+    texts = lines.select("doc_id", F.xxhash64("lines").alias("layout"), F.sha2(_joined(F.col("lines")), 256).alias("whole"),
+                         F.coalesce(digests, F.array().cast("array<string>")).alias("parts"))
+    # Place 0 is the whole text; it stays, so that every document does, whether known or not.
+    looked_up = (texts.select("doc_id", "layout", "whole", F.posexplode(F.concat(F.array("whole"), "parts")).alias("place", "digest"))
+                 .join(names, "digest", "left").where("place = 0 or license is not null"))
+    notices = F.array_sort(F.collect_set(F.when(F.col("place") > 0, F.struct("place", "license"))))
+    found = looked_up.groupBy("doc_id", "layout", "whole").agg(
+        F.count_if(F.col("place") == 0).alias("copies"),
+        F.max(F.when(F.col("place") == 0, F.col("license"))).alias("license"), notices.alias("notices"))
+    return (found.withColumn("notices", F.array_distinct(F.col("notices.license")))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select("doc_id", F.col("whole").alias("digest"),
+                    F.coalesce("license", F.try_element_at("notices", F.lit(1))).alias("license"), "notices"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

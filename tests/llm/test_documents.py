@@ -215,6 +215,33 @@ def test_licence_notices_inside_documents_are_found(spark):
     assert found[5][0] == "GPL-3.0" and found[6][0] == "Apache-2.0"
 
 
+def test_every_line_and_paragraph_is_looked_up(spark):
+    def canonical(text):
+        return " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split())
+
+    rng = random.Random(3)
+    lines = ["", "Prose, plain.", "Use it FREELY!", "use it freely", "No warranty", "as is"]
+    known = {"b": "use it freely", "a": "Use it freely.", "c": "no warranty\nas is", "d": "...", "e": "as is"}
+    texts = [None, "", "No warranty as is"] + ["\n".join(rng.choices(lines, k=rng.randint(1, 9))) for _ in range(60)]
+    names = {}
+    for name in sorted(known, reverse=True):
+        names[canonical(known[name])] = name
+    names.pop("")
+    expected = []
+    for number, text in enumerate(texts):
+        split = (text or "").split("\n")
+        paragraphs = "\n".join(split).split("\n\n")
+        notices = list(dict.fromkeys(names[part] for part in map(canonical, split + paragraphs) if part in names))
+        whole = names.get(canonical(text or ""))
+        expected += [(number, whole or (notices[0] if notices else None), notices)] * (1 + number % 2)
+    documents = table(spark, texts)
+    documents = documents.union(documents.where("doc_id % 2 = 1"))
+    found = license_scan.scan_licenses(documents, spark.createDataFrame(list(known.items()), "license string, text string"))
+    assert sorted((row.doc_id, row.license, row.notices) for row in found.collect()) == expected
+    assert license_scan.scan_licenses(table(spark, []), spark.createDataFrame([("a", "b")], "license string, text string")
+                                      ).collect() == []
+
+
 def test_empty_tables_give_empty_results(spark):
     documents = table(spark, [])
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_count.VOCABULARY)
