@@ -1,19 +1,21 @@
 """Sessions over all zones, cut from a stream one micro-batch at a time.
 
 Between micro-batches the open sessions are kept as totals per five-minute bucket and
-zone, however many events they have.  The watermark decides what each batch emits: a
+zone, however many events they have.  The part of a session that no later event can reach
+becomes one bucket, so a session that stays open for weeks takes no more room than one of
+a day.  The watermark decides what each batch emits: a
 session that ends at or before it is emitted whole, once and for good.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.functions.timefmt import instant_to_utc_wallclock
 from fareflow.live.sinks import BATCH_COLUMN, AppendTable
 from fareflow.operators.decoding import decode_green_window
-from fareflow.operators.sessions import (GAP_SECONDS, bucket_partials, merge_partials,
+from fareflow.operators.sessions import (GAP_SECONDS, bucket_of, bucket_partials, merge_partials,
                                          sessions_by_zone, with_session_bounds)
 from fareflow.session import checkpoint_root, new_run_folder
 from fareflow.sources.topics import distinct_messages, read_capture
@@ -48,12 +50,17 @@ class SessionTable:
         mark = spark.range(1).select(F.lit(FIRST_BUCKET).alias("_bucket"), F.lit(0).alias("_n"))
         totals = totals.unionByName(mark, allowMissingColumns=True)
         if stored:
-            totals = totals.unionByName(stored.where("_n > 0 and not closed").select(*totals.columns))
-        # One task is enough from here on: there is a row per bucket and zone, not per event.
-        rows = with_session_bounds(merge_partials(totals.coalesce(1), "PULocationID"))
+            still_open = stored.where("_n > 0 and not closed")
+            if limit is not None:
+                # Buckets before the limit get no more events: they join the first one of their session.
+                settled = F.col("_bucket") < bucket_of(F.lit(limit))
+                still_open = still_open.withColumn(
+                    "_bucket", F.when(settled, bucket_of(F.col("_start_us"))).otherwise(F.col("_bucket")))
+            totals = totals.unionByName(still_open.select(*totals.columns))
+        rows = with_session_bounds(merge_partials(totals, "PULocationID"))
         known = F.lit(latest).cast("bigint")
         rows = rows.withColumn("before", known).withColumn(
-            "latest", F.greatest(F.max("_hi").over(Window.partitionBy()), known))
+            "latest", F.greatest("_latest_us", known)).drop("_latest_us")
         ends = F.col("_last_us") + (GAP_SECONDS + DELAY_SECONDS) * SECOND
         closed = F.coalesce(ends <= F.col("latest" if self.settle else "before"), F.lit(False))
         self.table.write_batch(rows.withColumn("closed", closed), batch_id)

@@ -15,7 +15,7 @@ time (288 per day for 5 minutes), whatever the event volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions.timefmt import micros_to_utc_wallclock, wallclock_to_micros
@@ -24,19 +24,23 @@ from fareflow.operators.aggregates import exact_sum
 GAP_SECONDS = 300
 
 
+def bucket_of(us: Column, gap_seconds: int = GAP_SECONDS) -> Column:
+    """Number of the bucket that holds the epoch microseconds ``us``."""
+    gap_us = F.lit(gap_seconds * 1_000_000)
+    return ((us - F.pmod(us, gap_us)) / gap_us).cast("bigint")
+
+
 def bucket_partials(events: DataFrame, time_col: str, zone_col: str, amount: str,
                     gap_seconds: int = GAP_SECONDS, later_than: int | None = None) -> DataFrame:
     """Count, exact sum and first and last time of the events of each bucket and zone.
 
     With ``later_than`` only events after that many epoch microseconds count.
     """
-    gap_us = gap_seconds * 1_000_000
     us = wallclock_to_micros(F.col(time_col))
     base = events.select(us.alias("_us"), F.col(zone_col).alias(zone_col),
                          F.col(amount).alias("_amount"))
     base = base.where(F.col("_us").isNotNull() if later_than is None else F.col("_us") > later_than)
-    base = base.withColumn("_bucket", ((F.col("_us") - F.pmod(F.col("_us"), F.lit(gap_us)))
-                                       / F.lit(gap_us)).cast("bigint"))
+    base = base.withColumn("_bucket", bucket_of(F.col("_us"), gap_seconds))
     return base.groupBy("_bucket", zone_col).agg(
         F.count(F.lit(1)).alias("_n"), exact_sum("_amount").alias("_sum"),
         F.min("_us").alias("_lo"), F.max("_us").alias("_hi"))
@@ -49,10 +53,11 @@ def merge_partials(partials: DataFrame, zone_col: str) -> DataFrame:
 
 
 def with_session_bounds(partials: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """``partials`` with the first and last event time of their stream-wide session."""
+    """``partials`` with the first and last event time of their stream-wide session, and the last of all."""
     spans = partials.groupBy("_bucket").agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
     spans = _session_ids(spans, gap_seconds * 1_000_000, [])
     bounds = spans.groupBy("_sid").agg(F.min("_lo").alias("_start_us"), F.max("_hi").alias("_last_us"))
+    bounds = bounds.withColumn("_latest_us", F.max("_last_us").over(Window.partitionBy()))
     return partials.join(spans.select("_bucket", "_sid").join(bounds, "_sid").drop("_sid"), "_bucket")
 
 

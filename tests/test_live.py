@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fareflow.plans import rides
 from fareflow.sources.topics import envelope_stream, read_capture
 from fareflow.live import jobs
+from fareflow.live.sessions import SessionTable
 from fareflow.live.sinks import AppendTable, KeyedTable
 from oracle_compare import _norm
 
@@ -236,6 +237,28 @@ def test_stream_wide_sessions_stream(spark, scratch):
     assert got == [(0, 1080, 1, 2), (0, 1080, 2, 2), (1081, 1381, 1, 1)]
 
 
+def test_a_session_that_stays_open_takes_no_more_room_with_time(spark, scratch):
+    sessions, held = SessionTable(os.path.join(scratch, "sessions")), []
+    base, hours = dt.datetime(2024, 1, 1), 7
+    for hour in range(hours):
+        # Two zones take turns, 200 s apart; the events are made up.
+        rows = [(base + dt.timedelta(hours=hour, seconds=200 * n), n % 2, 1.5) for n in range(18)]
+        sessions.write_batch(spark.createDataFrame(
+            rows, "event_timestamp timestamp_ntz, PULocationID int, total_amount double"), hour + 1)
+        held.append(sessions.table.read_batch(spark, hour + 1).count())
+    assert held[3] == held[-1]
+    late = [(base + dt.timedelta(days=1), 9, 1.0)]
+    for batch in (late, []):
+        hours += 1
+        sessions.write_batch(spark.createDataFrame(
+            batch, "event_timestamp timestamp_ntz, PULocationID int, total_amount double"), hours)
+    end = base + dt.timedelta(hours=6, seconds=200 * 17 + 300)
+    assert _rows(sessions.read(spark)) == _rows(spark.createDataFrame(
+        [(9, base, end, 0, 63, 94.5), (9, base, end, 1, 63, 94.5)],
+        "batch_id int, window_start timestamp_ntz, window_end timestamp_ntz, PULocationID int, num_trips bigint, "
+        "total_revenue double"))
+
+
 def test_replay_rebuilds_without_double_counting(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.001")
     pieces = _stage_batches(spark, data_dir, "ride_messages", os.path.join(scratch, "stage"))
