@@ -15,7 +15,7 @@ from fareflow.operators.projections import encode_ride
 from fareflow.plans import bank, green, rides
 from fareflow.schemas import GREEN_TOPIC, RIDES_TOPIC
 from fareflow.session import checkpoint_root, new_run_folder
-from fareflow.sources.publish import append_to_topic_table, publish_missing, with_message_ids
+from fareflow.sources.publish import append_to_topic_table, publish_missing
 
 DEFAULT_PARTITIONS = 4
 
@@ -75,7 +75,7 @@ def publish_trip_files(spark: SparkSession, data_dir: str, topic_path: str, reje
     bodies = [rows.select(F.lit(topic).alias("topic"), "value")
               for topic, rows in ((RIDES_TOPIC, rides.publish_rides(spark, data_dir)),
                                   (GREEN_TOPIC, green.publish_green_trips(spark, data_dir)))]
-    return publish_missing(spark, with_message_ids(bodies[0].unionByName(bodies[1])), topic_path, attempt, on_part)
+    return publish_missing(spark, bodies[0].unionByName(bodies[1]), topic_path, attempt, on_part)
 
 
 class PublishInterrupted(Exception):

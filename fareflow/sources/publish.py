@@ -104,41 +104,56 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str,
      .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
 
 
-def with_message_ids(bodies: DataFrame) -> DataFrame:
+def with_message_ids(bodies: DataFrame, published: DataFrame | None = None) -> DataFrame:
     """``topic``, ``message_id`` and ``value`` of every row of ``bodies`` (topic, value).
 
     The id is the digest of the body and a number among equal bodies, so the same rows get
-    the same ids each time, however they are read.
+    the same ids each time, however they are read.  A body that is in ``published`` as
+    often as in ``bodies`` is left out.
     """
+    rows = bodies.select("topic", "value", F.lit(1).alias("here"))
+    if published is not None:
+        rows = rows.unionByName(published.select("topic", "value", F.lit(0).alias("here")))
+    counts = rows.groupBy("topic", "value").agg(F.sum("here").alias("count"), F.count(F.lit(1)).alias("rows"))
+    counts = counts.where("count > rows - count").drop("rows")
     block = F.explode(F.sequence(F.lit(0), F.expr(f"(count - 1) div {EQUAL_MESSAGES}"))).alias("block")
-    # Blocks are spread out before they are numbered: one body may make up much of a file.
-    blocks = bodies.groupBy("topic", "value").count().select("*", block).repartition("topic", "value", "block")
+    # One body may make up much of a file: its blocks are spread out before they are numbered.
+    many = counts.where(F.col("count") > EQUAL_MESSAGES).select("*", block).repartition("topic", "value", "block")
+    blocks = counts.where(F.col("count") <= EQUAL_MESSAGES).withColumn("block", F.lit(0).cast("bigint")).unionByName(many)
     first = F.col("block") * EQUAL_MESSAGES + 1
     number = F.explode(F.sequence(first, F.least(F.col("count"), first + EQUAL_MESSAGES - 1))).alias("number")
     return blocks.select("topic", "value", number).select(
         "topic", F.concat_ws("-", F.sha2("value", 256), "number").alias("message_id"), "value")
 
 
-def publish_missing(spark: SparkSession, messages: DataFrame, path: str, attempt: int,
+def publish_missing(spark: SparkSession, bodies: DataFrame, path: str, attempt: int,
                     on_part: Callable[[int], None] = lambda part: None) -> int:
-    """Append the ``messages`` (topic, message_id, value) that the table at ``path`` lacks.
+    """Append the messages of ``bodies`` (topic, value) that the table at ``path`` lacks.
 
     They are written in two parts, after each of which ``on_part`` is called.  A publish that
     stopped anywhere can be run again: what is there already is not sent twice.  Returns the
     number of messages sent.
     """
     try:
-        there = spark.read.parquet(path).select("topic", "message_id")
-        messages = messages.join(there, ["topic", "message_id"], "left_anti")
+        there = spark.read.parquet(path)
     except AnalysisException:  # nothing published yet
-        pass
-    place = F.xxhash64("topic", "message_id")
-    low, high = messages.agg(F.min(place), F.max(place)).first()
-    middle = ((low or 0) + (high or 0)) // 2
+        there = None
+    # The parts are told apart by the body, so each moves and numbers its own bodies only.
+    place = F.xxhash64("topic", "value")
+    low, high = bodies.agg(F.min(place), F.max(place)).first()
+    if low == high:  # a single body: its first message is one part
+        first = F.col("message_id").endswith("-1")
+        parts = first, ~first
+    else:
+        middle = (low + high) // 2
+        parts = place <= middle, place > middle
     total = 0
-    for part, chosen in enumerate((place <= middle, place > middle)):
+    for part, chosen in enumerate(parts):
+        messages = with_message_ids(bodies, there).where(chosen)
+        if there is not None:
+            messages = messages.join(there.where(chosen).select("topic", "message_id"), ["topic", "message_id"], "left_anti")
         sent = Observation()
-        (messages.where(chosen).withColumn("attempt", F.lit(attempt)).observe(sent, F.count(F.lit(1)).alias("messages"))
+        (messages.withColumn("attempt", F.lit(attempt)).observe(sent, F.count(F.lit(1)).alias("messages"))
          .write.mode("append").parquet(path))
         total += sent.get["messages"]
         log.info("attempt %d: %d messages sent", attempt, total)

@@ -121,4 +121,21 @@ def test_a_further_attempt_sends_nothing(spark, scratch):
     sent = [publishing.publish_trip_files(spark, scratch, f"{scratch}/topics", f"{scratch}/rejects", attempt)
             for attempt in (1, 2)]
     assert sent == [7, 0]
-    assert spark.read.parquet(f"{scratch}/rejects").groupBy("attempt").count().collect() == [(1, 1), (2, 1)]
+    assert spark.read.parquet(f"{scratch}/rejects").groupBy("attempt").count().orderBy("attempt").collect() == [(1, 1), (2, 1)]
+
+
+def test_a_second_attempt_finds_the_part_that_was_sent(spark, scratch):
+    yellow(spark, scratch, [(dt.datetime(2026, 3, 1), float(n), 2, 5.0) for n in range(40)])
+    there = []
+
+    def stop(part):
+        raise publishing.PublishInterrupted
+
+    def look(part):
+        there.append(spark.read.parquet(f"{scratch}/topics").count())
+
+    with pytest.raises(publishing.PublishInterrupted):
+        publishing.publish_trip_files(spark, scratch, f"{scratch}/topics", f"{scratch}/rejects", 1, stop)
+    look(0)
+    publishing.publish_trip_files(spark, scratch, f"{scratch}/topics", f"{scratch}/rejects", 2, look)
+    assert there[0] == there[1] < there[2] == 40
