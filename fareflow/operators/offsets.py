@@ -128,6 +128,14 @@ def messages_from(messages: DataFrame, positions: DataFrame) -> DataFrame:
     return joined.where(F.col("offset") >= F.col("new_position")).drop("new_position", "_range")
 
 
+def wanted_by_any(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The ``messages`` that at least one group reads from its ``new_position``, copies included."""
+    lowest = positions.groupBy("topic", "partition").agg(F.min("new_position").alias("_lowest"))
+    # One row per partition, so the messages stay where they are.
+    return (messages.join(F.broadcast(lowest), ["topic", "partition"])
+            .where(F.col("offset") >= F.col("_lowest")).drop("_lowest"))
+
+
 def times_read(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """How often each group has read each distinct message, as far as its commits tell.
 

@@ -51,19 +51,15 @@ def _replay(spark: SparkSession, data_dir: str, positions: DataFrame,
             filter_first: bool) -> DataFrame:
     """Messages each group reads from ``positions``, one row per group and message.
 
-    With ``filter_first`` the position filter runs before deduplication, so
-    only the messages still to be read move through the dedupe shuffle (right
-    when positions are near the log end).  Otherwise messages are deduplicated
-    once and then fanned out to the groups (right when every group reads
-    everything).  Copies of a message stay identical after the join, so both
-    orders give the same rows.
+    Messages are deduplicated once and then fanned out to the groups.  With
+    ``filter_first`` those that no group will read are dropped before, so that
+    they do not move through the dedupe shuffle (right when positions are near
+    the log end, useless when every group reads everything).
     """
     env = _text_envelopes(spark, data_dir)
     if filter_first:
-        out = distinct_messages(ops.messages_from(env, positions))
-    else:
-        out = ops.messages_from(distinct_messages(env), positions)
-    return out.select("group_id", "topic", "partition", "offset", "value")
+        env = ops.wanted_by_any(env, positions)
+    return ops.messages_from(distinct_messages(env), positions).select("group_id", "topic", "partition", "offset", "value")
 
 
 def unconsumed_messages(spark: SparkSession, data_dir: str) -> DataFrame:

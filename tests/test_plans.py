@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -49,6 +50,13 @@ def test_jobs_leave_nothing_cached_and_parse_a_body_twice_at_most(spark, small,
     assert final.count("parseJson") <= 2, final.count("parseJson")
 
 
+@pytest.mark.parametrize("name", ["unconsumed_messages", "replay_shifted", "replay_from_earliest"])
+def test_copies_are_dropped_before_messages_are_repeated_for_each_group(spark, small, name):
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", _plan(JOBS[name](spark, small)))
+    assert any("value#" in k for k in keys)
+    assert not any("value#" in k and "group_id#" in k for k in keys)
+
+
 def test_trip_file_scan_reads_only_used_columns(spark, small):
     plan = _plan(JOBS["grouped_amount_sum"](spark, small))
     assert "ReadSchema: struct<PULocationID:int,tip_amount:double,total_amount:double>" in plan \
